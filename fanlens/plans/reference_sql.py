@@ -1,0 +1,294 @@
+"""Independent DuckDB statements of what the batch jobs compute.
+
+Each constant is one self-contained query over the raw tables registered as
+views named ``game_pages``, ``game_lines``, ``works_raw`` and ``tags_raw``. The
+tests run them in DuckDB and compare the rows with the Spark jobs. They share
+the cleaning and matching steps below as common table expressions.
+"""
+
+# Text read as a number (spaces trimmed) or as an integer; else null.
+_NUMBER = ("CASE WHEN regexp_full_match(trim({x}), "
+           "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+           "THEN CAST(trim({x}) AS DOUBLE) END")
+_INTEGER = ("CASE WHEN regexp_full_match(trim({x}), '[+-]?[0-9]+') "
+            "THEN TRY_CAST(trim({x}) AS BIGINT) END")
+# Title key: lower case, drop (...) spans, non [a-z0-9 ] to space, collapse, trim.
+_NORM = ("trim(regexp_replace(regexp_replace(regexp_replace(lower({x}), "
+         "'\\([^)]*\\)', '', 'g'), '[^a-z0-9 ]', ' ', 'g'), ' +', ' ', 'g'))")
+
+
+def number(x: str) -> str:
+    return _NUMBER.format(x=x)
+
+
+def integer(x: str) -> str:
+    return _INTEGER.format(x=x)
+
+
+def norm(x: str) -> str:
+    return _NORM.format(x=x)
+
+
+WORKS_CTE = """
+works_src AS (
+  SELECT nullif(creation_date, '') AS creation_date, nullif(language, '') AS language,
+         nullif(restricted, '') AS restricted, nullif(complete, '') AS complete,
+         nullif(word_count, '') AS word_count, nullif(tags, '') AS tags
+  FROM works_raw),
+works_clean AS (
+  SELECT creation_date, language, complete, word_count, tags FROM works_src
+  WHERE creation_date IS NOT NULL AND word_count IS NOT NULL AND tags IS NOT NULL),
+tags_src AS (
+  SELECT nullif(id, '') AS id, nullif(type, '') AS type, nullif(name, '') AS name,
+         nullif(canonical, '') AS canonical, nullif(cached_count, '') AS cached_count,
+         nullif(merger_id, '') AS merger_id
+  FROM tags_raw),
+tags_clean AS (
+  SELECT id, name, canonical, cached_count, merger_id FROM tags_src
+  WHERE type = 'Fandom' AND name IS NOT NULL),
+tokens AS (
+  SELECT unnest(string_split(tags, '+')) AS tag_id, """ + number("word_count") + """ AS wc
+  FROM works_clean),
+fandoms AS (
+  SELECT t.name AS fandom_name, count(*) AS fic_count, avg(k.wc) AS avg_word_count,
+         sum(""" + number("t.cached_count") + """) AS cached_count
+  FROM tokens k JOIN tags_clean t ON k.tag_id = t.id
+  GROUP BY t.name)
+"""
+
+GAMES_CTE = """
+lines AS (
+  SELECT line FROM game_lines WHERE NOT regexp_full_match(line, '\\s*')),
+records AS (
+  SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+  FROM lines),
+raw_games AS (
+  SELECT j->>'$.appid' AS appid, j->>'$.name' AS name, j->>'$.developer' AS developer,
+         j->>'$.publisher' AS publisher, j->>'$.price' AS price,
+         j->>'$.initialprice' AS initialprice, j->>'$.discount' AS discount,
+         j->>'$.owners' AS owners, j->>'$.average_forever' AS average_forever,
+         j->>'$.average_2weeks' AS average_2weeks, j->>'$.median_forever' AS median_forever,
+         j->>'$.median_2weeks' AS median_2weeks, j->>'$.ccu' AS ccu,
+         j->>'$.positive' AS positive, j->>'$.negative' AS negative
+  FROM records),
+complete_games AS (
+  SELECT * FROM raw_games
+  WHERE appid IS NOT NULL AND name IS NOT NULL AND developer IS NOT NULL
+    AND publisher IS NOT NULL AND price IS NOT NULL AND initialprice IS NOT NULL
+    AND discount IS NOT NULL AND owners IS NOT NULL AND average_forever IS NOT NULL
+    AND average_2weeks IS NOT NULL AND median_forever IS NOT NULL
+    AND median_2weeks IS NOT NULL AND ccu IS NOT NULL AND positive IS NOT NULL
+    AND negative IS NOT NULL),
+typed_games AS (
+  SELECT """ + integer("appid") + """ AS appid, name, developer, publisher, discount, owners,
+         """ + integer("average_forever") + """ AS average_forever,
+         """ + integer("average_2weeks") + """ AS average_2weeks,
+         """ + integer("median_forever") + """ AS median_forever,
+         """ + integer("median_2weeks") + """ AS median_2weeks,
+         """ + integer("ccu") + """ AS ccu,
+         """ + integer("positive") + """ AS positive,
+         """ + integer("negative") + """ AS negative,
+         """ + number("price") + """ / 100.0 AS price_usd,
+         """ + number("initialprice") + """ / 100.0 AS initialprice_usd,
+         TRY_CAST(nullif(regexp_extract(replace(owners, ',', ''), '^(\\d+)\\s*\\.\\.', 1), '')
+                  AS DOUBLE) AS owners_low,
+         TRY_CAST(nullif(regexp_extract(replace(owners, ',', ''), '\\.\\.\\s*(\\d+)$', 1), '')
+                  AS DOUBLE) AS owners_high
+  FROM complete_games),
+games AS (
+  SELECT appid, name, developer, publisher, discount, owners, average_forever,
+         average_2weeks, median_forever, median_2weeks, ccu, positive, negative,
+         price_usd, initialprice_usd, owners_low, owners_high,
+         (owners_low + owners_high) / 2.0 AS owners_mid,
+         positive + negative AS total_reviews,
+         CASE WHEN positive + negative > 0
+              THEN CAST(positive AS DOUBLE) / (positive + negative) END AS rating,
+         price_usd * ((owners_low + owners_high) / 2.0) AS estimated_revenue
+  FROM typed_games)
+"""
+
+MATCH_CTE = """
+fandoms_keyed AS (
+  SELECT *, """ + norm("fandom_name") + """ AS tag_norm FROM fandoms),
+games_keyed AS (
+  SELECT *, """ + norm("name") + """ AS name_norm FROM games),
+pairs AS (
+  SELECT g.*, f.fandom_name, f.fic_count, f.avg_word_count, f.cached_count, f.tag_norm
+  FROM games_keyed g JOIN fandoms_keyed f ON g.name_norm = f.tag_norm
+  {pair_filter}),
+matched AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY appid, tag_norm
+      ORDER BY fic_count DESC, fandom_name, name NULLS FIRST, developer NULLS FIRST,
+               publisher NULLS FIRST) AS rn
+    FROM pairs) WHERE rn = 1),
+metrics AS (
+  SELECT *, CASE WHEN rating > 0.8 THEN 1 ELSE 0 END AS is_top_rated,
+         CASE WHEN fic_count > 0 THEN CAST(average_forever AS DOUBLE) / fic_count END
+           AS avg_per_tag,
+         CASE WHEN fic_count > 0 THEN CAST(median_forever AS DOUBLE) / fic_count END
+           AS med_per_tag,
+         CASE WHEN fic_count > 0 THEN CAST(ccu AS DOUBLE) / fic_count END AS ccu_per_tag
+  FROM matched),
+kept AS (
+  SELECT * FROM metrics
+  WHERE avg_per_tag IS NOT NULL AND med_per_tag IS NOT NULL AND ccu_per_tag IS NOT NULL),
+medians AS (
+  SELECT quantile_disc(avg_per_tag, 0.5) AS m_avg, quantile_disc(med_per_tag, 0.5) AS m_med,
+         quantile_disc(ccu_per_tag, 0.5) AS m_ccu
+  FROM kept),
+flagged AS (
+  SELECT k.*,
+         CASE WHEN avg_per_tag > m_avg THEN 1 ELSE 0 END AS avg_above_med,
+         CASE WHEN med_per_tag > m_med THEN 1 ELSE 0 END AS med_above_med,
+         CASE WHEN ccu_per_tag > m_ccu THEN 1 ELSE 0 END AS ccu_above_med
+  FROM kept k, medians),
+analysis AS (
+  SELECT *, avg_above_med + med_above_med + ccu_above_med AS female_engagement_score,
+         CASE WHEN avg_above_med + med_above_med + ccu_above_med >= 2 THEN 1 ELSE 0 END
+           AS is_high_female_engagement,
+         CAST(is_top_rated AS VARCHAR) ||
+         CAST(CASE WHEN avg_above_med + med_above_med + ccu_above_med >= 2 THEN 1 ELSE 0 END
+              AS VARCHAR) AS rating_engagement_combo
+  FROM flagged)
+"""
+
+
+def _with(*ctes: str, pair_filter: str = "") -> str:
+    body = ",\n".join(c.strip() for c in ctes)
+    return "WITH " + body.replace("{pair_filter}", pair_filter) + "\n"
+
+
+_ALL = (WORKS_CTE, GAMES_CTE, MATCH_CTE)
+_NO_EMPTY = "WHERE g.name_norm <> '' AND f.tag_norm <> ''"
+
+CLEAN_GAMES_SQL = _with(GAMES_CTE) + "SELECT * FROM games"
+
+CLEAN_WORKS_SQL = _with(WORKS_CTE) + "SELECT * FROM works_clean"
+
+CLEAN_TAGS_SQL = _with(WORKS_CTE) + "SELECT * FROM tags_clean"
+
+FANDOM_ROLLUP_SQL = _with(WORKS_CTE) + """
+SELECT fandom_name, fic_count, avg_word_count, CAST(cached_count AS DOUBLE) AS cached_count
+FROM fandoms"""
+
+TOP_FANDOMS_SQL = _with(WORKS_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY fic_count DESC, fandom_name) AS INTEGER) AS rank,
+       fandom_name, fic_count, avg_word_count, CAST(cached_count AS DOUBLE) AS cached_count
+FROM fandoms ORDER BY fic_count DESC, fandom_name LIMIT 20"""
+
+TAG_USAGE_COUNTS_SQL = _with(WORKS_CTE) + """
+SELECT t.id AS tag_id, t.type, t.cached_count, count(*) AS uses
+FROM tokens k JOIN tags_src t ON k.tag_id = t.id
+GROUP BY t.id, t.type, t.cached_count"""
+
+UNKNOWN_TAG_TOKENS_SQL = _with(WORKS_CTE) + """
+SELECT tag_id AS token, count(*) AS occurrences
+FROM tokens WHERE tag_id NOT IN (SELECT id FROM tags_src WHERE id IS NOT NULL)
+GROUP BY tag_id"""
+
+TITLE_NORMAL_FORMS_SQL = _with(WORKS_CTE, GAMES_CTE) + """
+SELECT source, title, """ + norm("title") + """ AS title_norm,
+       """ + norm("title") + """ AS title_main
+FROM (SELECT DISTINCT 'game' AS source, name AS title FROM games
+      UNION SELECT DISTINCT 'fandom', fandom_name FROM fandoms)"""
+
+EMPTY_KEY_TITLES_SQL = _with(WORKS_CTE, GAMES_CTE) + """
+SELECT DISTINCT source, title
+FROM (SELECT 'game' AS source, name AS title FROM games
+      UNION ALL SELECT 'fandom', fandom_name FROM fandoms)
+WHERE """ + norm("title") + " = ''"
+
+TITLE_JOIN_PAIRS_SQL = _with(*_ALL) + """
+SELECT appid, name, fandom_name, tag_norm FROM pairs"""
+
+MATCH_TITLES_SQL = _with(*_ALL) + """
+SELECT appid, name, name_norm, tag_norm, fandom_name, fic_count, avg_word_count FROM matched"""
+
+MATCH_TITLES_NO_EMPTY_KEYS_SQL = _with(*_ALL, pair_filter=_NO_EMPTY) + """
+SELECT appid, name, name_norm, tag_norm, fandom_name, fic_count, avg_word_count FROM matched"""
+
+MATCH_COUNTS_SQL = _with(*_ALL) + """
+SELECT (SELECT count(*) FROM pairs) AS exact_pairs, (SELECT count(*) FROM pairs) AS main_pairs,
+       (SELECT count(*) FROM matched) AS combined"""
+
+FANDOM_KEY_COLLISIONS_SQL = _with(*_ALL) + """
+SELECT tag_norm, count(*) AS fandoms, CAST(sum(fic_count) AS BIGINT) AS total_fic_count,
+       arg_min(fandom_name, (-fic_count, fandom_name)) AS kept_fandom
+FROM fandoms_keyed GROUP BY tag_norm HAVING count(*) >= 2"""
+
+ENGAGEMENT_ANALYSIS_SQL = _with(*_ALL) + """
+SELECT appid, tag_norm, fandom_name, fic_count, avg_word_count, price_usd, rating,
+       estimated_revenue, avg_per_tag, med_per_tag, ccu_per_tag,
+       CAST(avg_above_med AS INTEGER) AS avg_above_med,
+       CAST(med_above_med AS INTEGER) AS med_above_med,
+       CAST(ccu_above_med AS INTEGER) AS ccu_above_med,
+       CAST(female_engagement_score AS INTEGER) AS female_engagement_score,
+       CAST(is_high_female_engagement AS INTEGER) AS is_high_female_engagement,
+       CAST(is_top_rated AS INTEGER) AS is_top_rated, rating_engagement_combo
+FROM analysis"""
+
+_COMBO_COUNTS = """
+SELECT rating_engagement_combo, count(*) AS count FROM analysis GROUP BY 1"""
+
+COMBO_COUNTS_SQL = _with(*_ALL) + _COMBO_COUNTS
+
+COMBO_COUNTS_NO_EMPTY_KEYS_SQL = _with(*_ALL, pair_filter=_NO_EMPTY) + _COMBO_COUNTS
+
+REVENUE_BY_COMBO_SQL = _with(*_ALL) + """
+SELECT rating_engagement_combo, min(estimated_revenue) AS min_estimated_revenue,
+       max(estimated_revenue) AS max_estimated_revenue,
+       avg(estimated_revenue) AS avg_estimated_revenue,
+       quantile_disc(estimated_revenue, 0.5) AS median_estimated_revenue,
+       count(*) AS group_count
+FROM analysis WHERE price_usd > 0 GROUP BY 1"""
+
+WORD_COUNT_BY_COMBO_SQL = _with(*_ALL) + """
+SELECT rating_engagement_combo, min(avg_word_count) AS min_word_count_per_game,
+       max(avg_word_count) AS max_word_count_per_game,
+       avg(avg_word_count) AS avg_word_count_per_game,
+       quantile_disc(avg_word_count, 0.5) AS median_word_count_per_game,
+       count(*) AS group_count
+FROM analysis GROUP BY 1"""
+
+RATIO_MEDIANS_SQL = _with(*_ALL) + """
+SELECT m_avg AS avg_per_tag_median, m_med AS med_per_tag_median, m_ccu AS ccu_per_tag_median
+FROM medians"""
+
+RATING_ENGAGEMENT_CORRELATION_SQL = _with(*_ALL) + """
+SELECT ratio, pairs,
+       CASE WHEN pairs >= 2 AND vr > 0 AND vx > 0 THEN r END AS pearson
+FROM (
+  SELECT 'avg_per_tag' AS ratio, count(*) AS pairs, corr(rating, avg_per_tag) AS r,
+         var_pop(rating) AS vr, var_pop(avg_per_tag) AS vx FROM analysis WHERE rating IS NOT NULL
+  UNION ALL
+  SELECT 'med_per_tag', count(*), corr(rating, med_per_tag), var_pop(rating),
+         var_pop(med_per_tag) FROM analysis WHERE rating IS NOT NULL
+  UNION ALL
+  SELECT 'ccu_per_tag', count(*), corr(rating, ccu_per_tag), var_pop(rating),
+         var_pop(ccu_per_tag) FROM analysis WHERE rating IS NOT NULL)"""
+
+# Query name -> DuckDB statement.
+BY_QUERY = {
+    "clean_games": CLEAN_GAMES_SQL,
+    "clean_works": CLEAN_WORKS_SQL,
+    "clean_tags": CLEAN_TAGS_SQL,
+    "fandom_rollup": FANDOM_ROLLUP_SQL,
+    "top_fandoms": TOP_FANDOMS_SQL,
+    "tag_usage_counts": TAG_USAGE_COUNTS_SQL,
+    "unknown_tag_tokens": UNKNOWN_TAG_TOKENS_SQL,
+    "title_normal_forms": TITLE_NORMAL_FORMS_SQL,
+    "empty_key_titles": EMPTY_KEY_TITLES_SQL,
+    "title_join_pairs": TITLE_JOIN_PAIRS_SQL,
+    "match_titles": MATCH_TITLES_SQL,
+    "match_titles_no_empty_keys": MATCH_TITLES_NO_EMPTY_KEYS_SQL,
+    "match_counts": MATCH_COUNTS_SQL,
+    "fandom_key_collisions": FANDOM_KEY_COLLISIONS_SQL,
+    "engagement_analysis": ENGAGEMENT_ANALYSIS_SQL,
+    "combo_counts": COMBO_COUNTS_SQL,
+    "combo_counts_no_empty_keys": COMBO_COUNTS_NO_EMPTY_KEYS_SQL,
+    "revenue_by_combo": REVENUE_BY_COMBO_SQL,
+    "word_count_by_combo": WORD_COUNT_BY_COMBO_SQL,
+    "ratio_medians": RATIO_MEDIANS_SQL,
+    "rating_engagement_correlation": RATING_ENGAGEMENT_CORRELATION_SQL,
+}
