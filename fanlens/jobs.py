@@ -10,12 +10,14 @@ one). Nothing is collected to the driver except the three engagement medians.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanlens.operators.stats import approx_medians, lower_medians, ranked_limit
-from fanlens.plans import analysis, archive, cleaning, matching
+from fanlens.operators.stats import ranked_limit
+from fanlens.functions.records import is_blank
+from fanlens.plans import analysis, archive, cleaning, matching, profiling
 from fanlens.schemas import CLEAN_GAMES_SCHEMA, CLEAN_TAGS_COLUMNS, CLEAN_WORKS_COLUMNS, all_text
 from fanlens.session import cut_lineage, run_dir
 from fanlens.sources import files, raw
@@ -263,3 +265,154 @@ def rating_engagement_correlation(spark: SparkSession, base_dir: str) -> DataFra
     """Pearson correlation of rating with each engagement ratio."""
     table = build_analysis(spark, clean_inputs(spark, base_dir))
     return analysis.rating_engagement_correlation(table)
+
+
+# ---------------------------------------------------------------- profiling
+
+def _games(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.clean_games(raw.load_game_lines(spark, base_dir))
+
+
+def _works(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.clean_works(raw.load_works_raw(spark, base_dir))
+
+
+def profile_raw_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts and frequency tables of the raw works and tags dumps."""
+    return profiling.frequency_tables({
+        "works_raw": (raw.load_works_raw(spark, base_dir), ["language", "complete", "restricted"]),
+        "tags_raw": (raw.load_tags_raw(spark, base_dir), ["type", "canonical"]),
+    })
+
+
+def profile_clean_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts and frequency tables of the cleaned works and tags."""
+    return profiling.frequency_tables({
+        "works_cleaned": (_works(spark, base_dir), ["language", "complete"]),
+        "tags_cleaned": (cleaning.clean_tags(raw.load_tags_raw(spark, base_dir)), ["canonical"]),
+    })
+
+
+def profile_raw_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and exact distinct values of eleven raw export fields."""
+    return profiling.raw_game_distinct_counts(raw.load_game_lines(spark, base_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and approximate distinct values of eleven raw export fields."""
+    return profiling.raw_game_distinct_counts(raw.load_game_lines(spark, base_dir), exact=False)
+
+
+def profile_games(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean, lower median, stddev, min and max of the numeric game columns."""
+    return profiling.profile_games(_games(spark, base_dir))
+
+
+def approx_game_medians(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate medians of the numeric game columns."""
+    return profiling.approx_game_medians(_games(spark, base_dir))
+
+
+def game_column_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most frequent values of each numeric game column."""
+    return profiling.game_column_modes(_games(spark, base_dir))
+
+
+def top_rated_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned games counted by the top-rated flag."""
+    return profiling.top_rated_split(_games(spark, base_dir))
+
+
+def games_lowercased_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lowercased name, developer and publisher of each cleaned game."""
+    return profiling.lowercased_text(_games(spark, base_dir))
+
+
+def owner_range_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned games whose owner range did not give both bounds."""
+    return profiling.owner_range_failures(_games(spark, base_dir))
+
+
+def profile_works(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word-count statistics of the cleaned works."""
+    return profiling.profile_works(_works(spark, base_dir))
+
+
+def word_count_modes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five most frequent word counts of cleaned works."""
+    return profiling.word_count_modes(_works(spark, base_dir))
+
+
+def long_fic_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned works counted by the long-work flag."""
+    return profiling.long_fic_split(_works(spark, base_dir))
+
+
+def works_language_folded(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned works counted by lowercased language."""
+    return profiling.language_folded(_works(spark, base_dir))
+
+
+def approx_word_count_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median word count of cleaned works."""
+    return profiling.approx_word_count_median(_works(spark, base_dir))
+
+
+def repeated_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact repeated rows in the raw works dump and the export lines."""
+    lines = raw.load_game_lines(spark, base_dir).where(~is_blank("line"))
+    return profiling.repeated_rows(raw.load_works_raw(spark, base_dir), "works_raw") \
+        .unionByName(profiling.repeated_rows(lines, "game_lines"))
+
+
+def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts before and after each cleaning step."""
+    lines = raw.load_game_lines(spark, base_dir)
+    works = raw.load_works_raw(spark, base_dir)
+    tags = raw.load_tags_raw(spark, base_dir)
+    stages = [
+        ("game_lines_read", lines.where(~is_blank("line"))),
+        ("games_cleaned", cleaning.clean_games(lines)),
+        ("works_raw", works),
+        ("works_cleaned", cleaning.clean_works(works)),
+        ("tags_raw", tags),
+        ("tags_cleaned", cleaning.clean_tags(tags)),
+    ]
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+             for name, df in stages]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_clean_tables(spark: SparkSession, base_dir: str, out_root: str) -> dict[str, str]:
+    """Write the cleaned games (Parquet), works and tags (CSV) under ``out_root``."""
+    paths = {"games": f"{out_root}/games", "works_cleaned": f"{out_root}/works_cleaned",
+             "tags_cleaned": f"{out_root}/tags_cleaned"}
+    clean_games(spark, base_dir, paths["games"])
+    clean_works(spark, base_dir, paths["works_cleaned"])
+    clean_tags(spark, base_dir, paths["tags_cleaned"])
+    return paths
+
+
+def describe_clean_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column names and types of the cleaned tables as written."""
+    paths = write_clean_tables(spark, base_dir, run_dir(spark, "clean"))
+    written = {
+        "games": spark.read.parquet(paths["games"]),
+        "works_cleaned": files.read_csv(spark, paths["works_cleaned"]),
+        "tags_cleaned": files.read_csv(spark, paths["tags_cleaned"]),
+    }
+    return reduce(DataFrame.unionByName,
+                  [files.describe_schema(df, name) for name, df in written.items()])
+
+
+def register_archive_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the cleaned works and tags CSV folders as SQL tables and count
+    their rows through SQL."""
+    out = run_dir(spark, "archive")
+    works_path, tags_path = f"{out}/works_cleaned", f"{out}/tags_cleaned"
+    clean_works(spark, base_dir, works_path)
+    clean_tags(spark, base_dir, tags_path)
+    files.register_csv_table(spark, "works_cleaned", works_path, all_text(CLEAN_WORKS_COLUMNS))
+    files.register_csv_table(spark, "tags_cleaned", tags_path, all_text(CLEAN_TAGS_COLUMNS))
+    return spark.sql("SELECT 'works_cleaned' AS table_name, count(*) AS rows FROM works_cleaned "
+                     "UNION ALL SELECT 'tags_cleaned', count(*) FROM tags_cleaned")

@@ -9,8 +9,6 @@ values inside the bracket are ranked.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,22 +134,25 @@ def summary_stats(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def top_values(df: DataFrame, cols: list[str], k: int = 5,
-               value_type: str = "double") -> DataFrame:
+               value_type: str = "double", salts: int = 64) -> DataFrame:
     """The ``k`` most frequent values of each column, null being a value.
 
     Ties go to the smaller value, null first. Rows of (column_name, rank,
-    value, frequency). Each column's top k is a distributed ordered limit over
-    its value counts, so no column's counts are ranked in one task.
+    value, frequency). Value counts are ranked in two levels: first within
+    (column, salt) buckets spread over the cluster, keeping each bucket's top
+    k, then within each column over at most ``salts * k`` candidates. A
+    column's global top k is always among its buckets' top k.
     """
     long = _long_form(df, cols, [], value_type)
     counts = long.groupBy("column_name", F.col("x").alias("value")).agg(
         F.count(F.lit(1)).alias("frequency"))
     order = [F.col("frequency").desc(), F.col("value").asc_nulls_first()]
-    tops = [counts.where(F.col("column_name") == F.lit(c)).orderBy(*order).limit(k)
-            for c in cols]
-    top = reduce(DataFrame.unionByName, tops)
+    salted = counts.withColumn("salt", F.pmod(F.xxhash64("value"), F.lit(salts)))
+    local = F.row_number().over(Window.partitionBy("column_name", "salt").orderBy(*order))
+    candidates = salted.withColumn("r", local).where(F.col("r") <= k)
     rank = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-    return top.select("column_name", rank.cast("int").alias("rank"), "value", "frequency")
+    return (candidates.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
+            .select("column_name", "rank", "value", "frequency"))
 
 
 def ranked_limit(df: DataFrame, order: list[Column], k: int,

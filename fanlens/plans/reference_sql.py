@@ -268,6 +268,119 @@ FROM (
   SELECT 'ccu_per_tag', count(*), corr(rating, ccu_per_tag), var_pop(rating),
          var_pop(ccu_per_tag) FROM analysis WHERE rating IS NOT NULL)"""
 
+_NUMERIC_GAME_COLUMNS = [
+    "discount", "average_forever", "average_2weeks", "median_forever", "median_2weeks",
+    "ccu", "positive", "negative", "price_usd", "initialprice_usd", "owners_low",
+    "owners_high", "owners_mid", "total_reviews", "rating", "estimated_revenue"]
+
+NUMERIC_GAMES_CTE = """
+numeric_games AS (
+  SELECT """ + number("discount") + """ AS discount, """ + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in _NUMERIC_GAME_COLUMNS[1:]) + """
+  FROM games),
+long_games AS (
+  """ + "\n  UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS x FROM numeric_games"
+                           for c in _NUMERIC_GAME_COLUMNS) + """)
+"""
+
+PROFILE_RAW_ARCHIVE_SQL = _with(WORKS_CTE) + """
+SELECT 'works_raw' AS source, 'language' AS column_name, language AS value, count(*) AS count
+FROM works_src GROUP BY language
+UNION ALL SELECT 'works_raw', 'complete', complete, count(*) FROM works_src GROUP BY complete
+UNION ALL SELECT 'works_raw', 'restricted', restricted, count(*) FROM works_src
+  GROUP BY restricted
+UNION ALL SELECT 'works_raw', '*', NULL, count(*) FROM works_src
+UNION ALL SELECT 'tags_raw', 'type', type, count(*) FROM tags_src GROUP BY type
+UNION ALL SELECT 'tags_raw', 'canonical', canonical, count(*) FROM tags_src GROUP BY canonical
+UNION ALL SELECT 'tags_raw', '*', NULL, count(*) FROM tags_src"""
+
+PROFILE_CLEAN_ARCHIVE_SQL = _with(WORKS_CTE) + """
+SELECT 'works_cleaned' AS source, 'language' AS column_name, language AS value,
+       count(*) AS count
+FROM works_clean GROUP BY language
+UNION ALL SELECT 'works_cleaned', 'complete', complete, count(*) FROM works_clean
+  GROUP BY complete
+UNION ALL SELECT 'works_cleaned', '*', NULL, count(*) FROM works_clean
+UNION ALL SELECT 'tags_cleaned', 'canonical', canonical, count(*) FROM tags_clean
+  GROUP BY canonical
+UNION ALL SELECT 'tags_cleaned', '*', NULL, count(*) FROM tags_clean"""
+
+_DISTINCT_FIELDS = ["appid", "name", "price", "initialprice", "discount", "owners",
+                    "average_forever", "average_2weeks", "ccu", "positive", "negative"]
+
+PROFILE_RAW_GAMES_SQL = _with(GAMES_CTE) + """
+, fields AS (
+  SELECT """ + ", ".join(f"j->>'$.{c}' AS {c}" for c in _DISTINCT_FIELDS) + """ FROM records)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL "
+    f"THEN 1 ELSE 0 END) AS distinct_values FROM fields" for c in _DISTINCT_FIELDS) + """
+UNION ALL SELECT '*', count(*) FROM fields"""
+
+PROFILE_GAMES_SQL = _with(GAMES_CTE, NUMERIC_GAMES_CTE) + """
+SELECT column_name, avg(x) AS mean, quantile_disc(x, 0.5) AS median,
+       stddev_samp(x) AS stddev, min(x) AS min_value, max(x) AS max_value
+FROM long_games GROUP BY column_name"""
+
+GAME_COLUMN_MODES_SQL = _with(GAMES_CTE, NUMERIC_GAMES_CTE) + """
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, frequency FROM (
+  SELECT column_name, x AS value, count(*) AS frequency,
+         row_number() OVER (PARTITION BY column_name
+                            ORDER BY count(*) DESC, x ASC NULLS FIRST) AS rank
+  FROM long_games GROUP BY column_name, x)
+WHERE rank <= 5"""
+
+TOP_RATED_SPLIT_SQL = _with(GAMES_CTE) + """
+SELECT CAST(CASE WHEN rating > 0.8 THEN 1 ELSE 0 END AS INTEGER) AS is_top_rated,
+       count(*) AS games
+FROM games GROUP BY 1"""
+
+GAMES_LOWERCASED_TEXT_SQL = _with(GAMES_CTE) + """
+SELECT appid, lower(name) AS name_clean, lower(developer) AS developer_clean,
+       lower(publisher) AS publisher_clean
+FROM games"""
+
+OWNER_RANGE_PARSE_FAILURES_SQL = _with(GAMES_CTE) + """
+SELECT appid, owners, owners_low, owners_high FROM games
+WHERE owners_low IS NULL OR owners_high IS NULL"""
+
+_WORD_COUNTS = "wc AS (SELECT " + number("word_count") + " AS w FROM works_clean)"
+
+PROFILE_WORKS_SQL = _with(WORKS_CTE, _WORD_COUNTS) + """
+SELECT count(w) AS numeric_works, avg(w) AS mean_word_count,
+       quantile_disc(w, 0.5) AS median_word_count, stddev_samp(w) AS stddev_word_count,
+       min(w) AS min_word_count, max(w) AS max_word_count,
+       CAST(count(*) FILTER (WHERE w > 10000) AS DOUBLE) / count(*) AS long_fic_share
+FROM wc"""
+
+WORD_COUNT_MODES_SQL = _with(WORKS_CTE, _WORD_COUNTS) + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, w ASC NULLS FIRST) AS INTEGER) AS rank,
+       w AS word_count, count(*) AS works
+FROM wc GROUP BY w ORDER BY count(*) DESC, w ASC NULLS FIRST LIMIT 5"""
+
+LONG_FIC_SPLIT_SQL = _with(WORKS_CTE, _WORD_COUNTS) + """
+SELECT CAST(CASE WHEN w > 10000 THEN 1 ELSE 0 END AS INTEGER) AS is_long_fic, count(*) AS works
+FROM wc GROUP BY 1"""
+
+WORKS_LANGUAGE_FOLDED_SQL = _with(WORKS_CTE) + """
+SELECT lower(language) AS language_clean, count(*) AS works FROM works_clean GROUP BY 1"""
+
+REPEATED_RAW_ROWS_SQL = _with(WORKS_CTE, GAMES_CTE) + """
+SELECT 'works_raw' AS source, sum(c) AS rows, count(*) AS distinct_rows,
+       count(*) FILTER (WHERE c > 1) AS repeated_groups, sum(c) - count(*) AS extra_copies
+FROM (SELECT creation_date, language, restricted, complete, word_count, tags,
+             count(*) AS c FROM works_src GROUP BY ALL)
+UNION ALL
+SELECT 'game_lines', sum(c), count(*), count(*) FILTER (WHERE c > 1), sum(c) - count(*)
+FROM (SELECT line, count(*) AS c FROM lines GROUP BY line)"""
+
+STAGE_ROW_COUNTS_SQL = _with(WORKS_CTE, GAMES_CTE) + """
+SELECT 'game_lines_read' AS stage, count(*) AS rows FROM lines
+UNION ALL SELECT 'games_cleaned', count(*) FROM games
+UNION ALL SELECT 'works_raw', count(*) FROM works_src
+UNION ALL SELECT 'works_cleaned', count(*) FROM works_clean
+UNION ALL SELECT 'tags_raw', count(*) FROM tags_src
+UNION ALL SELECT 'tags_cleaned', count(*) FROM tags_clean"""
+
 # Query name -> DuckDB statement.
 BY_QUERY = {
     "clean_games": CLEAN_GAMES_SQL,
@@ -291,4 +404,18 @@ BY_QUERY = {
     "word_count_by_combo": WORD_COUNT_BY_COMBO_SQL,
     "ratio_medians": RATIO_MEDIANS_SQL,
     "rating_engagement_correlation": RATING_ENGAGEMENT_CORRELATION_SQL,
+    "profile_raw_archive": PROFILE_RAW_ARCHIVE_SQL,
+    "profile_clean_archive": PROFILE_CLEAN_ARCHIVE_SQL,
+    "profile_raw_games": PROFILE_RAW_GAMES_SQL,
+    "profile_games": PROFILE_GAMES_SQL,
+    "game_column_modes": GAME_COLUMN_MODES_SQL,
+    "top_rated_split": TOP_RATED_SPLIT_SQL,
+    "games_lowercased_text": GAMES_LOWERCASED_TEXT_SQL,
+    "owner_range_parse_failures": OWNER_RANGE_PARSE_FAILURES_SQL,
+    "profile_works": PROFILE_WORKS_SQL,
+    "word_count_modes": WORD_COUNT_MODES_SQL,
+    "long_fic_split": LONG_FIC_SPLIT_SQL,
+    "works_language_folded": WORKS_LANGUAGE_FOLDED_SQL,
+    "repeated_raw_rows": REPEATED_RAW_ROWS_SQL,
+    "stage_row_counts": STAGE_ROW_COUNTS_SQL,
 }

@@ -56,12 +56,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/fanlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the shared folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
 
     Used before a table is read by several passes (for example an exact median
-    and the labelling that uses it), so each pass reads stored rows instead of
-    recomputing the plan, and a lost executor does not replay the lineage.
+    and the labelling that uses it): each pass then reads stored rows instead
+    of recomputing the plan, and a lost executor does not replay the lineage.
+    One job writes the table, where a reliable RDD checkpoint of an unpersisted
+    plan would compute it twice.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
