@@ -45,8 +45,8 @@ def variant_kind(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
-def resolved_id(record: Column, entry_key: Column) -> Column:
-    """The game id of a record entry, as text.
+def resolved_id(record: Column, entry_key: Column) -> tuple[Column, Column]:
+    """The game id of a record entry, as text, and whether it came from the key.
 
     The record's ``appid`` as text (a number and its digit text agree). When it
     is absent, null, empty text or the number 0, the entry key is used instead:
@@ -63,4 +63,4 @@ def resolved_id(record: Column, entry_key: Column) -> Column:
     key_text = F.trim(entry_key)
     key_as_int = F.when(key_text.rlike(r"^[+-]?[0-9]+$"),
                         key_text.try_cast("bigint").cast("string"))
-    return F.when(missing, F.coalesce(key_as_int, entry_key)).otherwise(text)
+    return F.when(missing, F.coalesce(key_as_int, entry_key)).otherwise(text), missing

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from fanlens.operators.stats import ranked_limit
 from fanlens.functions.records import is_blank
-from fanlens.plans import analysis, archive, cleaning, matching, profiling
-from fanlens.schemas import CLEAN_GAMES_SCHEMA, CLEAN_TAGS_COLUMNS, CLEAN_WORKS_COLUMNS, all_text
+from fanlens.plans import analysis, archive, catalogue, cleaning, matching, profiling
+from fanlens.schemas import (CATALOGUE_CSV_PREFERRED, CLEAN_GAMES_SCHEMA, CLEAN_TAGS_COLUMNS,
+                             CLEAN_WORKS_COLUMNS, GAME_RECORD_FIELDS, GAME_RECORD_SCHEMA,
+                             all_text)
 from fanlens.session import cut_lineage, run_dir
 from fanlens.sources import files, raw
 
@@ -416,3 +418,101 @@ def register_archive_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     files.register_csv_table(spark, "tags_cleaned", tags_path, all_text(CLEAN_TAGS_COLUMNS))
     return spark.sql("SELECT 'works_cleaned' AS table_name, count(*) AS rows FROM works_cleaned "
                      "UNION ALL SELECT 'tags_cleaned', count(*) FROM tags_cleaned")
+
+
+# ---------------------------------------------------------------- catalogue pages
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return raw.load_game_pages(spark, base_dir)
+
+
+def _kept_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-seen records of the fetched pages, stored once per run."""
+    entries = catalogue.explode_entries(_pages(spark, base_dir))
+    return cut_lineage(catalogue.first_seen(entries), "catalogue_kept")
+
+
+def explode_page_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every entry of every object page with its position and resolved id."""
+    return catalogue.page_entry_listing(_pages(spark, base_dir))
+
+
+def write_catalogue(spark: SparkSession, kept: DataFrame, out_root: str) -> dict[str, str]:
+    """Write the kept records as JSON Lines and as a flat CSV export."""
+    columns = catalogue.record_fields(kept)
+    ordered = files.export_column_order(columns, CATALOGUE_CSV_PREFERRED)
+    paths = {"jsonl": f"{out_root}/catalogue_jsonl", "csv": f"{out_root}/catalogue_csv"}
+    catalogue.jsonl_rows(kept, ordered).write.mode("overwrite").text(paths["jsonl"])
+    files.write_csv(catalogue.export_rows(kept, ordered), paths["csv"], mode="overwrite")
+    return paths
+
+
+def ingest_catalogue_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turn fetched pages into one first-seen record per game; write the
+    records as JSON Lines and CSV, the quarantined pages and the page counts."""
+    pages = _pages(spark, base_dir)
+    out = run_dir(spark, "catalogue")
+    kept = _kept_records(spark, base_dir)
+    write_catalogue(spark, kept, out)
+    files.write_parquet(catalogue.bad_pages(pages), f"{out}/quarantine")
+    files.write_parquet(catalogue.page_counts(pages, kept), f"{out}/page_counts")
+    return kept.select("appid", "entry_key", "page", "fetched_at", "name")
+
+
+def catalogue_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept records per page number with a running total in page order."""
+    return catalogue.page_counts(_pages(spark, base_dir), _kept_records(spark, base_dir))
+
+
+def catalogue_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fetch: entries, non-records, backfilled ids, repeats and kept."""
+    return catalogue.ingest_report(_pages(spark, base_dir))
+
+
+def flatten_catalogue_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested fields of each kept record as JSON text."""
+    return catalogue.flatten_records(_kept_records(spark, base_dir))
+
+
+def export_catalogue_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the flat CSV export and return its column layout."""
+    kept = _kept_records(spark, base_dir)
+    paths = write_catalogue(spark, kept, run_dir(spark, "export"))
+    header = files.read_csv(spark, paths["csv"]).columns
+    return spark.createDataFrame([(i + 1, c) for i, c in enumerate(header)],
+                                 "position int, column_name string")
+
+
+def catalogue_games(kept: DataFrame) -> DataFrame:
+    """Cleaned games from kept page records (appid set to the resolved id; an
+    id that is not an integer drops its record)."""
+    fields = F.from_json("record_text", GAME_RECORD_SCHEMA)
+    records = kept.select(fields.alias("r"), "appid").select(
+        *[(F.when(F.trim("appid").rlike(r"^[+-]?[0-9]+$"), F.col("appid")) if f == "appid"
+           else F.col(f"r.{f}")).alias(f) for f in GAME_RECORD_FIELDS])
+    return cleaning.clean_game_records(records)
+
+
+def clean_catalogue_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the games ingested from pages; replace the cleaned games table."""
+    out = run_dir(spark, "games_from_pages")
+    files.write_parquet(catalogue_games(_kept_records(spark, base_dir)), out)
+    return spark.read.schema(CLEAN_GAMES_SCHEMA).parquet(out)
+
+
+def combo_counts_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid counts when the games come from the ingested pages."""
+    games = catalogue_games(_kept_records(spark, base_dir))
+    table = build_analysis(spark, clean_inputs(spark, base_dir, games=games))
+    return analysis.combo_counts(table)
+
+
+def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages and export lines that are not JSON objects."""
+    pages = catalogue.bad_pages(_pages(spark, base_dir)).select(
+        F.lit("game_pages").alias("source"), F.col("page").cast("string").alias("item"),
+        "fetched_at")
+    lines = cleaning.bad_export_lines(raw.load_game_lines(spark, base_dir)).select(
+        F.lit("game_lines").alias("source"), F.col("line").alias("item"),
+        F.lit(None).cast("timestamp").alias("fetched_at"))
+    return pages.unionByName(lines)

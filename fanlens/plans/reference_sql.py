@@ -381,6 +381,87 @@ UNION ALL SELECT 'works_cleaned', count(*) FROM works_clean
 UNION ALL SELECT 'tags_raw', count(*) FROM tags_src
 UNION ALL SELECT 'tags_cleaned', count(*) FROM tags_clean"""
 
+PAGES_CTE = """
+valid_pages AS (
+  SELECT page, fetched_at, body FROM game_pages
+  WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)),
+keyed_entries AS (
+  SELECT page, fetched_at, body,
+         CAST(generate_subscripts(json_keys(body), 1) - 1 AS INTEGER) AS pos,
+         unnest(json_keys(body)) AS entry_key
+  FROM valid_pages),
+entry_values AS (
+  SELECT page, fetched_at, pos, entry_key,
+         json_extract(body, '$."' || replace(entry_key, '"', '\\"') || '"') AS v
+  FROM keyed_entries),
+typed_entries AS (
+  SELECT *, json_type(v) = 'OBJECT' AS is_record, json_type(v, '$.appid') AS id_type,
+         v->>'$.appid' AS id_text
+  FROM entry_values),
+entries AS (
+  SELECT page, fetched_at, pos, entry_key, is_record, v,
+         is_record AND (id_type IS NULL OR id_type = 'NULL'
+              OR (id_type = 'VARCHAR' AND id_text = '')
+              OR (id_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(id_text AS DOUBLE) = 0))
+           AS backfilled,
+         CASE WHEN is_record THEN
+           CASE WHEN id_type IS NULL OR id_type = 'NULL' OR (id_type = 'VARCHAR' AND id_text = '')
+                     OR (id_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                         AND TRY_CAST(id_text AS DOUBLE) = 0)
+                THEN coalesce(CASE WHEN regexp_full_match(trim(entry_key), '[+-]?[0-9]+')
+                                   THEN CAST(TRY_CAST(trim(entry_key) AS BIGINT) AS VARCHAR) END,
+                              entry_key)
+                ELSE id_text END
+         END AS appid
+  FROM typed_entries),
+ranked_records AS (
+  SELECT *, row_number() OVER (PARTITION BY appid ORDER BY fetched_at, page, pos) AS seen
+  FROM entries WHERE is_record),
+kept AS (
+  SELECT appid, entry_key, page, fetched_at, pos, v->>'$.name' AS name, v
+  FROM ranked_records WHERE seen = 1)
+"""
+
+EXPLODE_PAGE_ENTRIES_SQL = _with(PAGES_CTE) + """
+SELECT page, fetched_at, pos, entry_key, is_record, appid FROM entries"""
+
+INGEST_CATALOGUE_PAGES_SQL = _with(PAGES_CTE) + """
+SELECT appid, entry_key, page, fetched_at, name FROM kept"""
+
+CATALOGUE_PAGE_COUNTS_SQL = _with(PAGES_CTE) + """
+SELECT page, records, CAST(sum(records) OVER (ORDER BY page) AS BIGINT) AS running_total
+FROM (SELECT p.page, CAST(count(k.appid) AS BIGINT) AS records
+      FROM (SELECT DISTINCT page FROM game_pages) p LEFT JOIN kept k ON k.page = p.page
+      GROUP BY p.page)"""
+
+CATALOGUE_INGEST_REPORT_SQL = _with(PAGES_CTE) + """
+SELECT g.page, g.fetched_at,
+       coalesce(CASE WHEN json_valid(g.body) THEN json_type(g.body) = 'OBJECT' END, false) AS valid,
+       count(e.pos) AS entries,
+       count(e.pos) FILTER (WHERE NOT e.is_record) AS non_records,
+       count(e.pos) FILTER (WHERE e.backfilled) AS backfilled,
+       count(e.pos) FILTER (WHERE e.is_record AND k.appid IS NULL) AS repeats,
+       count(k.appid) AS kept
+FROM game_pages g
+LEFT JOIN entries e ON e.page = g.page AND e.fetched_at = g.fetched_at
+LEFT JOIN kept k ON k.appid = e.appid AND k.fetched_at = e.fetched_at AND k.page = e.page
+                AND k.pos = e.pos
+GROUP BY g.page, g.fetched_at, g.body"""
+
+FLATTEN_CATALOGUE_RECORDS_SQL = _with(PAGES_CTE) + """
+SELECT appid, CASE WHEN json_type(v, '$.tags') = 'NULL' THEN NULL
+                   ELSE json_extract(v, '$.tags')::VARCHAR END AS tags_json,
+       v->>'$.languages' AS languages, v->>'$.genre' AS genre
+FROM kept"""
+
+QUARANTINE_BAD_RECORDS_SQL = _with(GAMES_CTE) + """
+SELECT 'game_pages' AS source, CAST(page AS VARCHAR) AS item, fetched_at
+FROM game_pages
+WHERE NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
+UNION ALL
+SELECT 'game_lines', line, NULL FROM lines
+WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)"""
+
 # Query name -> DuckDB statement.
 BY_QUERY = {
     "clean_games": CLEAN_GAMES_SQL,
@@ -418,4 +499,10 @@ BY_QUERY = {
     "works_language_folded": WORKS_LANGUAGE_FOLDED_SQL,
     "repeated_raw_rows": REPEATED_RAW_ROWS_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
+    "explode_page_entries": EXPLODE_PAGE_ENTRIES_SQL,
+    "ingest_catalogue_pages": INGEST_CATALOGUE_PAGES_SQL,
+    "catalogue_page_counts": CATALOGUE_PAGE_COUNTS_SQL,
+    "catalogue_ingest_report": CATALOGUE_INGEST_REPORT_SQL,
+    "flatten_catalogue_records": FLATTEN_CATALOGUE_RECORDS_SQL,
+    "quarantine_bad_records": QUARANTINE_BAD_RECORDS_SQL,
 }
