@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fanlens.operators import graph
 from fanlens.operators.stats import ranked_limit
 from fanlens.functions.records import is_blank
 from fanlens.plans import analysis, archive, catalogue, cleaning, matching, profiling
@@ -516,3 +517,27 @@ def quarantine_bad_records(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("game_lines").alias("source"), F.col("line").alias("item"),
         F.lit(None).cast("timestamp").alias("fetched_at"))
     return pages.unionByName(lines)
+
+
+# ---------------------------------------------------------------- tag mergers
+
+def tag_roots(tags_raw: DataFrame) -> DataFrame:
+    """Every archive tag with the tag it was finally merged into."""
+    links = tags_raw.select("id", F.col("merger_id").alias("parent"))
+    return graph.resolve_links(tags_raw.select("id"), links)
+
+
+def resolve_tag_mergers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map every archive tag to the end of its merger chain, with the hops."""
+    return tag_roots(raw.load_tags_raw(spark, base_dir))
+
+
+def fandom_synonym_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fandom roll-up with merged synonyms counted under the name of the tag
+    they were finally merged into (a tag never merged keeps its own name)."""
+    tags_raw = raw.load_tags_raw(spark, base_dir)
+    roots = tag_roots(tags_raw)
+    fandom_tags = cleaning.clean_tags(tags_raw)
+    relabelled = archive.synonym_fandom_tags(fandom_tags, roots, tags_raw)
+    works = cleaning.clean_works(raw.load_works_raw(spark, base_dir))
+    return archive.fandom_rollup(works, relabelled)

@@ -462,6 +462,36 @@ UNION ALL
 SELECT 'game_lines', line, NULL FROM lines
 WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false)"""
 
+RESOLVE_TAG_MERGERS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT nullif(id, '') AS id, nullif(merger_id, '') AS merger_id FROM tags_raw),
+link AS (
+  SELECT id, merger_id AS parent FROM t
+  WHERE merger_id IS NOT NULL AND merger_id <> id AND merger_id IN (SELECT id FROM t)),
+walk(id, step, node, path) AS (
+  SELECT id, 0, id, [id] FROM t
+  UNION ALL
+  SELECT w.id, w.step + 1, l.parent, list_append(w.path, l.parent)
+  FROM walk w JOIN link l ON l.id = w.node
+  WHERE NOT list_contains(w.path, l.parent)),
+last_step AS (
+  SELECT w.id, w.node AS cur, w.step, l.parent AS p
+  FROM walk w JOIN (SELECT id, max(step) AS s FROM walk GROUP BY id) m
+    ON m.id = w.id AND m.s = w.step
+  LEFT JOIN link l ON l.id = w.node),
+cycle_root AS (
+  SELECT e.id, min(w.node) AS root
+  FROM last_step e
+  JOIN walk entry ON entry.id = e.id AND entry.node = e.p
+  JOIN walk w ON w.id = e.id AND w.step >= entry.step
+  WHERE e.p IS NOT NULL GROUP BY e.id),
+resolved AS (
+  SELECT e.id, coalesce(c.root, e.cur) AS root_id FROM last_step e
+  LEFT JOIN cycle_root c ON c.id = e.id)
+SELECT r.id, r.root_id, CAST(min(w.step) AS INTEGER) AS hops
+FROM resolved r JOIN walk w ON w.id = r.id AND w.node = r.root_id
+GROUP BY r.id, r.root_id"""
+
 # Query name -> DuckDB statement.
 BY_QUERY = {
     "clean_games": CLEAN_GAMES_SQL,
@@ -505,4 +535,5 @@ BY_QUERY = {
     "catalogue_ingest_report": CATALOGUE_INGEST_REPORT_SQL,
     "flatten_catalogue_records": FLATTEN_CATALOGUE_RECORDS_SQL,
     "quarantine_bad_records": QUARANTINE_BAD_RECORDS_SQL,
+    "resolve_tag_mergers": RESOLVE_TAG_MERGERS_SQL,
 }
