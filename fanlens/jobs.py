@@ -24,6 +24,7 @@ from fanlens.schemas import (CATALOGUE_CSV_PREFERRED, CLEAN_GAMES_SCHEMA, CLEAN_
                              all_text)
 from fanlens.session import cut_lineage, run_dir
 from fanlens.sources import files, raw
+from fanlens.streaming import incremental, streams
 
 
 @dataclass
@@ -541,3 +542,73 @@ def fandom_synonym_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     relabelled = archive.synonym_fandom_tags(fandom_tags, roots, tags_raw)
     works = cleaning.clean_works(raw.load_works_raw(spark, base_dir))
     return archive.fandom_rollup(works, relabelled)
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+def upsert_catalogue_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the fetched pages into a latest-fetch catalogue table."""
+    root = run_dir(spark, "catalogue_latest")
+    incremental.merge_latest(spark, root, _pages(spark, base_dir), label="game_pages")
+    return incremental.latest_catalogue(spark, root)
+
+
+def resume_catalogue_ingest(spark: SparkSession, base_dir: str,
+                            fetches_per_batch: int = 2) -> DataFrame:
+    """Ingest the pages batch by batch in fetch order, resuming after the last
+    committed batch, until no fetch is left."""
+    root = run_dir(spark, "catalogue_resumable")
+    pages = _pages(spark, base_dir)
+    while incremental.ingest_next_batch(spark, root, pages, fetches_per_batch):
+        pass
+    return incremental.resumable_catalogue(spark, root)
+
+
+def works_batches(works_raw: DataFrame, batch_rows: int) -> DataFrame:
+    """Works with ``batch`` = (input split, consecutive slice of
+    ``batch_rows`` rows within the split), which follows table order."""
+    row_in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return works_raw.withColumn(
+        "batch", F.struct(F.spark_partition_id().alias("split"),
+                          F.floor(row_in_split / F.lit(batch_rows)).alias("slice")))
+
+
+def fandom_rollup_upsert(spark: SparkSession, base_dir: str,
+                         batch_rows: int = 50_000) -> DataFrame:
+    """Merge the works dump batch by batch into a stored fandom roll-up."""
+    root = run_dir(spark, "rollup_store")
+    fandom_tags = cleaning.clean_tags(raw.load_tags_raw(spark, base_dir))
+    batched = cut_lineage(works_batches(raw.load_works_raw(spark, base_dir), batch_rows),
+                          "works_batches")
+    keys = [(r["batch"]["split"], r["batch"]["slice"])
+            for r in batched.select("batch").distinct().collect()]
+    for split, part in sorted(keys):
+        rows = batched.where((F.col("batch.split") == split) & (F.col("batch.slice") == part))
+        incremental.merge_rollup_batch(spark, root, cleaning.clean_works(rows.drop("batch")),
+                                       fandom_tags, label=f"{split}:{part}")
+    return incremental.stored_rollup(spark, root)
+
+
+def clean_works_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the works dump as a stream into a CSV folder."""
+    out = run_dir(spark, "works_stream")
+    streams.clean_works_stream(spark, raw.table_path(base_dir, "works_raw"), f"{out}/works",
+                               f"{out}/_checkpoint")
+    return streams.read_clean_works_output(spark, f"{out}/works")
+
+
+def fandom_rollup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the fandom roll-up current over the works dump read as a stream."""
+    out = run_dir(spark, "rollup_stream")
+    tags = spark.read.parquet(raw.table_path(base_dir, "tags_raw"))
+    streams.fandom_rollup_stream(spark, raw.table_path(base_dir, "works_raw"), tags,
+                                 f"{out}/rollup", f"{out}/_checkpoint")
+    return streams.streamed_rollup(spark, f"{out}/rollup")
+
+
+def catalogue_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the fetched pages as a stream into a first-seen catalogue."""
+    out = run_dir(spark, "catalogue_stream")
+    streams.catalogue_ingest_stream(spark, raw.table_path(base_dir, "game_pages"),
+                                    f"{out}/catalogue", f"{out}/_checkpoint")
+    return streams.streamed_catalogue(spark, f"{out}/catalogue")

@@ -492,6 +492,14 @@ SELECT r.id, r.root_id, CAST(min(w.step) AS INTEGER) AS hops
 FROM resolved r JOIN walk w ON w.id = r.id AND w.node = r.root_id
 GROUP BY r.id, r.root_id"""
 
+UPSERT_CATALOGUE_LATEST_SQL = _with(PAGES_CTE) + """
+SELECT appid, page, fetched_at, name, ccu FROM (
+  SELECT appid, page, fetched_at, v->>'$.name' AS name,
+         """ + integer("v->>'$.ccu'") + """ AS ccu,
+         row_number() OVER (PARTITION BY appid ORDER BY fetched_at DESC, pos DESC, page DESC) AS r
+  FROM entries WHERE is_record)
+WHERE r = 1"""
+
 # Query name -> DuckDB statement.
 BY_QUERY = {
     "clean_games": CLEAN_GAMES_SQL,
@@ -536,4 +544,10 @@ BY_QUERY = {
     "flatten_catalogue_records": FLATTEN_CATALOGUE_RECORDS_SQL,
     "quarantine_bad_records": QUARANTINE_BAD_RECORDS_SQL,
     "resolve_tag_mergers": RESOLVE_TAG_MERGERS_SQL,
+    "upsert_catalogue_latest": UPSERT_CATALOGUE_LATEST_SQL,
+    "resume_catalogue_ingest": INGEST_CATALOGUE_PAGES_SQL,
+    "catalogue_ingest_stream": INGEST_CATALOGUE_PAGES_SQL,
+    "fandom_rollup_upsert": FANDOM_ROLLUP_SQL,
+    "fandom_rollup_stream": FANDOM_ROLLUP_SQL,
+    "clean_works_stream": CLEAN_WORKS_SQL,
 }
