@@ -40,6 +40,17 @@ class CleanInputs:
         return archive.fandom_rollup(self.works, self.tags)
 
 
+@dataclass
+class StoredInputs(CleanInputs):
+    """Cleaned tables with a fandom roll-up that was already written."""
+
+    stored_fandoms: DataFrame | None = None
+
+    @property
+    def fandoms(self) -> DataFrame:
+        return self.stored_fandoms
+
+
 def clean_inputs(spark: SparkSession, base_dir: str, games: DataFrame | None = None) -> CleanInputs:
     if games is None:
         games = cleaning.clean_games(raw.load_game_lines(spark, base_dir))
@@ -612,3 +623,81 @@ def catalogue_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     streams.catalogue_ingest_stream(spark, raw.table_path(base_dir, "game_pages"),
                                     f"{out}/catalogue", f"{out}/_checkpoint")
     return streams.streamed_catalogue(spark, f"{out}/catalogue")
+
+
+# ---------------------------------------------------------------- end to end
+
+def refresh_all(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
+    """Rebuild every output from the raw tables under ``base_dir`` into
+    ``out_root`` and return the grid counts.
+
+    Every output folder is replaced, and every step is deterministic, so a
+    rerun, or a run started again after a stop part way, ends with the same
+    outputs as one clean run. Later steps read the tables that earlier steps
+    wrote.
+    """
+    def out(name: str) -> str:
+        return f"{out_root.rstrip('/')}/{name}"
+
+    pages = _pages(spark, base_dir)
+    kept = catalogue.first_seen(catalogue.explode_entries(pages))
+    files.write_parquet(kept, out("catalogue_records"))
+    kept = spark.read.parquet(out("catalogue_records"))
+    columns = files.export_column_order(catalogue.record_fields(kept), CATALOGUE_CSV_PREFERRED)
+    catalogue.jsonl_rows(kept, columns).write.mode("overwrite").text(out("catalogue_jsonl"))
+    files.write_csv(catalogue.export_rows(kept, columns), out("catalogue_csv"), mode="overwrite")
+    files.write_parquet(catalogue.bad_pages(pages), out("catalogue_quarantine"))
+    files.write_parquet(catalogue.page_counts(pages, kept), out("catalogue_page_counts"))
+
+    lines = raw.load_game_lines(spark, base_dir)
+    works_raw = raw.load_works_raw(spark, base_dir)
+    tags_raw = raw.load_tags_raw(spark, base_dir)
+    files.write_parquet(cleaning.clean_games(lines), out("games"))
+    files.write_parquet(cleaning.bad_export_lines(lines), out("games_quarantine"))
+    files.write_csv(cleaning.clean_works(works_raw), out("works_cleaned"), mode="overwrite")
+    files.write_csv(cleaning.clean_tags(tags_raw), out("tags_cleaned"), mode="overwrite")
+    files.register_csv_table(spark, "works_cleaned", out("works_cleaned"),
+                             all_text(CLEAN_WORKS_COLUMNS))
+    files.register_csv_table(spark, "tags_cleaned", out("tags_cleaned"),
+                             all_text(CLEAN_TAGS_COLUMNS))
+    games = spark.read.schema(CLEAN_GAMES_SCHEMA).parquet(out("games"))
+    works = spark.table("works_cleaned")
+    tags = spark.table("tags_cleaned")
+
+    profiles = {
+        "profile_raw_archive": profiling.frequency_tables({
+            "works_raw": (works_raw, ["language", "complete", "restricted"]),
+            "tags_raw": (tags_raw, ["type", "canonical"])}),
+        "profile_clean_archive": profiling.frequency_tables({
+            "works_cleaned": (works, ["language", "complete"]),
+            "tags_cleaned": (tags, ["canonical"])}),
+        "profile_raw_games": profiling.raw_game_distinct_counts(lines),
+        "profile_games": profiling.profile_games(games),
+        "game_column_modes": profiling.game_column_modes(games),
+        "top_rated_split": profiling.top_rated_split(games),
+        "profile_works": profiling.profile_works(works),
+        "word_count_modes": profiling.word_count_modes(works),
+        "long_fic_split": profiling.long_fic_split(works),
+    }
+    for name, table in profiles.items():
+        files.write_parquet(table, out(f"profiles/{name}"))
+
+    files.write_parquet(archive.fandom_rollup(works, tags), out("fandom_rollup"))
+    inputs = StoredInputs(games=games, works=works, tags=tags,
+                          stored_fandoms=spark.read.parquet(out("fandom_rollup")))
+    build_analysis(spark, inputs, out_dir=out("analysis"))
+    table = spark.read.parquet(out("analysis"))
+    files.write_parquet(table.select(*MATCH_COLUMNS), out("matches"))
+    reports = {
+        "combo_counts": analysis.combo_counts(table),
+        "revenue_by_combo": analysis.revenue_by_combo(table),
+        "word_count_by_combo": analysis.word_count_by_combo(table),
+    }
+    for name, report in reports.items():
+        files.write_parquet(report.orderBy(analysis.LABEL), out(f"reports/{name}"))
+    return spark.read.parquet(out("reports/combo_counts"))
+
+
+def end_to_end_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild every output from the raw tables into a fresh folder."""
+    return refresh_all(spark, base_dir, run_dir(spark, "refresh"))

@@ -500,6 +500,34 @@ SELECT appid, page, fetched_at, name, ccu FROM (
   FROM entries WHERE is_record)
 WHERE r = 1"""
 
+# Main-title key: lower case, drop (...) spans, cut at the first ':', finish.
+_MAIN = ("trim(regexp_replace(regexp_replace(split_part(regexp_replace(lower({x}), "
+         "'\\([^)]*\\)', '', 'g'), ':', 1), '[^a-z0-9 ]', ' ', 'g'), ' +', ' ', 'g'))")
+
+
+def main_key(x: str) -> str:
+    return _MAIN.format(x=x)
+
+
+_EXACT_PAIRS = """pairs AS (
+  SELECT g.*, f.fandom_name, f.fic_count, f.avg_word_count, f.cached_count, f.tag_norm
+  FROM games_keyed g JOIN fandoms_keyed f ON g.name_norm = f.tag_norm
+  {pair_filter}),"""
+_MAIN_PAIRS = """pairs AS (
+  SELECT g.*, f.fandom_name, f.fic_count, f.avg_word_count, f.cached_count, f.tag_norm
+  FROM games_keyed g JOIN fandoms_keyed f ON g.name_norm = f.tag_norm
+  UNION
+  SELECT g.*, f.fandom_name, f.fic_count, f.avg_word_count, f.cached_count, f.tag_norm
+  FROM games_keyed g JOIN fandoms_keyed f
+    ON """ + main_key("g.name") + " = " + main_key("f.fandom_name") + """),"""
+assert _EXACT_PAIRS in MATCH_CTE
+MAIN_MATCH_CTE = MATCH_CTE.replace(_EXACT_PAIRS, _MAIN_PAIRS)
+
+MATCH_TITLES_MAIN_TITLE_SQL = _with(WORKS_CTE, GAMES_CTE, MAIN_MATCH_CTE) + """
+SELECT appid, name, tag_norm, fandom_name, fic_count, avg_word_count FROM matched"""
+
+COMBO_COUNTS_MAIN_TITLE_SQL = _with(WORKS_CTE, GAMES_CTE, MAIN_MATCH_CTE) + _COMBO_COUNTS
+
 # Query name -> DuckDB statement.
 BY_QUERY = {
     "clean_games": CLEAN_GAMES_SQL,
@@ -550,4 +578,7 @@ BY_QUERY = {
     "fandom_rollup_upsert": FANDOM_ROLLUP_SQL,
     "fandom_rollup_stream": FANDOM_ROLLUP_SQL,
     "clean_works_stream": CLEAN_WORKS_SQL,
+    "match_titles_main_title": MATCH_TITLES_MAIN_TITLE_SQL,
+    "combo_counts_main_title": COMBO_COUNTS_MAIN_TITLE_SQL,
+    "end_to_end_refresh": COMBO_COUNTS_SQL,
 }
