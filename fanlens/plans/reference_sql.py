@@ -130,19 +130,19 @@ metrics AS (
            AS med_per_tag,
          CASE WHEN fic_count > 0 THEN CAST(ccu AS DOUBLE) / fic_count END AS ccu_per_tag
   FROM matched),
-kept AS (
+metric_rows AS (
   SELECT * FROM metrics
   WHERE avg_per_tag IS NOT NULL AND med_per_tag IS NOT NULL AND ccu_per_tag IS NOT NULL),
 medians AS (
   SELECT quantile_disc(avg_per_tag, 0.5) AS m_avg, quantile_disc(med_per_tag, 0.5) AS m_med,
          quantile_disc(ccu_per_tag, 0.5) AS m_ccu
-  FROM kept),
+  FROM metric_rows),
 flagged AS (
   SELECT k.*,
          CASE WHEN avg_per_tag > m_avg THEN 1 ELSE 0 END AS avg_above_med,
          CASE WHEN med_per_tag > m_med THEN 1 ELSE 0 END AS med_above_med,
          CASE WHEN ccu_per_tag > m_ccu THEN 1 ELSE 0 END AS ccu_above_med
-  FROM kept k, medians),
+  FROM metric_rows k, medians),
 analysis AS (
   SELECT *, avg_above_med + med_above_med + ccu_above_med AS female_engagement_score,
          CASE WHEN avg_above_med + med_above_med + ccu_above_med >= 2 THEN 1 ELSE 0 END
@@ -528,6 +528,57 @@ SELECT appid, name, tag_norm, fandom_name, fic_count, avg_word_count FROM matche
 
 COMBO_COUNTS_MAIN_TITLE_SQL = _with(WORKS_CTE, GAMES_CTE, MAIN_MATCH_CTE) + _COMBO_COUNTS
 
+_LINE_RECORDS = """lines AS (
+  SELECT line FROM game_lines WHERE NOT regexp_full_match(line, '\\s*')),
+records AS (
+  SELECT CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+  FROM lines),"""
+_LINE_APPID = "SELECT j->>'$.appid' AS appid,"
+assert _LINE_RECORDS in GAMES_CTE and _LINE_APPID in GAMES_CTE
+PAGE_GAMES_CTE = GAMES_CTE.replace(_LINE_RECORDS, """records AS (
+  SELECT v AS j, appid AS kept_appid FROM kept),""").replace(
+    _LINE_APPID, "SELECT CASE WHEN regexp_full_match(trim(kept_appid), '[+-]?[0-9]+') "
+                 "THEN kept_appid END AS appid,")
+
+CLEAN_CATALOGUE_PAGES_SQL = _with(PAGES_CTE, PAGE_GAMES_CTE) + "SELECT * FROM games"
+
+COMBO_COUNTS_FROM_PAGES_SQL = _with(PAGES_CTE, WORKS_CTE, PAGE_GAMES_CTE, MATCH_CTE) + \
+    _COMBO_COUNTS
+
+_PREFERRED = ["appid", "name", "developer", "publisher", "score_rank", "owners",
+              "average_forever", "average_2weeks", "median_forever", "median_2weeks", "ccu",
+              "price", "initialprice", "discount", "tags", "languages", "genre"]
+
+EXPORT_CATALOGUE_CSV_SQL = _with(PAGES_CTE) + """
+SELECT CAST(row_number() OVER (ORDER BY coalesce(p.i, 1000), k.key) AS INTEGER) AS position,
+       k.key AS column_name
+FROM (SELECT DISTINCT unnest(json_keys(v)) AS key FROM kept) k
+LEFT JOIN (SELECT unnest(""" + "[" + ", ".join(f"'{c}'" for c in _PREFERRED) + "]" + """) AS key,
+                  generate_subscripts(""" + "[" + ", ".join(f"'{c}'" for c in _PREFERRED) + "]" + """, 1) AS i) p
+  ON p.key = k.key"""
+
+_GAME_TYPES = [("appid", "BIGINT"), ("name", "STRING"), ("developer", "STRING"),
+               ("publisher", "STRING"), ("discount", "STRING"), ("owners", "STRING"),
+               ("average_forever", "BIGINT"), ("average_2weeks", "BIGINT"),
+               ("median_forever", "BIGINT"), ("median_2weeks", "BIGINT"), ("ccu", "BIGINT"),
+               ("positive", "BIGINT"), ("negative", "BIGINT"), ("price_usd", "DOUBLE"),
+               ("initialprice_usd", "DOUBLE"), ("owners_low", "DOUBLE"),
+               ("owners_high", "DOUBLE"), ("owners_mid", "DOUBLE"),
+               ("total_reviews", "BIGINT"), ("rating", "DOUBLE"),
+               ("estimated_revenue", "DOUBLE")]
+_WORKS_COLUMNS = ["creation_date", "language", "complete", "word_count", "tags"]
+_TAGS_COLUMNS = ["id", "name", "canonical", "cached_count", "merger_id"]
+
+DESCRIBE_CLEAN_SCHEMAS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    [f"('games', {i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(_GAME_TYPES)]
+    + [f"('works_cleaned', {i + 1}, '{c}', 'STRING')" for i, c in enumerate(_WORKS_COLUMNS)]
+    + [f"('tags_cleaned', {i + 1}, '{c}', 'STRING')" for i, c in enumerate(_TAGS_COLUMNS)]) + \
+    ") AS t(table_name, position, column_name, data_type)"
+
+REGISTER_ARCHIVE_TABLES_SQL = _with(WORKS_CTE) + """
+SELECT 'works_cleaned' AS table_name, count(*) AS rows FROM works_clean
+UNION ALL SELECT 'tags_cleaned', count(*) FROM tags_clean"""
+
 # Query name -> DuckDB statement.
 BY_QUERY = {
     "clean_games": CLEAN_GAMES_SQL,
@@ -581,4 +632,9 @@ BY_QUERY = {
     "match_titles_main_title": MATCH_TITLES_MAIN_TITLE_SQL,
     "combo_counts_main_title": COMBO_COUNTS_MAIN_TITLE_SQL,
     "end_to_end_refresh": COMBO_COUNTS_SQL,
+    "clean_catalogue_pages": CLEAN_CATALOGUE_PAGES_SQL,
+    "combo_counts_from_pages": COMBO_COUNTS_FROM_PAGES_SQL,
+    "export_catalogue_csv": EXPORT_CATALOGUE_CSV_SQL,
+    "describe_clean_schemas": DESCRIBE_CLEAN_SCHEMAS_SQL,
+    "register_archive_tables": REGISTER_ARCHIVE_TABLES_SQL,
 }
