@@ -38,13 +38,14 @@ def _run(query: StreamingQuery) -> None:
 
 
 def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A file stream over a folder of Parquet files; a path ending in
-    ``.parquet`` names one file, watched through its folder."""
+    """A file stream over a folder of Parquet files (searched recursively, so
+    each delivery may be its own subfolder); a path ending in ``.parquet``
+    names one file, watched through its folder."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if source.rstrip("/").endswith(".parquet"):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+    return reader.option("recursiveFileLookup", "true").parquet(source)
 
 
 def read_works_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
