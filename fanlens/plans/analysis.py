@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import combo_label, majority_vote, safe_ratio, threshold_flag
+from fanlens.operators.relational import attach_scalars, paid_only
 from fanlens.operators.stats import approx_medians, lower_medians
 from fanlens.schemas import CLEAN_GAMES_COLUMNS
 
@@ -59,9 +60,11 @@ def ratio_medians(metrics: DataFrame, exact: bool = True,
 
 def label_engagement(metrics: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     """Flags, score, engagement flag and grid label from the three medians."""
-    flags = {FLAGS[c]: threshold_flag(c, medians[c]) if medians.get(c) is not None
-             else F.lit(0) for c in RATIO_COLUMNS}
-    flagged = metrics.withColumns(flags)
+    with_medians = attach_scalars(metrics, {f"_{c}_median": medians.get(c)
+                                            for c in RATIO_COLUMNS})
+    flags = {FLAGS[c]: F.when(F.col(c) > F.col(f"_{c}_median"), 1).otherwise(0)
+             for c in RATIO_COLUMNS}
+    flagged = with_medians.withColumns(flags)
     score, high = majority_vote([F.col(FLAGS[c]) for c in RATIO_COLUMNS], at_least=2)
     return flagged.withColumns({"female_engagement_score": score,
                                 "is_high_female_engagement": high}) \
@@ -100,7 +103,7 @@ def revenue_by_combo(analysis: DataFrame, exact: bool = True,
                      accuracy: int = 10000) -> DataFrame:
     """Paid games only: min, max, mean and lower median of estimated revenue
     (over non-null values) and the cell's row count, per grid cell."""
-    paid = analysis.where(F.col("price_usd") > 0)
+    paid = paid_only(analysis)
     names = {k: f"{k}_estimated_revenue" for k in ("min", "max", "avg", "median")}
     return _cell_stats(paid, "estimated_revenue", names, exact, accuracy)
 

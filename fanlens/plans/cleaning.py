@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from fanlens.functions.columns import (cents_to_usd, estimated_revenue, parse_range,
                                        range_midpoint, review_rating, to_integer)
 from fanlens.functions.records import is_blank, is_json_object, parse_game_record
+from fanlens.operators.relational import (drop_incomplete, filter_category, require_not_null,
+                                          select_columns)
 from fanlens.schemas import (CLEAN_GAMES_COLUMNS, CLEAN_TAGS_COLUMNS, CLEAN_WORKS_COLUMNS,
                              GAME_ANALYTIC_FIELDS, GAME_COUNTER_FIELDS, GAME_RECORD_FIELDS)
 
@@ -39,7 +41,7 @@ def clean_game_records(records: DataFrame) -> DataFrame:
     text stays), then derives dollar prices, owner bounds and midpoint, review
     total and rating, and estimated revenue. Derived values may be null.
     """
-    selected = records.select(*GAME_ANALYTIC_FIELDS).na.drop(how="any")
+    selected = drop_incomplete(select_columns(records, GAME_ANALYTIC_FIELDS))
     typed = selected.select(
         to_integer("appid").alias("appid"),
         "name", "developer", "publisher", "discount", "owners",
@@ -71,16 +73,11 @@ def clean_works(works_raw: DataFrame) -> DataFrame:
 
     Values are copied unchanged; repeated rows stay repeated.
     """
-    return (works_raw
-            .where(F.col("creation_date").isNotNull())
-            .where(F.col("word_count").isNotNull())
-            .where(F.col("tags").isNotNull())
-            .select(*CLEAN_WORKS_COLUMNS))
+    kept = require_not_null(works_raw, ["creation_date", "word_count", "tags"])
+    return select_columns(kept, CLEAN_WORKS_COLUMNS)
 
 
 def clean_tags(tags_raw: DataFrame, category: str = "Fandom") -> DataFrame:
     """Named tags of one type (case-sensitive), with the type column dropped."""
-    return (tags_raw
-            .where(F.col("type") == F.lit(category))
-            .where(F.col("name").isNotNull())
-            .select(*CLEAN_TAGS_COLUMNS))
+    named = require_not_null(filter_category(tags_raw, "type", category), ["name"])
+    return select_columns(named, CLEAN_TAGS_COLUMNS)
