@@ -382,8 +382,10 @@ UNION ALL SELECT 'tags_raw', count(*) FROM tags_src
 UNION ALL SELECT 'tags_cleaned', count(*) FROM tags_clean"""
 
 PAGES_CTE = """
+pages_utc AS (
+  SELECT page, timezone('UTC', fetched_at) AS fetched_at, body FROM game_pages),
 valid_pages AS (
-  SELECT page, fetched_at, body FROM game_pages
+  SELECT page, fetched_at, body FROM pages_utc
   WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)),
 keyed_entries AS (
   SELECT page, fetched_at, body,
@@ -431,7 +433,7 @@ SELECT appid, entry_key, page, fetched_at, name FROM kept"""
 CATALOGUE_PAGE_COUNTS_SQL = _with(PAGES_CTE) + """
 SELECT page, records, CAST(sum(records) OVER (ORDER BY page) AS BIGINT) AS running_total
 FROM (SELECT p.page, CAST(count(k.appid) AS BIGINT) AS records
-      FROM (SELECT DISTINCT page FROM game_pages) p LEFT JOIN kept k ON k.page = p.page
+      FROM (SELECT DISTINCT page FROM pages_utc) p LEFT JOIN kept k ON k.page = p.page
       GROUP BY p.page)"""
 
 CATALOGUE_INGEST_REPORT_SQL = _with(PAGES_CTE) + """
@@ -442,7 +444,7 @@ SELECT g.page, g.fetched_at,
        count(e.pos) FILTER (WHERE e.backfilled) AS backfilled,
        count(e.pos) FILTER (WHERE e.is_record AND k.appid IS NULL) AS repeats,
        count(k.appid) AS kept
-FROM game_pages g
+FROM pages_utc g
 LEFT JOIN entries e ON e.page = g.page AND e.fetched_at = g.fetched_at
 LEFT JOIN kept k ON k.appid = e.appid AND k.fetched_at = e.fetched_at AND k.page = e.page
                 AND k.pos = e.pos
@@ -455,7 +457,8 @@ SELECT appid, CASE WHEN json_type(v, '$.tags') = 'NULL' THEN NULL
 FROM kept"""
 
 QUARANTINE_BAD_RECORDS_SQL = _with(GAMES_CTE) + """
-SELECT 'game_pages' AS source, CAST(page AS VARCHAR) AS item, fetched_at
+SELECT 'game_pages' AS source, CAST(page AS VARCHAR) AS item,
+       timezone('UTC', fetched_at) AS fetched_at
 FROM game_pages
 WHERE NOT coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false)
 UNION ALL
