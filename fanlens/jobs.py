@@ -63,9 +63,15 @@ def clean_inputs(spark: SparkSession, base_dir: str, games: DataFrame | None = N
 # ---------------------------------------------------------------- cleaning
 
 def clean_games(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the JSON Lines export and replace the cleaned games Parquet table."""
-    out = out_dir or run_dir(spark, "games")
-    files.write_parquet(cleaning.clean_games(raw.load_game_lines(spark, base_dir)), out)
+    """Clean the JSON Lines export and replace the cleaned games Parquet table.
+
+    Lines that are not JSON objects are set aside in a ``quarantine`` folder
+    next to the table.
+    """
+    out = out_dir or run_dir(spark, "games") + "/games"
+    lines = raw.load_game_lines(spark, base_dir)
+    files.write_parquet(cleaning.bad_export_lines(lines), out.rstrip("/") + "_quarantine")
+    files.write_parquet(cleaning.clean_games(lines), out)
     return spark.read.schema(CLEAN_GAMES_SCHEMA).parquet(out)
 
 
