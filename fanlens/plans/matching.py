@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import main_title_key, normalize_title
+from fanlens.operators.skew import lookup_join
 from fanlens.schemas import CLEAN_GAMES_COLUMNS
 
 FANDOM_COLUMNS = ["fandom_name", "fic_count", "avg_word_count", "cached_count"]
@@ -105,8 +106,10 @@ def match_titles(games: DataFrame, fandoms: DataFrame, mode: str = "literal",
     if drop_empty_keys:
         g = g.where(F.col("name_norm") != "")
         f = f.where(F.col("tag_norm") != "")
-    exact = g.join(best_fandom_per_key(f, ["tag_norm"]),
-                   g["name_norm"] == F.col("tag_norm"))
+    # One fandom per key, so the join is many-to-one; the empty key, shared by
+    # every title written outside a-z and 0-9, is joined by broadcast.
+    exact = lookup_join(g, best_fandom_per_key(f, ["tag_norm"]), "name_norm", "tag_norm",
+                        hot_keys=[""])
     candidates = exact
     if mode == "main_title":
         gm, fm = g, f
