@@ -20,19 +20,40 @@ from fanlens.session import cut_lineage
 
 
 def _double(state: DataFrame, carry_min: bool) -> DataFrame:
-    """One doubling round over (id, nxt, d[, mn])."""
-    cols = [F.col("id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("d").alias("d2")]
+    """One doubling round over (id, nxt, d, end[, mn]).
+
+    ``nxt`` is the node 2^k links ahead (walks stop at absorbing nodes), ``d``
+    the links actually followed, ``end`` whether ``nxt`` is absorbing and
+    ``mn`` the smallest id among the nodes passed.
+    """
+    cols = [F.col("id").alias("nxt"), F.col("nxt").alias("nxt2"), F.col("d").alias("d2"),
+            F.col("end").alias("end2")]
     if carry_min:
         cols.append(F.col("mn").alias("mn2"))
     lookup = state.select(*cols)
     joined = state.join(lookup, "nxt")
     out = [F.col("id"), F.col("nxt2").alias("nxt"), (F.col("d") + F.col("d2")).alias("d"),
-           (F.col("nxt2") == F.col("nxt")).alias("settled")]
+           F.col("end2").alias("end")]
     if carry_min:
         out.append(F.least("mn", "mn2").alias("mn"))
     return joined.select(*out)
 
 
+def _with_end_flag(state: DataFrame, absorbing: DataFrame) -> DataFrame:
+    """Add ``end``: whether the node ``nxt`` points at is absorbing."""
+    flags = absorbing.select(F.col("id").alias("nxt"), F.col("absorbing").alias("end"))
+    return state.join(flags, "nxt")
+
+
+def _run_rounds(state: DataFrame, rounds: int, carry_min: bool,
+                stop_when_ended: bool) -> tuple[DataFrame, bool]:
+    for _ in range(rounds):
+        state = cut_lineage(_double(state, carry_min), "links_state")
+        if stop_when_ended and state.where(~F.col("end")).limit(1).count() == 0:
+            return state, True
+    return state, False
+
+
 def resolve_links(ids: DataFrame, links: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Root of every id and the number of links followed to reach it.
 
@@ -47,43 +68,40 @@ def resolve_links(ids: DataFrame, links: DataFrame, max_rounds: int | None = Non
              .join(known.select(F.col("id").alias("parent")), "parent", "left_semi"))
     edges = cut_lineage(edges, "links")
     nodes = edges.select("id").unionByName(edges.select(F.col("parent").alias("id"))).distinct()
-    start = nodes.join(edges, "id", "left").select(
+    base = nodes.join(edges, "id", "left").select(
         "id", F.coalesce("parent", "id").alias("nxt"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("d"),
-        F.col("id").alias("mn"))
-    state = cut_lineage(start, "links_state")
-    size = state.count()
+        F.col("id").alias("mn"), F.col("parent").isNull().alias("absorbing"))
+    base = cut_lineage(base, "links_state")
+    start = _with_end_flag(base.drop("absorbing"), base)
+    size = base.count()
     rounds = max_rounds or (math.ceil(math.log2(max(size, 2))) + 2)
 
-    cyclic = True
-    for _ in range(rounds):
-        state = cut_lineage(_double(state, carry_min=True), "links_state")
-        if state.where(~F.col("settled")).limit(1).count() == 0:
-            cyclic = False
-            break
-    if cyclic:
-        state = _settle_cycles(start, state, rounds)
-    resolved = state.select("id", F.col("nxt").alias("root_id"), F.col("d").cast("int").alias("hops"))
+    state, ended = _run_rounds(start, rounds, carry_min=True, stop_when_ended=True)
+    if not ended:
+        state = _settle_cycles(base, state, rounds)
+    resolved = state.select("id", F.col("nxt").alias("root_id"),
+                            F.col("d").cast("int").alias("hops"))
     return known.join(resolved, "id", "left").select(
         "id", F.coalesce("root_id", "id").alias("root_id"),
         F.coalesce("hops", F.lit(0)).alias("hops"))
 
 
-def _settle_cycles(start: DataFrame, doubled: DataFrame, rounds: int) -> DataFrame:
+def _settle_cycles(base: DataFrame, doubled: DataFrame, rounds: int) -> DataFrame:
     """Second pass when some walks never end: stop every walk at its root or
     at the smallest id of the cycle it enters, and count the links to it."""
-    # After enough rounds each pointer lies on its walk's final cycle (or at a
-    # root), and that node's minimum over as many steps covers the cycle.
+    # After 2^rounds >= 4 * nodes steps each pointer lies on its walk's final
+    # cycle (or at a root), and that node's minimum over as many steps covers
+    # the whole cycle.
     ends = doubled.select(F.col("id").alias("nxt"), F.col("mn").alias("target"))
-    targets = doubled.join(ends, "nxt").select("target").distinct()
-    absorbing = start.join(targets.select(F.col("target").alias("id"), F.lit(True).alias("t")),
-                           "id", "left")
-    state = absorbing.select(
-        "id", F.when(F.col("t"), F.col("id")).otherwise(F.col("nxt")).alias("nxt"),
-        F.when(F.col("t") | (F.col("nxt") == F.col("id")), 0).otherwise(1).alias("d"))
-    state = cut_lineage(state, "links_state")
-    for _ in range(rounds):
-        state = cut_lineage(_double(state, carry_min=False), "links_state")
-        if state.where(~F.col("settled")).limit(1).count() == 0:
-            break
+    targets = doubled.join(ends, "nxt").select(F.col("target").alias("id")).distinct() \
+        .withColumn("t", F.lit(True))
+    marked = base.join(targets, "id", "left").select(
+        "id", "nxt", "d", (F.col("absorbing") | F.col("t").isNotNull()).alias("absorbing"))
+    stopped = marked.select(
+        "id", F.when(F.col("absorbing"), F.col("id")).otherwise(F.col("nxt")).alias("nxt"),
+        F.when(F.col("absorbing"), 0).otherwise(1).alias("d"), "absorbing")
+    stopped = cut_lineage(stopped, "links_state")
+    start = _with_end_flag(stopped.drop("absorbing"), stopped)
+    state, _ = _run_rounds(start, rounds, carry_min=False, stop_when_ended=True)
     return state

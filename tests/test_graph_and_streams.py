@@ -43,8 +43,9 @@ def test_links_match_plain_walk(spark):
     for i in ids:
         r = rng.random()
         parents[i] = None if r < 0.4 else (str(rng.randint(0, 80)) if r < 0.95 else i)
-    # a three-cycle with a tail, and a self link
-    parents.update({"10": "11", "11": "12", "12": "10", "13": "10", "14": "14"})
+    # a three-cycle with a tail, a two-cycle and a self link
+    parents.update({"10": "11", "11": "12", "12": "10", "13": "10", "14": "14",
+                    "15": "16", "16": "15", "17": "16"})
     df = spark.createDataFrame(list(parents.items()), "id string, parent string")
     got = {r["id"]: (r["root_id"], r["hops"]) for r in resolve_links(df.select("id"), df).collect()}
     assert got == walk(parents)
@@ -137,3 +138,26 @@ def test_rollup_upsert_equals_full_rollup(spark, tmp_path):
     assert [g[:2] for g in got] == [w[:2] for w in want]
     for g, w in zip(got, want):
         assert (g[2] is None and w[2] is None) or abs(g[2] - w[2]) < 1e-6
+
+
+def test_synonym_rollup_counts_under_final_tag(spark, tmp_path):
+    # Made-up tags: 21 was merged into 22, which was merged into 20; 23 names
+    # a missing tag; 24 and 25 merge into each other.
+    tags = [("20", "Fandom", "Root Saga", "true", "1", None),
+            ("21", "Fandom", "Root Saga (old)", "false", "2", "22"),
+            ("22", "Fandom", "Root Saga!", "false", "3", "20"),
+            ("23", "Fandom", "Orphan", "false", "4", "999"),
+            ("24", "Fandom", "Loop A", "false", "5", "25"),
+            ("25", "Fandom", "Loop B", "false", "6", "24")]
+    works = [("2020-01-01", "en", "false", "true", "100", "21+23"),
+             ("2020-01-01", "en", "false", "true", "300", "22+25"),
+             ("2020-01-01", "en", "false", "true", "x", "20+24")]
+    base = str(tmp_path)
+    spark.createDataFrame(tags, "id string, type string, name string, canonical string, "
+                                "cached_count string, merger_id string") \
+        .write.parquet(os.path.join(base, "tags_raw.parquet"))
+    spark.createDataFrame(works, WORKS_SCHEMA).write.parquet(
+        os.path.join(base, "works_raw.parquet"))
+    got = {r[0]: (r[1], r[2], r[3]) for r in jobs.fandom_synonym_rollup(spark, base).collect()}
+    assert got == {"Root Saga": (3, 200.0, 6.0), "Orphan": (1, 100.0, 4.0),
+                   "Loop A": (2, 300.0, 11.0)}
