@@ -23,9 +23,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("input_dir")
     run.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--cluster", action="store_true",
+                        help="add the large-cluster settings (wide shuffles, skew limits)")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, cluster=args.cluster)
     if args.command == "refresh":
         jobs.refresh_all(spark, args.input_dir, args.output_dir).show(truncate=False)
     else:

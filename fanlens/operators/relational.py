@@ -68,3 +68,8 @@ def attach_scalars(df: DataFrame, scalars: dict[str, object]) -> DataFrame:
     """Add driver-side scalars (such as a few global medians) as literal
     columns."""
     return df.withColumns({k: F.lit(v) for k, v in scalars.items()})
+
+
+def lowercase_columns(df: DataFrame, cols: list[str], suffix: str = "_clean") -> DataFrame:
+    """Add ``<col>_clean``: the column in Unicode lower case, not trimmed."""
+    return df.withColumns({f"{c}{suffix}": F.lower(F.col(c)) for c in cols})

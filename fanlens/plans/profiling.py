@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import threshold_flag, to_number
+from fanlens.operators.relational import lowercase_columns
 from fanlens.operators.stats import (approx_distinct_counts, approx_medians, distinct_counts,
                                      lower_medians, summary_stats, top_values, value_counts)
 from fanlens.plans.cleaning import export_records
@@ -85,9 +86,8 @@ def top_rated_split(games: DataFrame) -> DataFrame:
 
 
 def lowercased_text(games: DataFrame) -> DataFrame:
-    return games.select("appid", F.lower("name").alias("name_clean"),
-                        F.lower("developer").alias("developer_clean"),
-                        F.lower("publisher").alias("publisher_clean"))
+    lowered = lowercase_columns(games, ["name", "developer", "publisher"])
+    return lowered.select("appid", "name_clean", "developer_clean", "publisher_clean")
 
 
 def word_counts(works: DataFrame) -> DataFrame:

@@ -109,3 +109,8 @@ def describe_schema(df: DataFrame, table_name: str) -> DataFrame:
             for i, f in enumerate(df.schema.fields)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
+
+
+def list_tables(spark: SparkSession) -> DataFrame:
+    """Tables registered in the session catalog (``SHOW TABLES``)."""
+    return spark.sql("SHOW TABLES")
