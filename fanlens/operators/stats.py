@@ -102,17 +102,16 @@ def distinct_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct counts, null counting as one value, in one scan.
+    """Approximate distinct counts, null counting as one value.
 
-    HyperLogLog++ sketches merge across executors; ``rsd`` is the relative
-    standard deviation of each estimate.
+    Values are unpivoted to (column_name, value) and one HyperLogLog++ sketch
+    is kept per column; sketches merge across executors. ``rsd`` is the
+    relative standard deviation of each estimate.
     """
-    aggs = []
-    for c in cols:
-        has_null = F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
-        aggs.append((F.approx_count_distinct(F.col(c), rsd) + has_null).alias(c))
-    wide = df.agg(*aggs)
-    return wide.unpivot([], cols, "column_name", "distinct_values")
+    long = _long_form(df, cols, [], "string")
+    return long.groupBy("column_name").agg(
+        (F.approx_count_distinct("x", rsd)
+         + F.max(F.when(F.col("x").isNull(), 1).otherwise(0))).alias("distinct_values"))
 
 
 def summary_stats(df: DataFrame, cols: list[str]) -> DataFrame:
