@@ -7,8 +7,9 @@ point:
 * cleaned works are appended through Spark's file sink, whose commit log
   writes every micro-batch exactly once;
 * the fandom roll-up is a streaming aggregation (state kept in the
-  checkpoint) whose full result is written per micro-batch into a folder named
-  after the batch, and committed in a ledger;
+  checkpoint) in update mode: each micro-batch writes only the fandoms whose
+  totals changed into a folder named after the batch, committed in a ledger,
+  and the current table is the latest committed row per fandom;
 * the first-seen catalogue is kept with ``foreachBatch``: each micro-batch
   picks its first entry per id and appends the ids not stored by earlier
   batches; the stored table itself is the state of seen ids.
@@ -87,23 +88,33 @@ def fandom_rollup_stream(spark: SparkSession, source: str, tags_raw: DataFrame,
         F.sum(to_number("cached_count")).alias("cached_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(ledger.batch_path(f"{out_root}/versions", batch_id))
+        # Update mode: only fandoms whose totals changed, each with its full
+        # totals from the state store. A replayed batch rewrites its own folder.
+        batch.write.mode("overwrite").parquet(ledger.batch_path(f"{out_root}/deltas", batch_id))
         if batch_id not in ledger.committed_ids(spark, f"{out_root}/_ledger"):
             ledger.commit(spark, f"{out_root}/_ledger", batch_id)
 
-    query = (parts.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (parts.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
 
 
+ROLLUP_PARTS_SCHEMA = ("fandom_name string, fic_count bigint, wc_sum double, wc_n bigint, "
+                       "cached_count double")
+
+
 def streamed_rollup(spark: SparkSession, out_root: str) -> DataFrame:
-    """The roll-up as of the last committed micro-batch."""
-    latest = ledger.latest_committed(spark, f"{out_root}/_ledger")
-    schema = "fandom_name string, fic_count bigint, wc_sum double, wc_n bigint, cached_count double"
-    if latest is None:
-        return archive.finish_rollup(spark.createDataFrame([], schema))
-    return archive.finish_rollup(
-        spark.read.schema(schema).parquet(ledger.batch_path(f"{out_root}/versions", latest)))
+    """The roll-up as of the last committed micro-batch: per fandom, the row
+    of the latest committed batch that changed it."""
+    ids = ledger.committed_ids(spark, f"{out_root}/_ledger")
+    if not ids:
+        return archive.finish_rollup(spark.createDataFrame([], ROLLUP_PARTS_SCHEMA))
+    deltas = spark.read.schema(ROLLUP_PARTS_SCHEMA + ", batch_id bigint") \
+        .option("basePath", f"{out_root}/deltas") \
+        .parquet(*[ledger.batch_path(f"{out_root}/deltas", i) for i in sorted(ids)])
+    latest = deltas.groupBy("fandom_name").agg(
+        F.max_by(F.struct("fic_count", "wc_sum", "wc_n", "cached_count"), "batch_id").alias("r"))
+    return archive.finish_rollup(latest.select("fandom_name", "r.*"))
 
 
 def catalogue_ingest_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
