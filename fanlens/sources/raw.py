@@ -45,7 +45,7 @@ def load_tags_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_dump(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Archive dump columns as text, empty text as null.
 
-    Accepts the original CSV header name ``creation date`` for
+    Accepts the dump's CSV header name ``creation date`` for
     ``creation_date``.
     """
     if "creation_date" in columns and "creation_date" not in raw.columns \

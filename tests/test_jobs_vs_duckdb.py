@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_rows, duck, scale_dir
 from fanlens import jobs
-from fanlens.plans.reference_sql import BY_QUERY
+from fanlens.plans.duckdb_sql import BY_QUERY
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
