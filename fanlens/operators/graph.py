@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from fanlens.session import cut_lineage
 
 
-def _double(state: DataFrame, carry_min: bool) -> DataFrame:
-    """One doubling round over (id, nxt, d, end[, mn]).
+def _double_from(moving: DataFrame, state: DataFrame, carry_min: bool) -> DataFrame:
+    """One doubling round for the rows of ``moving`` over (id, nxt, d, end[, mn]),
+    looking pointers up in ``state``.
 
     ``nxt`` is the node 2^k links ahead (walks stop at absorbing nodes), ``d``
     the links actually followed, ``end`` whether ``nxt`` is absorbing and
@@ -31,7 +32,7 @@ def _double(state: DataFrame, carry_min: bool) -> DataFrame:
     if carry_min:
         cols.append(F.col("mn").alias("mn2"))
     lookup = state.select(*cols)
-    joined = state.join(lookup, "nxt")
+    joined = moving.join(lookup, "nxt")
     out = [F.col("id"), F.col("nxt2").alias("nxt"), (F.col("d") + F.col("d2")).alias("d"),
            F.col("end2").alias("end")]
     if carry_min:
@@ -47,8 +48,20 @@ def _with_end_flag(state: DataFrame, absorbing: DataFrame) -> DataFrame:
 
 def _run_rounds(state: DataFrame, rounds: int, carry_min: bool,
                 stop_when_ended: bool) -> tuple[DataFrame, bool]:
+    """Double until every walk has ended (or ``rounds`` rounds).
+
+    Walks that already point at an absorbing node keep their pointer, so only
+    the others take part in the join; that keeps the many nodes that end at
+    one popular root out of the join's key distribution.
+    """
     for _ in range(rounds):
-        state = cut_lineage(_double(state, carry_min), "links_state")
+        moving = state.where(~F.col("end"))
+        done = state.where(F.col("end"))
+        if carry_min:
+            # A walk that ended at a root passes only that root from now on.
+            done = done.withColumn("mn", F.least("mn", "nxt"))
+        stepped = _double_from(moving, state, carry_min)
+        state = cut_lineage(stepped.unionByName(done), "links_state")
         if stop_when_ended and state.where(~F.col("end")).limit(1).count() == 0:
             return state, True
     return state, False

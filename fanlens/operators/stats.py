@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanlens.session import cut_lineage
+
 DEFAULT_ACCURACY = 10000
+# Largest small table (in rows) joined by broadcast after its size is counted.
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _long_form(df: DataFrame, cols: list[str], by: list[str],
@@ -51,6 +55,13 @@ def lower_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
     if not by:
         # One row per column: a size bound known before the job runs.
         bounds = F.broadcast(bounds)
+    else:
+        # One row per group and column. Few groups would make a shuffle join
+        # send each group's values to one task, so the stored bounds are
+        # broadcast when their counted size allows; many groups shuffle well.
+        bounds = cut_lineage(bounds, "median_bounds")
+        if bounds.count() <= BROADCAST_ROW_LIMIT:
+            bounds = F.broadcast(bounds)
     b = bounds.alias("b")
     on = [F.col(f"l.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
     bracketed = (long.alias("l").join(b, on)
