@@ -28,13 +28,17 @@ def _long_form(df: DataFrame, cols: list[str], by: list[str],
 
 
 def lower_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
-                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                  accuracy: int = DEFAULT_ACCURACY, max_groups: int | None = None) -> DataFrame:
     """Exact lower median of each column, per group of ``by``.
 
     The lower median is the smallest value v with at least half of the non-null
     values at or below v; it is always a value of the data. Returns rows of
     (by..., column_name, median) for groups with at least one non-null value.
 
+    ``max_groups`` is a bound on the number of groups known to the caller (for
+    example a label with a fixed set of values); without it the groups are
+    counted before the per-group bounds are broadcast.
+
     Two passes over ``df`` (materialise it first if it is expensive):
     1. per group: the count n and approximate quantiles at 0.5 -/+ 4/accuracy.
        The sketch's rank error is at most n/accuracy, so the median lies
@@ -52,8 +56,8 @@ def lower_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
               .agg(F.count(F.lit(1)).alias("n"),
                    F.percentile_approx("x", quantiles, accuracy).alias("b"))
               .select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
-    if not by:
-        # One row per column: a size bound known before the job runs.
+    if not by or (max_groups is not None and max_groups * len(cols) <= BROADCAST_ROW_LIMIT):
+        # One row per column (and group): a size bound known before the job runs.
         bounds = F.broadcast(bounds)
     else:
         # One row per group and column. Few groups would make a shuffle join

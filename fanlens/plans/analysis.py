@@ -91,8 +91,11 @@ def _cell_stats(rows: DataFrame, column: str, names: dict[str, str],
         F.max(column).alias(names["max"]),
         F.avg(column).alias(names["avg"]),
         F.count(F.lit(1)).alias("group_count"))
-    medians = (lower_medians if exact else approx_medians)(
-        rows, [column], by=[LABEL], accuracy=accuracy)
+    if exact:
+        # The label takes one of four values ('00', '01', '10', '11').
+        medians = lower_medians(rows, [column], by=[LABEL], accuracy=accuracy, max_groups=4)
+    else:
+        medians = approx_medians(rows, [column], by=[LABEL], accuracy=accuracy)
     medians = medians.select(LABEL, F.col("median").alias(names["median"]))
     joined = stats.join(medians, LABEL, "left")
     return joined.select(LABEL, names["min"], names["max"], names["avg"],
