@@ -29,26 +29,24 @@ from fanlens.streaming import incremental, streams
 
 @dataclass
 class CleanInputs:
-    """The cleaned tables a job builds on (lazy DataFrames)."""
+    """The cleaned tables a job builds on.
+
+    ``games``, ``works`` and ``tags`` are lazy. The fandom roll-up, the one
+    aggregation over the largest table that matching reads on both sides of
+    its joins, is written once to the shared folder on first use.
+    """
 
     games: DataFrame
     works: DataFrame
     tags: DataFrame
+    _fandoms: DataFrame | None = None
 
     @property
     def fandoms(self) -> DataFrame:
-        return archive.fandom_rollup(self.works, self.tags)
-
-
-@dataclass
-class StoredInputs(CleanInputs):
-    """Cleaned tables with a fandom roll-up that was already written."""
-
-    stored_fandoms: DataFrame | None = None
-
-    @property
-    def fandoms(self) -> DataFrame:
-        return self.stored_fandoms
+        if self._fandoms is None:
+            self._fandoms = cut_lineage(archive.fandom_rollup(self.works, self.tags),
+                                        "fandom_rollup")
+        return self._fandoms
 
 
 def clean_inputs(spark: SparkSession, base_dir: str, games: DataFrame | None = None) -> CleanInputs:
@@ -161,7 +159,7 @@ def match_titles_no_empty_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def match_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact-key pairs, main-title pairs and matched rows, in one row."""
     inputs = clean_inputs(spark, base_dir)
-    fandoms = cut_lineage(inputs.fandoms)
+    fandoms = inputs.fandoms
     pairs = matching.pair_counts(inputs.games, fandoms)
     combined = matching.match_titles(inputs.games, fandoms).agg(
         F.count(F.lit(1)).alias("combined"))
@@ -689,8 +687,8 @@ def refresh_all(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
         files.write_parquet(table, out(f"profiles/{name}"))
 
     files.write_parquet(archive.fandom_rollup(works, tags), out("fandom_rollup"))
-    inputs = StoredInputs(games=games, works=works, tags=tags,
-                          stored_fandoms=spark.read.parquet(out("fandom_rollup")))
+    inputs = CleanInputs(games=games, works=works, tags=tags,
+                         _fandoms=spark.read.parquet(out("fandom_rollup")))
     build_analysis(spark, inputs, out_dir=out("analysis"))
     table = spark.read.parquet(out("analysis"))
     files.write_parquet(table.select(*MATCH_COLUMNS), out("matches"))

@@ -10,15 +10,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: st
                 hot_keys: list[str]) -> DataFrame:
     """Inner join of ``rows`` to ``lookup``, which holds at most one row per key.
 
-    Rows whose key is one of ``hot_keys`` join a broadcast of the lookup rows
-    for those keys, which holds at most ``len(hot_keys)`` rows because the
-    lookup is unique per key; all other rows take an ordinary join. A hot key
-    holding a large share of ``rows`` thus never lands in a single shuffle
-    partition.
+    Rows are read once. They first meet a broadcast of the lookup rows for
+    ``hot_keys`` (at most ``len(hot_keys)`` rows, since the lookup is unique
+    per key). For the shuffle join with the remaining lookup rows, a hot row's
+    join key is replaced by a value spread over the cluster that matches
+    nothing, so a hot key holding a large share of ``rows`` never lands in one
+    shuffle partition. Rows matched by neither join drop out.
     """
-    hot = F.col(row_key).isin(hot_keys)
-    hot_lookup = F.broadcast(lookup.where(F.col(lookup_key).isin(hot_keys)))
-    cold_lookup = lookup.where(~F.col(lookup_key).isin(hot_keys))
-    hot_part = rows.where(hot).join(hot_lookup, F.col(row_key) == F.col(lookup_key))
-    cold_part = rows.where(~hot).join(cold_lookup, F.col(row_key) == F.col(lookup_key))
-    return cold_part.unionByName(hot_part)
+    lookup_cols = list(lookup.columns)
+    hot_side = F.broadcast(lookup.where(F.col(lookup_key).isin(hot_keys)).select(
+        *[F.col(c).alias(f"_h_{c}") for c in lookup_cols]))
+    cold_side = lookup.where(~F.col(lookup_key).isin(hot_keys)).select(
+        *[F.col(c).alias(f"_c_{c}") for c in lookup_cols])
+    is_hot = F.col(row_key).isin(hot_keys)
+    # Normalised keys never start with a control character, so this misses.
+    spread = F.concat(F.lit("\u0001"), F.xxhash64(*[F.col(c) for c in rows.columns])
+                      .cast("string"))
+    step = rows.join(hot_side, F.col(row_key) == F.col(f"_h_{lookup_key}"), "left") \
+        .withColumn("_key", F.when(is_hot, spread).otherwise(F.col(row_key)))
+    joined = step.join(cold_side, F.col("_key") == F.col(f"_c_{lookup_key}"), "left")
+    matched = joined.where(F.col(f"_h_{lookup_key}").isNotNull()
+                           | F.col(f"_c_{lookup_key}").isNotNull())
+    return matched.select(*[F.col(c) for c in rows.columns],
+                          *[F.coalesce(F.col(f"_h_{c}"), F.col(f"_c_{c}")).alias(c)
+                            for c in lookup_cols])
