@@ -588,13 +588,14 @@ def works_batches(works_raw: DataFrame, batch_rows: int) -> DataFrame:
                           F.floor(row_in_split / F.lit(batch_rows)).alias("slice")))
 
 
-def fandom_rollup_upsert(spark: SparkSession, base_dir: str,
-                         batch_rows: int = 50_000) -> DataFrame:
-    """Merge the works dump batch by batch into a stored fandom roll-up."""
+def fandom_rollup_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Merge the works dump into a stored fandom roll-up in about ``batches``
+    consecutive batches (table order), one merge per batch."""
     root = run_dir(spark, "rollup_store")
     fandom_tags = cleaning.clean_tags(raw.load_tags_raw(spark, base_dir))
-    batched = cut_lineage(works_batches(raw.load_works_raw(spark, base_dir), batch_rows),
-                          "works_batches")
+    works = raw.load_works_raw(spark, base_dir)
+    batch_rows = max(1, -(-works.count() // batches))
+    batched = cut_lineage(works_batches(works, batch_rows), "works_batches")
     keys = [(r["batch"]["split"], r["batch"]["slice"])
             for r in batched.select("batch").distinct().collect()]
     for split, part in sorted(keys):
