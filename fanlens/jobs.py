@@ -561,10 +561,23 @@ def fandom_synonym_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental and streaming
 
-def upsert_catalogue_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the fetched pages into a latest-fetch catalogue table."""
+def upsert_catalogue_latest(spark: SparkSession, base_dir: str,
+                            fetches_per_batch: int = 2) -> DataFrame:
+    """Merge the fetched pages into a latest-fetch catalogue table, a few
+    fetches at a time in fetch-time order, so later fetches update ids that
+    earlier merges inserted."""
     root = run_dir(spark, "catalogue_latest")
-    incremental.merge_latest(spark, root, _pages(spark, base_dir), label="game_pages")
+    pages = _pages(spark, base_dir)
+    last = None
+    while True:
+        pending = pages if last is None else pages.where(F.col("fetched_at") > F.lit(last))
+        bound = pending.select("fetched_at").distinct().orderBy("fetched_at") \
+            .limit(fetches_per_batch).agg(F.max("fetched_at").alias("b")).first()["b"]
+        if bound is None:
+            break
+        batch = pending.where(F.col("fetched_at") <= F.lit(bound))
+        incremental.merge_latest(spark, root, batch, label=f"through {bound.isoformat()}")
+        last = bound
     return incremental.latest_catalogue(spark, root)
 
 
