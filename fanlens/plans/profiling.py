@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fanlens.functions.columns import threshold_flag, to_number
 from fanlens.operators.relational import lowercase_columns
-from fanlens.operators.stats import (approx_distinct_counts, approx_medians, distinct_counts,
-                                     lower_medians, summary_stats, top_values, value_counts)
+from fanlens.operators.stats import (approx_distinct_counts, approx_medians, lower_medians,
+                                     summary_stats, top_values, value_counts)
 from fanlens.plans.cleaning import export_records
 from fanlens.schemas import GAME_DISTINCT_FIELDS, GAME_NUMERIC_COLUMNS
 
@@ -29,25 +29,46 @@ def frequency_tables(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
     """
     parts = []
     for source, (df, cols) in tables.items():
-        parts.append(value_counts(df, cols).select(F.lit(source).alias("source"), "*"))
-        parts.append(df.agg(F.count(F.lit(1)).alias("count")).select(
-            F.lit(source).alias("source"), F.lit("*").alias("column_name"),
-            F.lit(None).cast("string").alias("value"), "count"))
+        # A constant column adds one group holding every row, so the row count
+        # comes out of the same scan and aggregation as the frequencies.
+        with_rows = df.withColumn(_ROWS, F.lit(None).cast("string"))
+        counts = value_counts(with_rows, cols + [_ROWS])
+        parts.append(counts.select(
+            F.lit(source).alias("source"),
+            F.when(F.col("column_name") == _ROWS, F.lit("*"))
+            .otherwise(F.col("column_name")).alias("column_name"),
+            "value", "count"))
     return reduce(DataFrame.unionByName, parts)
 
 
+_ROWS = "_rows"
+
+
 def raw_game_distinct_counts(lines: DataFrame, exact: bool = True) -> DataFrame:
     """Distinct values of eleven export fields (null counts as a value; a number
-    equals its digit text), plus the '*' row count of non-blank lines."""
+    equals its digit text), plus the '*' row count of non-blank lines.
+
+    The exact form is one pass: values are counted per (field, value), and per
+    field the number of groups is its distinct count while the summed counts
+    give the number of rows.
+    """
     records = export_records(lines)
-    if exact:
-        counts = distinct_counts(records, GAME_DISTINCT_FIELDS)
-    else:
+    if not exact:
         counts = approx_distinct_counts(records, GAME_DISTINCT_FIELDS)
-    total = records.agg(F.count(F.lit(1)).alias("distinct_values")).select(
-        F.lit("*").alias("column_name"), "distinct_values")
-    return counts.select("column_name", F.col("distinct_values").cast("bigint")) \
-        .unionByName(total)
+        total = records.agg(F.count(F.lit(1)).alias("distinct_values")).select(
+            F.lit("*").alias("column_name"), "distinct_values")
+        return counts.select("column_name", F.col("distinct_values").cast("bigint")) \
+            .unionByName(total)
+    per_value = value_counts(records, GAME_DISTINCT_FIELDS)
+    per_field = per_value.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.sum("count").alias("rows"))
+    first = GAME_DISTINCT_FIELDS[0]
+    rows = F.array(
+        F.struct(F.col("column_name"), F.col("distinct_values").cast("bigint").alias("n")),
+        F.when(F.col("column_name") == first,
+               F.struct(F.lit("*").alias("column_name"), F.col("rows").cast("bigint").alias("n"))))
+    return per_field.select(F.explode(rows).alias("r")).where(F.col("r").isNotNull()).select(
+        F.col("r.column_name").alias("column_name"), F.col("r.n").alias("distinct_values"))
 
 
 def numeric_games(games: DataFrame) -> DataFrame:
