@@ -17,6 +17,7 @@ from fanlens.operators.relational import lowercase_columns
 from fanlens.operators.stats import (approx_distinct_counts, approx_medians, lower_medians,
                                      summary_stats, top_values, value_counts)
 from fanlens.plans.cleaning import export_records
+from fanlens.session import cut_lineage
 from fanlens.schemas import GAME_DISTINCT_FIELDS, GAME_NUMERIC_COLUMNS
 
 
@@ -86,7 +87,10 @@ def column_profile(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def profile_games(games: DataFrame) -> DataFrame:
-    return column_profile(numeric_games(games), GAME_NUMERIC_COLUMNS)
+    """Statistics of the sixteen numeric game columns; the numeric columns are
+    written once and read by the summary aggregate and the median passes."""
+    return column_profile(cut_lineage(numeric_games(games), "numeric_games"),
+                          GAME_NUMERIC_COLUMNS)
 
 
 def approx_game_medians(games: DataFrame) -> DataFrame:
@@ -116,8 +120,13 @@ def word_counts(works: DataFrame) -> DataFrame:
 
 
 def profile_works(works: DataFrame) -> DataFrame:
-    """Word-count statistics of cleaned works in one row."""
-    wc = word_counts(works)
+    """Word-count statistics of cleaned works in one row.
+
+    The parsed word counts (one double per work) are written once; the summary
+    aggregate and the two median passes read that narrow table instead of the
+    works.
+    """
+    wc = cut_lineage(word_counts(works), "word_counts")
     stats = wc.agg(
         F.count("word_count").alias("numeric_works"),
         F.avg("word_count").alias("mean_word_count"),
