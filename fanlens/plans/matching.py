@@ -117,7 +117,8 @@ def match_titles(games: DataFrame, fandoms: DataFrame, mode: str = "literal",
             gm = gm.where(F.col("name_main") != "")
             fm = fm.where(F.col("tag_main") != "")
         by_main = best_fandom_per_key(fm, ["tag_main", "tag_norm"])
-        main = (gm.join(by_main, gm["name_main"] == by_main["tag_main"])
+        # Several fandoms may share a main key; the empty main key is hot here too.
+        main = (lookup_join(gm, by_main, "name_main", "tag_main", hot_keys=[""], unique=False)
                 .where(F.col("tag_norm") != F.col("name_norm")))
         candidates = exact.unionByName(main)
     columns = CLEAN_GAMES_COLUMNS + ["name_norm", "name_main"] + FANDOM_COLUMNS \
