@@ -49,8 +49,10 @@ def title_join_pairs(games: DataFrame, fandoms: DataFrame) -> DataFrame:
     empty keys included: appid, name, fandom_name, tag_norm."""
     g = game_keys(games).select("appid", "name", "name_norm")
     f = fandom_keys(fandoms).select("fandom_name", "tag_norm")
-    return g.join(f, g["name_norm"] == f["tag_norm"]).select(
-        "appid", "name", "fandom_name", "tag_norm")
+    # The empty key pairs every such game with every such fandom; its fandoms
+    # are broadcast (after a size check) so the pairs form where the games are.
+    pairs = lookup_join(g, f, "name_norm", "tag_norm", hot_keys=[""], unique=False)
+    return pairs.select("appid", "name", "fandom_name", "tag_norm")
 
 
 def pair_counts(games: DataFrame, fandoms: DataFrame, mode: str = "literal") -> DataFrame:
