@@ -49,7 +49,7 @@ def resolved_id(record: Column, entry_key: Column) -> tuple[Column, Column]:
     """The game id of a record entry, as text, and whether it came from the key.
 
     The record's ``appid`` as text (a number and its digit text agree). When it
-    is absent, null, empty text or the number 0, the entry key is used instead:
+    is absent, null, empty text or the number 0 (or false), the entry key is used instead:
     as an integer's digits if it is one, else as it is.
     """
     appid = F.try_variant_get(record, "$.appid", "variant")
@@ -57,9 +57,12 @@ def resolved_id(record: Column, entry_key: Column) -> tuple[Column, Column]:
     kind = variant_kind(appid)
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE",
                           "FLOAT")
+    # Missing: absent, JSON null, empty text, or a value equal to the number 0
+    # (which includes JSON false).
     missing = (appid.isNull() | (kind == "VOID")
                | ((kind == "STRING") & (text == ""))
-               | (is_number & (F.try_variant_get(record, "$.appid", "double") == 0)))
+               | (is_number & (F.try_variant_get(record, "$.appid", "double") == 0))
+               | ((kind == "BOOLEAN") & (text == "false")))
     key_text = F.trim(entry_key)
     key_as_int = F.when(key_text.rlike(r"^[+-]?[0-9]+$"),
                         key_text.try_cast("bigint").cast("string"))

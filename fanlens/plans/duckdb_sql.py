@@ -404,12 +404,14 @@ entries AS (
   SELECT page, fetched_at, pos, entry_key, is_record, v,
          is_record AND (id_type IS NULL OR id_type = 'NULL'
               OR (id_type = 'VARCHAR' AND id_text = '')
-              OR (id_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(id_text AS DOUBLE) = 0))
+              OR (id_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST(id_text AS DOUBLE) = 0)
+              OR (id_type = 'BOOLEAN' AND id_text = 'false'))
            AS backfilled,
          CASE WHEN is_record THEN
            CASE WHEN id_type IS NULL OR id_type = 'NULL' OR (id_type = 'VARCHAR' AND id_text = '')
                      OR (id_type IN ('UBIGINT', 'BIGINT', 'DOUBLE')
                          AND TRY_CAST(id_text AS DOUBLE) = 0)
+                     OR (id_type = 'BOOLEAN' AND id_text = 'false')
                 THEN coalesce(CASE WHEN regexp_full_match(trim(entry_key), '[+-]?[0-9]+')
                                    THEN CAST(TRY_CAST(trim(entry_key) AS BIGINT) AS VARCHAR) END,
                               entry_key)

@@ -17,7 +17,8 @@ PAGES = [
             '"10": "junk", "20": {"appid": 20, "name": "B"}}'),
     (1, T0 + dt.timedelta(minutes=1),
      '{"21": {"appid": "20", "name": "B again"}, "40": {"name": "C"}, '
-     '"x9": {"appid": "", "name": "D"}, "007": {"appid": null, "name": "E"}, "8": [1, 2]}'),
+     '"x9": {"appid": "", "name": "D"}, "007": {"appid": null, "name": "E"}, "8": [1, 2], '
+     '"9": {"appid": false, "name": "F"}}'),
     (2, T0 + dt.timedelta(minutes=2), '{}'),
     (3, T0 + dt.timedelta(minutes=3), '["rate limited"]'),
     (0, T0 + dt.timedelta(hours=5), '{"30": {"appid": 30, "name": "A later", "ccu": "7"}}'),
@@ -36,13 +37,13 @@ def test_first_seen_catalogue(spark, pages_dir):
     rows = {r["appid"]: (r["entry_key"], r["page"], r["name"])
             for r in jobs.ingest_catalogue_pages(spark, pages_dir).collect()}
     assert rows == {"30": ("30", 0, "A"), "20": ("20", 0, "B"), "40": ("40", 1, "C"),
-                    "x9": ("x9", 1, "D"), "7": ("007", 1, "E")}
+                    "x9": ("x9", 1, "D"), "7": ("007", 1, "E"), "9": ("9", 1, "F")}
 
 
 def test_page_counts_and_report(spark, pages_dir):
     counts = [tuple(r) for r in jobs.catalogue_page_counts(spark, pages_dir).orderBy("page")
               .collect()]
-    assert counts == [(0, 2, 2), (1, 3, 5), (2, 0, 5), (3, 0, 5)]
+    assert counts == [(0, 2, 2), (1, 4, 6), (2, 0, 6), (3, 0, 6)]
     report = {(r["page"], r["fetched_at"]): r for r in
               jobs.catalogue_ingest_report(spark, pages_dir).collect()}
     first = report[(0, T0)]
@@ -50,7 +51,7 @@ def test_page_counts_and_report(spark, pages_dir):
             first["kept"]) == (3, 1, 1, 0, 2)
     second = report[(1, T0 + dt.timedelta(minutes=1))]
     assert (second["entries"], second["non_records"], second["backfilled"],
-            second["repeats"], second["kept"]) == (5, 1, 3, 1, 3)
+            second["repeats"], second["kept"]) == (6, 1, 4, 1, 4)
     assert report[(3, T0 + dt.timedelta(minutes=3))]["valid"] is False
     for r in report.values():
         assert r["entries"] == r["non_records"] + r["repeats"] + r["kept"]
