@@ -385,20 +385,21 @@ def repeated_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Row counts before and after each cleaning step."""
-    lines = raw.load_game_lines(spark, base_dir)
-    works = raw.load_works_raw(spark, base_dir)
-    tags = raw.load_tags_raw(spark, base_dir)
-    stages = [
-        ("game_lines_read", lines.where(~is_blank("line"))),
-        ("games_cleaned", cleaning.clean_games(lines)),
-        ("works_raw", works),
-        ("works_cleaned", cleaning.clean_works(works)),
-        ("tags_raw", tags),
-        ("tags_cleaned", cleaning.clean_tags(tags)),
+    """Row counts before and after each cleaning step, one scan per table."""
+    tables = [
+        ("game_lines_read", "games_cleaned", "game_lines",
+         cleaning.export_records(raw.load_game_lines(spark, base_dir))),
+        ("works_raw", "works_cleaned", "works_raw", raw.load_works_raw(spark, base_dir)),
+        ("tags_raw", "tags_cleaned", "tags_raw", raw.load_tags_raw(spark, base_dir)),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
-             for name, df in stages]
+    parts = []
+    for before, after, table, df in tables:
+        counts = df.agg(F.count(F.lit(1)).alias("b"),
+                        F.count(F.when(cleaning.kept_by_cleaning(table), 1)).alias("a"))
+        parts.append(counts.select(F.explode(F.array(
+            F.struct(F.lit(before).alias("stage"), F.col("b").alias("rows")),
+            F.struct(F.lit(after).alias("stage"), F.col("a").alias("rows")))).alias("r"))
+            .select("r.stage", "r.rows"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -5,7 +5,7 @@ Each step is a chain of projections and filters with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import (cents_to_usd, estimated_revenue, parse_range,
@@ -68,12 +68,15 @@ def clean_games(lines: DataFrame) -> DataFrame:
     return clean_game_records(export_records(lines))
 
 
+WORKS_REQUIRED = ["creation_date", "word_count", "tags"]
+
+
 def clean_works(works_raw: DataFrame) -> DataFrame:
     """Works with a creation date, word count and tags, five columns kept.
 
     Values are copied unchanged; repeated rows stay repeated.
     """
-    kept = require_not_null(works_raw, ["creation_date", "word_count", "tags"])
+    kept = require_not_null(works_raw, WORKS_REQUIRED)
     return select_columns(kept, CLEAN_WORKS_COLUMNS)
 
 
@@ -81,3 +84,21 @@ def clean_tags(tags_raw: DataFrame, category: str = "Fandom") -> DataFrame:
     """Named tags of one type (case-sensitive), with the type column dropped."""
     named = require_not_null(filter_category(tags_raw, "type", category), ["name"])
     return select_columns(named, CLEAN_TAGS_COLUMNS)
+
+
+def kept_by_cleaning(table: str) -> Column:
+    """Whether a raw row survives cleaning, as a predicate on the raw columns
+    (the export's parsed record fields for ``game_lines``), so row counts
+    before and after cleaning come from one aggregation."""
+    if table == "works_raw":
+        columns = WORKS_REQUIRED
+    elif table == "game_lines":
+        columns = GAME_ANALYTIC_FIELDS
+    elif table == "tags_raw":
+        return (F.col("type") == F.lit("Fandom")) & F.col("name").isNotNull()
+    else:
+        raise ValueError(f"unknown table: {table}")
+    condition = F.lit(True)
+    for c in columns:
+        condition = condition & F.col(c).isNotNull()
+    return condition
