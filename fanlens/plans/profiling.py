@@ -133,7 +133,9 @@ def profile_works(works: DataFrame) -> DataFrame:
         F.stddev_samp("word_count").alias("stddev_word_count"),
         F.min("word_count").alias("min_word_count"),
         F.max("word_count").alias("max_word_count"),
-        (F.sum(threshold_flag("word_count", 10000)) / F.count(F.lit(1))).alias("long_fic_share"))
+        F.when(F.count(F.lit(1)) > 0,
+               F.sum(threshold_flag("word_count", 10000)) / F.count(F.lit(1)))
+        .alias("long_fic_share"))
     median = lower_medians(wc, ["word_count"]).select(F.col("median").alias("median_word_count"))
     # Both sides hold exactly one row (a global aggregate), so the join is 1x1.
     joined = stats.withColumn("_k", F.lit(0)).join(
