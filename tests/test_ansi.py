@@ -1,4 +1,4 @@
-"""Results do not depend on the session's ANSI setting."""
+"""Results do not depend on the session's ANSI setting or on shuffle width."""
 
 from __future__ import annotations
 
@@ -23,3 +23,18 @@ def test_same_rows_with_ansi_on_and_off(spark, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert results["true"] == results["false"]
+
+
+@pytest.mark.parametrize("name", ["fandom_rollup", "engagement_analysis", "game_column_modes",
+                                  "catalogue_page_counts"])
+def test_same_rows_for_any_shuffle_width(spark, name):
+    base = scale_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for width in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", width)
+            results[width] = canon(getattr(jobs, name)(spark, base).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results["1"] == results["13"]
