@@ -4,7 +4,9 @@ Every job reads ``game_pages``, ``game_lines``, ``works_raw`` and ``tags_raw``
 (Parquet) from ``base_dir`` as it needs them, writes the outputs its step
 produces into a fresh folder under the session's shared folder, and returns
 its result as a DataFrame (read back from the written output where there is
-one). Nothing is collected to the driver except the three engagement medians.
+one). Only small control values reach the driver: the three engagement
+medians, the catalogue's field names, batch bounds and keys of the
+incremental jobs, and committed batch ids.
 """
 
 from __future__ import annotations
