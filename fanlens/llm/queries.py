@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fanlens.llm import fingerprints as sketches
-from fanlens.llm import mixing
+from fanlens.llm import languages, mixing, quality
 from fanlens.llm import pieces
 from fanlens.llm.line_dedup import drop_repeated_lines
+from fanlens.session import cut_lineage
 from fanlens.sources.raw import table_path
 
 
@@ -42,3 +44,20 @@ def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the line blocks that earlier documents have."""
     docs = _documents(spark, base_dir).select("doc_id", "text")
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, base_dir).select("doc_id", "text", "lang")
+    model = languages.fit(docs.where(~languages.held_out(F.col("doc_id"))))
+    found = languages.predict(docs, model)
+    return found.select("doc_id", languages.held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "shares")
+
+
+def quality_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measures of every document and the verdict of the rules that vote on them."""
+    measured = cut_lineage(quality.with_measures(_documents(spark, base_dir).select("doc_id", "text")).drop("text"),
+                           "quality-measures")
+    return quality.judge(measured, quality.fit(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "quality")
