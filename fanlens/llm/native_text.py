@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fanlens.session import cut_lineage
+
 #: Space, tab, newline, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -23,3 +25,17 @@ def word_count(text: Column) -> Column:
     """Number of words of a text."""
     inner = trimmed(text)
     return F.when(inner == "", F.lit(0)).otherwise(F.size(F.split(inner, r"[\x20\x09-\x0D]+"))).cast("bigint")
+
+
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``doc_id`` (bigint) and ``text``, with one row for each doc_id that is not null.
+
+    Ids are mostly unique already, which a count of ids alone shows; then no text
+    is moved. Of several rows, the smallest text stays. Null ids all stay.
+    """
+    known = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    repeated = known.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return known
+    single = known.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return cut_lineage(single.union(known.where("doc_id is null")), "texts")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from fanlens.llm import fingerprints as sketches
 from fanlens.llm import languages, mixing, quality
 from fanlens.llm import pieces
+from fanlens.llm.jaccard_join import jaccard_components
 from fanlens.llm.line_dedup import drop_repeated_lines
+from fanlens.llm.suffix_dedup import remove_repeated_bytes
 from fanlens.session import cut_lineage
 from fanlens.sources.raw import table_path
 
@@ -61,3 +63,13 @@ def quality_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.judge(measured, quality.fit(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "quality")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The component of near copies that each document belongs to."""
+    return jaccard_components(_documents(spark, base_dir))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones have."""
+    return remove_repeated_bytes(_documents(spark, base_dir))
