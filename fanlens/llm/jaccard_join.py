@@ -29,8 +29,8 @@ from fanlens.session import cut_lineage
 SHINGLE_WORDS = 3
 #: Documents link when 100 times the shared shingles are at least so many times all.
 PERCENT = 90
-#: Shingles in more than this share of the documents come last in prefixes.
-FREQUENT = 1 / 5000
+#: So many of the most frequent shingles come last in prefixes.
+FREQUENT = 500_000
 #: Bits of the parity sketch that rules out most pairs without their sets.
 SKETCH_BITS = 1024
 #: Rows of pairs or texts that a Python worker handles at a time.
@@ -38,12 +38,11 @@ _STEP = 256
 
 
 def _frequent(texts: DataFrame) -> np.ndarray:
-    """Hashes of frequent shingles, the most frequent last.
+    """Hashes of the most frequent shingles, in ascending order of frequency.
 
-    Partitions count their own shingles over all documents; those met twice or
-    less in a partition are left out of its counts. Counts only set an order, on
-    which no result depends. At most ``1 / FREQUENT`` times an average set's size
-    are returned.
+    Partitions count their own shingles over all documents; those met once in a
+    partition are left out of its counts. Counts only set an order, on which no
+    result depends.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,12 +50,22 @@ def _frequent(texts: DataFrame) -> np.ndarray:
             if sets:
                 hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[counts > 2].view(np.int64)), pa.array(counts[counts > 2].astype(np.int64))],
+                    [pa.array(hashes[counts > 1].view(np.int64)), pa.array(counts[counts > 1].astype(np.int64))],
                     names=["shingle", "n"])
 
-    total = texts.count()
-    found = (texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle")
-             .agg(F.sum("n").alias("n")).where(F.col("n") > max(2.0, total * FREQUENT)).toArrow())
+    counts = cut_lineage(texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle")
+                         .agg(F.sum("n").alias("n")), "shingle-counts")
+    # How many shingles have each order of magnitude of counts, in steps of a tenth.
+    level = F.floor(F.log2("n") * 8).cast("int")
+    least, held = None, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        least = row["level"]
+    if least is None:
+        return np.zeros(0, np.uint64)
+    found = counts.where(level >= least).toArrow()
     order = np.lexsort([found["shingle"].to_numpy(), found["n"].to_numpy()])
     return found["shingle"].to_numpy()[order].view(np.uint64)
 
@@ -171,22 +180,27 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
 
     members = cut_lineage(
         kept.select("doc_id", "n_shingles", "prefix", F.xxhash64("prefix", "n_shingles").alias("key")), "members")
-    groups = members.groupBy("key").agg(F.min("doc_id").alias("group"), F.count("*").alias("n"))
-    tokens = (members.join(groups.select(F.col("group").alias("doc_id")), "doc_id", "left_semi")
-              .select(F.explode("prefix").alias("token"), F.col("key"), F.col("doc_id").alias("group")))
-    hubs = tokens.groupBy("token").agg(F.min("group").alias("hub"), F.max("group").alias("last")).where("hub != last")
-    shared = cut_lineage(tokens.join(hubs.drop("last"), "token"), "shared-tokens")
-    inside = members.join(groups.where("n > 1"), "key").select("key", "doc_id", "group")
-    first = (shared.where("group != hub").select(F.col("group").alias("a"), F.col("hub").alias("b"))
-             .union(inside.where("doc_id != group").select("doc_id", "group")).distinct())
+    groups = cut_lineage(members.groupBy("key").agg(
+        F.min("doc_id").alias("group"), F.count("*").alias("n"), F.max("n_shingles").alias("size"),
+        F.any_value("prefix").alias("prefix")), "groups")
+    members, partitions = members.drop("prefix"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt out once; both the hubs and the rows that meet them are read from it.
+    tokens = groups.select(F.explode("prefix").alias("token"), "group", "size").repartition(partitions, "token")
+    hubs = tokens.groupBy("token").agg(F.min(F.struct("group", "size")).alias("hub"), F.max("group").alias("last"))
+    shared = cut_lineage(tokens.join(hubs.where("hub.group != last").drop("last"), "token"), "shared-tokens")
+    inside = members.join(groups.where("n > 1").select("key", "group"), "key").select("doc_id", "group")
+    first = cut_lineage(
+        shared.where((F.col("group") != F.col("hub.group")) & _sizes_fit(F.col("size"), F.col("hub.size")))
+        .select(F.col("group").alias("a"), F.col("hub.group").alias("b"))
+        .union(inside.where("doc_id != group").select("doc_id", "group")).distinct(), "first-pairs")
     links = cut_lineage(_verify(first, known, signatures), "first-links")
 
     # Members of each shingle's groups, and of each group, with their components so far.
     roots = components(links)
-    placed = (members.select("doc_id", "key", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = (members.join(groups.select("key", "group"), "key").select("doc_id", "group", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("root", F.coalesce("root", "doc_id")))
-    meeting = shared.select("token", "key").union(inside.select(F.col("key").alias("token"), "key")).distinct()
-    rows = cut_lineage(meeting.join(placed, "key").select("token", "doc_id", "n_shingles", "root"), "meeting")
+    meeting = shared.select("token", "group").union(inside.select(F.xxhash64("group").alias("token"), "group").distinct())
+    rows = cut_lineage(meeting.join(placed, "group").select("token", "doc_id", "n_shingles", "root"), "meeting")
     main = (rows.groupBy("token", "root").count().groupBy("token")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     apart = rows.join(main, "token").where("root != main").select(

@@ -140,7 +140,11 @@ def judge(measured: DataFrame, model: RuleModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns unchanged."""
-    model = fit(with_measures(docs.select("text")))
-    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")
-    return judge(with_measures(marked), model).where("kept").select("_row.*")
+    """The documents that pass, with their columns unchanged.
+
+    The measures are written with the rows first: a filter on them would otherwise
+    be moved below the steps that compute them, and repeat those.
+    """
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")
+    measured = cut_lineage(with_measures(rows).drop("text"), "measured-documents")
+    return judge(measured, fit(measured)).where("kept").select("_row.*")

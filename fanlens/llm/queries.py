@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.llm import fingerprints as sketches
-from fanlens.llm import languages, mixing, quality
+from fanlens.llm import languages, mixing, packing, quality
 from fanlens.llm import pieces
 from fanlens.llm.jaccard_join import jaccard_components
 from fanlens.llm.line_dedup import drop_repeated_lines
@@ -73,3 +73,8 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier ones have."""
     return remove_repeated_bytes(_documents(spark, base_dir))
+
+
+def packed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as packed rows of token ids of the byte-level vocabulary in TOKENIZER_DIR."""
+    return packing.packed_rows(_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.native_text import one_text_per_id
-from fanlens.llm.words import TextChunk, mixed, prefix_hashes, span_hashes, text_chunks
+from fanlens.llm.words import TextChunk, inverse_powers, mixed, prefix_hashes, span_hashes, text_chunks
 from fanlens.session import cut_lineage
 
 LENGTH = 50
@@ -147,15 +147,18 @@ class Suffixes:
     def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
         self.data, self.starts, self.lengths = data, starts, lengths
         self.sums = prefix_hashes(data)
+        self.scales = inverse_powers(len(self.sums))
 
     def common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Length of the common beginning of each pair of suffixes."""
         a, b = self.starts[one], self.starts[other]
+        before_a, before_b, scale_a, scale_b = self.sums[a], self.sums[b], self.scales[a], self.scales[b]
         low, high = np.zeros(len(one), np.int64), np.minimum(self.lengths[one], self.lengths[other]).astype(np.int64)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            equal = span_hashes(self.sums, a, a + middle) == span_hashes(self.sums, b, b + middle)
-            low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
+        for _ in range(int(high.max(initial=0)).bit_length()):
+            middle = (low + high + 1) >> 1
+            equal = (self.sums[a + middle] - before_a) * scale_a == (self.sums[b + middle] - before_b) * scale_b
+            np.copyto(low, middle, where=equal)
+            np.copyto(high, middle - 1, where=~equal & (low < high))
         return low
 
     def less(self, one: np.ndarray, other: np.ndarray, or_equal: np.ndarray) -> np.ndarray:

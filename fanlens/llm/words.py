@@ -45,6 +45,11 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """Factors that make the hash of a span independent of its first n places."""
+    return powers(pow(_BASE, -1, 2**64), n)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread each value's entropy over all 64 bits."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -85,7 +90,7 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the bytes of each span, wherever it stands."""
-    return mixed((sums[ends] - sums[starts]) * powers(pow(_BASE, -1, 2**64), len(sums))[starts])
+    return mixed((sums[ends] - sums[starts]) * inverse_powers(len(sums))[starts])
 
 
 def word_spans(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
