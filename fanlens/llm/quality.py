@@ -22,6 +22,7 @@ from fanlens.session import cut_lineage
 LEAST_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Rounds of expectation-maximisation at most; it stops when the estimates stand still.
 ROUNDS = 20
 #: What is believed before the votes are counted weighs as much as this share of all documents.
 PRIOR_WEIGHT = 0.2
@@ -103,23 +104,30 @@ def fit(measured: DataFrame) -> RuleModel:
     """Estimate the rules' votes on good and bad documents from all rows with :data:`MEASURES`."""
     patterns = cut_lineage(measured.select(*[vote(r).alias(r) for r in RULES])
                            .groupBy(*RULES).agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
-    total = patterns.agg(F.sum("n")).first()[0] or 0
+    cast = {(r, v): F.when(F.col(r) == v, 1.0).otherwise(0.0) for r in RULES for v in (-1, 1)}
+    names = {key: f"{key[0]}_{'good' if key[1] > 0 else 'bad'}" for key in cast}
+    counts = patterns.agg(F.sum("n").alias("all"), *[F.sum(F.col("n") * cast[k]).alias(names[k]) for k in cast]).first()
+    total = counts["all"] or 0
     weight = PRIOR_WEIGHT * max(1, total)
-    start = log(PRIOR_GOOD / (1 - PRIOR_GOOD))
-    votes = {r: tuple(log(g / b) for g, b in zip(PRIOR_VOTES["good"], PRIOR_VOTES["bad"])) for r in RULES}
-    model = RuleModel(start, votes)
+    model = RuleModel(log(PRIOR_GOOD / (1 - PRIOR_GOOD)), {
+        r: tuple(log(g / b) for g, b in zip(PRIOR_VOTES["good"], PRIOR_VOTES["bad"])) for r in RULES})
     for _ in range(ROUNDS if total else 0):
-        good = F.col("n") * quality(model)
-        sums = patterns.agg(F.sum(good).alias("good"), *[
-            F.sum(F.when(F.col(r) == v, part).otherwise(0.0)).alias(f"{r} {v} {side}")
-            for r in RULES for v in (-1, 0, 1) for side, part in (("good", good), ("bad", F.col("n") - good))]).first()
-        held = {"good": sums["good"], "bad": total - sums["good"]}
+        judged = patterns.withColumn("_good", F.col("n") * quality(model))
+        sums = judged.agg(F.sum("_good").alias("all"), *[F.sum(F.col("_good") * cast[k]).alias(names[k]) for k in cast]).first()
+        held = {"good": sums["all"], "bad": total - sums["all"]}
         odds = {}
         for r in RULES:
-            shares = {side: [(sums[f"{r} {v} {side}"] + weight * PRIOR_VOTES[side][v + 1]) / (held[side] + weight)
-                             for v in (-1, 0, 1)] for side in held}
+            votes = {"good": [sums[names[r, v]] for v in (-1, 1)]}
+            votes["bad"] = [counts[names[r, v]] - good for v, good in zip((-1, 1), votes["good"])]
+            shares = {}
+            for side, (against, in_favour) in votes.items():
+                cells = (against, max(0.0, held[side] - against - in_favour), in_favour)
+                shares[side] = [(max(0.0, c) + weight * p) / (held[side] + weight) for c, p in zip(cells, PRIOR_VOTES[side])]
             odds[r] = tuple(log(g / b) for g, b in zip(shares["good"], shares["bad"]))
-        model = RuleModel(log((held["good"] + weight * PRIOR_GOOD) / (held["bad"] + weight * (1 - PRIOR_GOOD))), odds)
+        before, model = model, RuleModel(
+            log((held["good"] + weight * PRIOR_GOOD) / (held["bad"] + weight * (1 - PRIOR_GOOD))), odds)
+        if all(abs(x - y) < 0.001 for r in RULES for x, y in zip(before.votes[r], model.votes[r])):
+            break
     return model
 
 
