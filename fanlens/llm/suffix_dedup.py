@@ -148,6 +148,11 @@ class Suffixes:
         self.data, self.starts, self.lengths = data, starts, lengths
         self.sums = prefix_hashes(data)
         self.scales = inverse_powers(len(self.sums))
+        # The first eight bytes as a number, which settles most comparisons at once.
+        self.heads = np.zeros(len(starts), np.uint64)
+        for i in range(8):
+            byte = data[np.minimum(starts + i, len(data) - 1)].astype(np.uint64) if len(data) else self.heads
+            self.heads |= np.where(lengths > i, byte, 0).astype(np.uint64) << np.uint64(56 - 8 * i)
 
     def common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Length of the common beginning of each pair of suffixes."""
@@ -163,6 +168,12 @@ class Suffixes:
 
     def less(self, one: np.ndarray, other: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """Whether each first suffix comes before the second (or, where asked, equals it)."""
+        before = self.heads[one] < self.heads[other]
+        even = np.flatnonzero(self.heads[one] == self.heads[other])
+        before[even] = self._less_by_hashes(one[even], other[even], or_equal[even])
+        return before
+
+    def _less_by_hashes(self, one: np.ndarray, other: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         shared = self.common(one, other)
         own, ends = shared == self.lengths[one], shared == self.lengths[other]
         last = len(self.data) - 1
