@@ -508,7 +508,8 @@ def catalogue_games(kept: DataFrame) -> DataFrame:
     id that is not an integer drops its record)."""
     fields = F.from_json("record_text", GAME_RECORD_SCHEMA)
     records = kept.select(fields.alias("r"), "appid").select(
-        *[(F.when(F.trim("appid").rlike(r"^[+-]?[0-9]+$"), F.col("appid")) if f == "appid"
+        *[(F.when(F.trim("appid").rlike(r"^[+-]?[0-9]+$")
+                  & F.trim("appid").try_cast("bigint").isNotNull(), F.col("appid")) if f == "appid"
            else F.col(f"r.{f}")).alias(f) for f in GAME_RECORD_FIELDS])
     return cleaning.clean_game_records(records)
 

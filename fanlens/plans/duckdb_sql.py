@@ -419,7 +419,7 @@ entries AS (
          END AS appid
   FROM typed_entries),
 ranked_records AS (
-  SELECT *, row_number() OVER (PARTITION BY appid ORDER BY fetched_at, page, pos) AS seen
+  SELECT *, row_number() OVER (PARTITION BY appid ORDER BY fetched_at, pos, page) AS seen
   FROM entries WHERE is_record),
 kept AS (
   SELECT appid, entry_key, page, fetched_at, pos, v->>'$.name' AS name, v

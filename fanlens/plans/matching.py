@@ -127,6 +127,8 @@ def match_titles(games: DataFrame, fandoms: DataFrame, mode: str = "literal",
         + ["tag_norm", "tag_main"]
     rest = [c for c in columns if c not in ("appid", "tag_norm")]
     one = candidates.groupBy("appid", "tag_norm").agg(
-        F.min(F.struct(*[F.col(c) for c in rest])).alias("r"))
+        # The fandom with most works, then the smallest name.
+        F.min(F.struct((-F.col("fic_count")).alias("_rank"), F.col("fandom_name").alias("_name"),
+                       *[F.col(c) for c in rest])).alias("r"))
     return one.select(*[F.col(c) if c in ("appid", "tag_norm") else F.col(f"r.{c}").alias(c)
                         for c in columns])

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options shared by the writer and the reader: fields are quoted and
-# quotes doubled as in RFC 4180, and surrounding spaces are kept as data.
+# quotes doubled as in RFC 4180, quoted fields may hold line breaks, and
+# surrounding spaces are kept as data.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A file whose fields may hold line breaks is read by one task.
+ROWS_PER_CSV_FILE = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              **options: str) -> DataFrame:
@@ -47,7 +52,7 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write a CSV folder with a header; by default fail if it exists."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).options(**CSV_OPTIONS).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

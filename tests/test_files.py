@@ -72,3 +72,10 @@ def test_describe_schema(spark):
     df = spark.createDataFrame([(1, "a", 1.5)], "n bigint, s string, d double")
     rows = [tuple(r) for r in files.describe_schema(df, "t").orderBy("position").collect()]
     assert rows == [("t", 1, "n", "BIGINT"), ("t", 2, "s", "STRING"), ("t", 3, "d", "DOUBLE")]
+
+
+def test_csv_fields_keep_line_breaks(spark, scratch):
+    rows = [("1", 'Line\nbreak, "quoted"'), ("2", "plain")]
+    path = scratch + "/breaks"
+    files.write_csv(spark.createDataFrame(rows, "id string, name string"), path)
+    assert sorted(tuple(r) for r in files.read_csv(spark, path).collect()) == rows
