@@ -5,6 +5,10 @@ any order that holds for all sets; here frequent shingles come last. Documents
 with equal sets are joined first, then those with equal prefixes and sizes form a
 group. Groups that share a prefix shingle are compared, then their members.
 
+Where the first shingle that two sets share stands in each prefix tells how many
+shingles they do not share at least; that rules out most pairs of a group of texts
+which only resemble each other.
+
 A shingle's group may be large. Each member is first compared with one of the
 group only; those links already join most members. What is left to compare are
 pairs in different components, found from the members outside of the group's
@@ -22,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.components import components
+from fanlens.llm.membership import likely_among
 from fanlens.llm.native_text import one_text_per_id
 from fanlens.llm.words import mixed, shingle_sets
 from fanlens.session import cut_lineage
@@ -113,6 +118,11 @@ def _sizes_fit(one: Column, other: Column) -> Column:
     return F.least(one, other) * 100 >= F.greatest(one, other) * PERCENT
 
 
+def _places_fit(place: Column, other_place: Column, size: Column, other_size: Column) -> Column:
+    """Whether sets can link whose first shared shingle has these places in their prefixes."""
+    return (place + other_place) * (100 + PERCENT) <= (size + other_size) * (100 - PERCENT)
+
+
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches differ in no more bits than linked sets can differ in shingles."""
     for batch in batches:
@@ -139,7 +149,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(pairs: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataFrame:
     """The pairs (a, b) that link."""
-    own = signatures.select("doc_id", "n_shingles", "sketch")
+    own = likely_among(signatures.select("doc_id", "n_shingles", "sketch"), pairs.select(F.explode(F.array("a", "b"))))
     close = cut_lineage(
         pairs.join(own.toDF("a", "size_a", "sketch_a"), "a").join(own.toDF("b", "size_b", "sketch_b"), "b")
         .where(_sizes_fit(F.col("size_a"), F.col("size_b")))
@@ -153,8 +163,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataFra
                                            pa.binary())], names=["doc_id", "shingles"])
 
     wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = cut_lineage(docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id bigint, shingles binary"),
-                        "shingle-sets")
+    known = cut_lineage(likely_among(docs, wanted).join(wanted, "doc_id", "left_semi")
+                        .mapInArrow(sets, "doc_id bigint, shingles binary"), "shingle-sets")
     return (close.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a bigint, b bigint"))
 
@@ -171,43 +181,54 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     ignored.
     """
     known = one_text_per_id(docs)
-    signatures = cut_lineage(_signatures(known, _frequent(known)), "signatures")
+    signatures = cut_lineage(_signatures(known, _frequent(known)).withColumn("key", F.xxhash64("prefix", "n_shingles")),
+                             "signatures")
     full = signatures.where("n_shingles > 0 and doc_id is not null")
-    same = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("same_as"))
-    kept = full.join(same.select(F.col("same_as").alias("doc_id")), "doc_id", "left_semi")
-    copies = (full.join(same, ["set_hash", "n_shingles"]).where("doc_id != same_as")
-              .select(F.col("doc_id").alias("a"), F.col("same_as").alias("b")))
-
-    members = cut_lineage(
-        kept.select("doc_id", "n_shingles", "prefix", F.xxhash64("prefix", "n_shingles").alias("key")), "members")
-    groups = cut_lineage(members.groupBy("key").agg(
-        F.min("doc_id").alias("group"), F.count("*").alias("n"), F.max("n_shingles").alias("size"),
-        F.any_value("prefix").alias("prefix")), "groups")
-    members, partitions = members.drop("prefix"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Equal sets have equal prefixes, so the smallest id of a group is the smallest of its set, too.
+    sets = cut_lineage(full.groupBy("set_hash", "n_shingles", "key").agg(F.min("doc_id").alias("doc_id")), "sets")
+    copies = (full.select("set_hash", "n_shingles", F.col("doc_id").alias("a"))
+              .join(sets.select("set_hash", "n_shingles", F.col("doc_id").alias("b")), ["set_hash", "n_shingles"])
+              .where("a != b").select("a", "b"))
+    members = cut_lineage(sets.join(sets.groupBy("key").agg(F.min("doc_id").alias("group")), "key")
+                          .select("doc_id", "n_shingles", "group"), "members")
+
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = full.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("n_shingles").alias("size"),
+                                     F.any_value("prefix").alias("prefix"))
     # Dealt out once; both the hubs and the rows that meet them are read from it.
-    tokens = groups.select(F.explode("prefix").alias("token"), "group", "size").repartition(partitions, "token")
-    hubs = tokens.groupBy("token").agg(F.min(F.struct("group", "size")).alias("hub"), F.max("group").alias("last"))
-    shared = cut_lineage(tokens.join(hubs.where("hub.group != last").drop("last"), "token"), "shared-tokens")
-    inside = members.join(groups.where("n > 1").select("key", "group"), "key").select("doc_id", "group")
+    tokens = (groups.select("group", "size", F.posexplode("prefix").alias("place", "token"))
+              .repartition(partitions, "token"))
+    hubs = (tokens.groupBy("token").agg(F.min(F.struct("place", "group", "size")).alias("hub"), F.count("*").alias("n"))
+            .where("n > 1").drop("n"))
+    # No partner has the shingle in an earlier place than the hub.
+    shared = cut_lineage(tokens.join(hubs, "token").where(
+        (F.col("place") + F.col("hub.place")) * PERCENT <= F.col("size") * (100 - PERCENT)), "shared-tokens")
+    inside = members.where("doc_id != group").select("doc_id", "group")
     first = cut_lineage(
-        shared.where((F.col("group") != F.col("hub.group")) & _sizes_fit(F.col("size"), F.col("hub.size")))
-        .select(F.col("group").alias("a"), F.col("hub.group").alias("b"))
-        .union(inside.where("doc_id != group").select("doc_id", "group")).distinct(), "first-pairs")
+        shared.where((F.col("group") != F.col("hub.group")) & _sizes_fit(F.col("size"), F.col("hub.size"))
+                     & _places_fit(F.col("place"), F.col("hub.place"), F.col("size"), F.col("hub.size")))
+        .select(F.col("group").alias("a"), F.col("hub.group").alias("b")).union(inside).distinct(), "first-pairs")
     links = cut_lineage(_verify(first, known, signatures), "first-links")
 
     # Members of each shingle's groups, and of each group, with their components so far.
     roots = components(links)
-    placed = (members.join(groups.select("key", "group"), "key").select("doc_id", "group", "n_shingles").join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    placed = (members.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left")
               .withColumn("root", F.coalesce("root", "doc_id")))
-    meeting = shared.select("token", "group").union(inside.select(F.xxhash64("group").alias("token"), "group").distinct())
-    rows = cut_lineage(meeting.join(placed, "group").select("token", "doc_id", "n_shingles", "root"), "meeting")
+    meeting = (shared.select("token", "group", "place")
+               .union(inside.select(F.xxhash64("group").alias("token"), "group", F.lit(0)).distinct()))
+    rows = cut_lineage(meeting.join(placed, "group").select("token", "place", "doc_id", "n_shingles", "root"), "meeting")
     main = (rows.groupBy("token", "root").count().groupBy("token")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     apart = rows.join(main, "token").where("root != main").select(
-        "token", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"), F.col("root").alias("own"))
-    rest = (apart.join(rows, "token").where((F.col("own") != F.col("root")) & _sizes_fit(F.col("size"), F.col("n_shingles")))
-            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
-            .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
+        "token", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"), F.col("root").alias("own"),
+        F.col("place").alias("at"))
+    rest = cut_lineage(
+        apart.join(rows, "token").where(
+            (F.col("own") != F.col("root")) & _sizes_fit(F.col("size"), F.col("n_shingles"))
+            & _places_fit(F.col("at"), F.col("place"), F.col("size"), F.col("n_shingles")))
+        .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
+        .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"),
+        "other-pairs")
     more = _verify(rest, known, signatures)
     found = components(roots.toDF("a", "b").union(more).union(copies))
     return (signatures.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
