@@ -38,6 +38,8 @@ PERCENT = 90
 FREQUENT = 500_000
 #: Bits of the parity sketch that rules out most pairs without their sets.
 SKETCH_BITS = 1024
+#: Numbers of 64 bits in the short form of the sketch, which joins compare.
+FOLDS = 4
 #: Rows of pairs or texts that a Python worker handles at a time.
 _STEP = 256
 
@@ -87,14 +89,14 @@ def _parity(shingles: np.ndarray) -> bytes:
 
 
 def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Set size, set hash, prefix and parity sketch of each document."""
+    """Set size, set hash, prefix and parity sketch, also in short, of each document."""
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
         for batch in batches:
-            sizes, sums, prefixes, sketches = [], [], [], []
+            sizes, sums, prefixes, sketches, folds = [], [], [], [], []
             for found in shingle_sets(batch.column(1), SHINGLE_WORDS):
                 length = prefix_length(len(found)) if len(found) else 0
                 late = np.zeros(len(found), np.int64)
@@ -106,12 +108,15 @@ def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 sums.append(int((mixed(found + np.uint64(1)).sum(dtype=np.uint64) ^ np.uint64(len(found))).view(np.int64)))
                 prefixes.append(first.view(np.int64))
                 sketches.append(_parity(found))
+                folds.append(np.bitwise_xor.reduce(np.frombuffer(sketches[-1], np.int64).reshape(-1, FOLDS)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "set_hash", "prefix", "sketch"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
+                 pa.array(folds, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "set_hash", "prefix", "sketch", "folds"])
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_hash bigint, prefix array<bigint>, sketch binary")
+    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_hash bigint, prefix array<bigint>, "
+                                "sketch binary, folds array<bigint>")
 
 
 def _sizes_fit(one: Column, other: Column) -> Column:
@@ -123,6 +128,12 @@ def _places_fit(place: Column, other_place: Column, size: Column, other_size: Co
     return (place + other_place) * (100 + PERCENT) <= (size + other_size) * (100 - PERCENT)
 
 
+def _folds_fit(folds: Column, other_folds: Column, size: Column, other_size: Column) -> Column:
+    """Whether short sketches differ in no more bits than linked sets can differ in shingles."""
+    differ = sum(F.bit_count(folds[i].bitwiseXOR(other_folds[i])) for i in range(FOLDS))
+    return differ * (100 + PERCENT) <= (size + other_size) * (100 - PERCENT)
+
+
 def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches differ in no more bits than linked sets can differ in shingles."""
     for batch in batches:
@@ -185,12 +196,12 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
                              "signatures")
     full = signatures.where("n_shingles > 0 and doc_id is not null")
     # Equal sets have equal prefixes, so the smallest id of a group is the smallest of its set, too.
-    sets = cut_lineage(full.groupBy("set_hash", "n_shingles", "key").agg(F.min("doc_id").alias("doc_id")), "sets")
+    sets = cut_lineage(full.groupBy("set_hash", "n_shingles", "key", "folds").agg(F.min("doc_id").alias("doc_id")), "sets")
     copies = (full.select("set_hash", "n_shingles", F.col("doc_id").alias("a"))
               .join(sets.select("set_hash", "n_shingles", F.col("doc_id").alias("b")), ["set_hash", "n_shingles"])
               .where("a != b").select("a", "b"))
     members = cut_lineage(sets.join(sets.groupBy("key").agg(F.min("doc_id").alias("group")), "key")
-                          .select("doc_id", "n_shingles", "group"), "members")
+                          .select("doc_id", "n_shingles", "group", "folds"), "members")
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = full.groupBy("key").agg(F.min("doc_id").alias("group"), F.max("n_shingles").alias("size"),
@@ -216,16 +227,18 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
               .withColumn("root", F.coalesce("root", "doc_id")))
     meeting = (shared.select("token", "group", "place")
                .union(inside.select(F.xxhash64("group").alias("token"), "group", F.lit(0)).distinct()))
-    rows = cut_lineage(meeting.join(placed, "group").select("token", "place", "doc_id", "n_shingles", "root"), "meeting")
+    rows = cut_lineage(meeting.join(placed, "group")
+                       .select("token", "place", "doc_id", "n_shingles", "root", "folds"), "meeting")
     main = (rows.groupBy("token", "root").count().groupBy("token")
             .agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     apart = rows.join(main, "token").where("root != main").select(
         "token", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size"), F.col("root").alias("own"),
-        F.col("place").alias("at"))
+        F.col("place").alias("at"), F.col("folds").alias("own_folds"))
     rest = cut_lineage(
         apart.join(rows, "token").where(
             (F.col("own") != F.col("root")) & _sizes_fit(F.col("size"), F.col("n_shingles"))
-            & _places_fit(F.col("at"), F.col("place"), F.col("size"), F.col("n_shingles")))
+            & _places_fit(F.col("at"), F.col("place"), F.col("size"), F.col("n_shingles"))
+            & _folds_fit(F.col("own_folds"), F.col("folds"), F.col("size"), F.col("n_shingles")))
         .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
         .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"),
         "other-pairs")
