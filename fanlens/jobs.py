@@ -587,8 +587,8 @@ def upsert_catalogue_latest(spark: SparkSession, base_dir: str,
 
 def resume_catalogue_ingest(spark: SparkSession, base_dir: str,
                             fetches_per_batch: int = 2) -> DataFrame:
-    """Ingest the pages batch by batch in fetch order, resuming after the last
-    committed batch, until no fetch is left."""
+    """Ingest the pages batch by batch in fetch order, resuming from what is not
+    committed yet, until no fetch is left."""
     root = run_dir(spark, "catalogue_resumable")
     pages = _pages(spark, base_dir)
     while incremental.ingest_next_batch(spark, root, pages, fetches_per_batch):

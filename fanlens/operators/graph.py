@@ -67,7 +67,7 @@ def _run_rounds(state: DataFrame, rounds: int, carry_min: bool,
     return state, False
 
 
-def resolve_links(ids: DataFrame, links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_links(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Root of every id and the number of links followed to reach it.
 
     ``ids`` has one row per node (``id``); ``links`` has (id, parent). A link
@@ -88,7 +88,7 @@ def resolve_links(ids: DataFrame, links: DataFrame, max_rounds: int | None = Non
     base = cut_lineage(base, "links_state")
     start = _with_end_flag(base.drop("absorbing"), base)
     size = base.count()
-    rounds = max_rounds or (math.ceil(math.log2(max(size, 2))) + 2)
+    rounds = math.ceil(math.log2(max(size, 2))) + 2
 
     state, ended = _run_rounds(start, rounds, carry_min=True, stop_when_ended=True)
     if not ended:

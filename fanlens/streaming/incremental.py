@@ -10,13 +10,14 @@ any point and re-run.
 * Fandom roll-up: the stored table keeps per fandom the additive parts of the
   roll-up (works, word-count sum and count, cached count), so a new batch is
   added by summing parts; a batch already in the ledger is skipped.
-* Resumable first-seen catalogue: batches are taken in fetch-time order after
-  the last committed fetch time; each appends only ids not yet stored.
+* Resumable first-seen catalogue: batches are taken in fetch-time order from
+  the fetches not committed yet, so one that arrives late is still read; each
+  appends the records that come before what is stored of their id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.plans import archive, catalogue
@@ -27,6 +28,7 @@ PARTS_SCHEMA = ("fandom_name string, fic_count bigint, wc_sum double, wc_n bigin
                 "cached_count double")
 FIRST_SEEN_SCHEMA = ("appid string, entry_key string, page bigint, fetched_at timestamp, "
                      "name string, pos int")
+FETCH_SCHEMA = "fetched_at timestamp, page bigint"
 QUARANTINE_SCHEMA = "page bigint, fetched_at timestamp, body string"
 
 
@@ -99,40 +101,47 @@ def stored_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ resumable first-seen catalogue
 
+def _fetch_order() -> Column:
+    return F.struct("fetched_at", "pos", "page")
+
+
 def ingest_next_batch(spark: SparkSession, root: str, pages: DataFrame,
                       fetches_per_batch: int) -> bool:
-    """Ingest the next batch of fetches after the last committed one.
+    """Ingest the next batch of fetches that are not committed yet.
 
     The batch holds the next ``fetches_per_batch`` distinct fetch times; its
     bound is found from the data, so a retry after a stop takes the same rows.
+    Times are compared in microseconds, which no time zone changes.
     Returns False when nothing is left.
     """
     led = f"{root}/_ledger"
-    last = ledger.committed(spark, led).agg(F.max("label").alias("m")).first()["m"]
-    pending = pages if last is None else pages.where(
-        F.col("fetched_at") > F.to_timestamp(F.lit(last)))
-    times = pending.select("fetched_at").distinct().orderBy("fetched_at") \
-        .limit(fetches_per_batch)
-    bound = times.agg(F.max("fetched_at").alias("b")).first()["b"]
+    done = ledger.read_committed(spark, f"{root}/fetches", led, FETCH_SCHEMA)
+    pending = pages.join(done, ["fetched_at", "page"], "left_anti").select(*pages.columns)
+    at = F.unix_micros("fetched_at")
+    bound = (pending.select(at.alias("at")).distinct().orderBy("at").limit(fetches_per_batch)
+             .agg(F.max("at").alias("bound")).first()["bound"])
     if bound is None:
         return False
-    batch = pending.where(F.col("fetched_at") <= F.lit(bound))
+    batch = pending.where(at <= bound)
     batch_id = _next_id(spark, root)
     seen = ledger.read_committed(spark, f"{root}/records", led, FIRST_SEEN_SCHEMA)
     firsts = catalogue.first_seen(catalogue.explode_entries(batch)).select(
         "appid", "entry_key", "page", "fetched_at", "name", "pos")
-    new = firsts.join(seen.select("appid"), "appid", "left_anti")
+    earlier = seen.select(F.col("appid").alias("known"), _fetch_order().alias("stored"))
+    new = firsts.join(earlier, (F.col("appid") == F.col("known")) & (F.col("stored") <= _fetch_order()), "left_anti")
     new.write.mode("overwrite").parquet(ledger.batch_path(f"{root}/records", batch_id))
     catalogue.bad_pages(batch).write.mode("overwrite").parquet(
         ledger.batch_path(f"{root}/quarantine", batch_id))
-    ledger.commit(spark, led, batch_id, bound.strftime("%Y-%m-%d %H:%M:%S.%f"))
+    batch.select("fetched_at", F.col("page").cast("bigint").alias("page")).distinct().write.mode("overwrite").parquet(
+        ledger.batch_path(f"{root}/fetches", batch_id))
+    ledger.commit(spark, led, batch_id, str(bound))
     return True
 
 
 def resumable_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    led = f"{root}/_ledger"
-    return ledger.read_committed(spark, f"{root}/records", led, FIRST_SEEN_SCHEMA).select(
-        "appid", "entry_key", "page", "fetched_at", "name")
+    stored = ledger.read_committed(spark, f"{root}/records", f"{root}/_ledger", FIRST_SEEN_SCHEMA)
+    kept = F.min_by(F.struct("entry_key", "page", "fetched_at", "name"), _fetch_order()).alias("kept")
+    return stored.groupBy("appid").agg(kept).select("appid", "kept.*")
 
 
 def resumable_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -106,3 +106,27 @@ def test_resumable_ingest_matches_one_run(spark, pages_dir, tmp_path):
     want = sorted(tuple(r) for r in jobs.ingest_catalogue_pages(spark, pages_dir).collect())
     assert got == want
     assert incremental.resumable_quarantine(spark, root).count() == 1
+
+
+def test_resumed_ingest_reads_late_fetches(spark, tmp_path):
+    """Fetches that arrive late, with a time that is tied or passed, still count."""
+    from fanlens.streaming import incremental
+    def page(number, minute, ids):
+        body = json.dumps({i: {"appid": int(i), "name": f"{i} of page {number}"} for i in ids})
+        return number, dt.datetime(2024, 1, 1, 12, minute), body
+
+    arrivals = [[page(2, 5, ["1", "2"])], [page(1, 5, ["3", "1"])], [page(3, 1, ["2", "4"])]]
+    schema, rows, zone = "page bigint, fetched_at timestamp, body string", [], spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for arrived in arrivals:
+            rows += arrived
+            pages = spark.createDataFrame(rows, schema)
+            passes = 0
+            while incremental.ingest_next_batch(spark, str(tmp_path), pages, 2):
+                passes += 1
+                assert passes == 1
+        assert sorted(incremental.resumable_catalogue(spark, str(tmp_path)).collect()) == \
+            sorted(catalogue.catalogue(pages).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
