@@ -18,8 +18,14 @@ def is_blank(c: Column | str) -> Column:
 
 
 def is_json_object(c: Column | str) -> Column:
-    """True when the text is a JSON object (``{}`` included)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the whole text is one JSON object (``{}`` included).
+
+    Parsers stop at the end of the first value. With the text as one field of a
+    longer object, a field after it is only found if nothing else follows the text.
+    """
+    follows = F.get_json_object(F.concat(F.lit('{"text":'), _col(c), F.lit(',"follows":0}')),
+                                "$.follows")
+    return F.from_json(_col(c), "map<string,string>").isNotNull() & follows.eqNullSafe("0")
 
 
 def parse_game_record(c: Column | str) -> Column:
@@ -33,12 +39,6 @@ def parse_game_record(c: Column | str) -> Column:
     return F.when(is_json_object(c), parsed).otherwise(empty)
 
 
-def page_entries(body: Column | str) -> Column:
-    """Entries of a page body as a map from entry key to JSON value, in text
-    order; null when the body is not a JSON object."""
-    return F.when(is_json_object(body), F.from_json(_col(body), "map<string,variant>"))
-
-
 def variant_kind(v: Column) -> Column:
     """JSON type of a variant value: OBJECT, ARRAY, STRING, a number type or
     VOID (JSON null)."""

@@ -102,6 +102,18 @@ def top_fandoms(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked_limit(fandoms, [F.col("fic_count").desc(), F.col("fandom_name").asc()], 20)
 
 
+def fandom_works_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each fandom grows: works per year of creation, with a running total."""
+    inputs = clean_inputs(spark, base_dir)
+    return archive.fandom_years(inputs.works, inputs.tags)
+
+
+def top_fandoms_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty fandoms with the most works in each lowercased language."""
+    inputs = clean_inputs(spark, base_dir)
+    return archive.top_fandoms_by_language(inputs.works, inputs.tags)
+
+
 def tag_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uses of each archive tag by cleaned works, with type and cached count."""
     works = cleaning.clean_works(raw.load_works_raw(spark, base_dir))
@@ -134,6 +146,18 @@ def title_join_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return matching.title_join_pairs(inputs.games, inputs.fandoms)
 
 
+def match_title_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per game, every fandom that shares its normalised key, the chosen one marked."""
+    inputs = clean_inputs(spark, base_dir)
+    return matching.match_candidates(inputs.games, inputs.fandoms)
+
+
+def suggest_title_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fandoms whose title is one character away from that of a game without a match."""
+    inputs = clean_inputs(spark, base_dir)
+    return matching.suggest_matches(inputs.games, inputs.fandoms)
+
+
 MATCH_COLUMNS = ["appid", "name", "name_norm", "tag_norm", "fandom_name", "fic_count",
                  "avg_word_count"]
 
@@ -250,6 +274,13 @@ def combo_counts_no_empty_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.combo_counts(table)
 
 
+def combo_counts_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid counts when works of merged tags count for the tag they were merged into."""
+    inputs = clean_inputs(spark, base_dir)
+    inputs._fandoms = cut_lineage(fandom_synonym_rollup(spark, base_dir), "fandom_rollup")
+    return analysis.combo_counts(build_analysis(spark, inputs))
+
+
 def revenue_by_combo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue statistics of paid matched games per grid cell."""
     return analysis.revenue_by_combo(build_analysis(spark, clean_inputs(spark, base_dir)))
@@ -319,6 +350,11 @@ def profile_raw_games(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.raw_game_distinct_counts(raw.load_game_lines(spark, base_dir))
 
 
+def describe_raw_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field of the raw export with the value types it holds, and how often."""
+    return profiling.export_field_types(raw.load_game_lines(spark, base_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count and approximate distinct values of eleven raw export fields."""
     return profiling.raw_game_distinct_counts(raw.load_game_lines(spark, base_dir), exact=False)
@@ -484,6 +520,11 @@ def catalogue_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalogue.page_counts(_pages(spark, base_dir), _kept_records(spark, base_dir))
 
 
+def catalogue_value_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value of a game that changed from one fetch to the next."""
+    return catalogue.value_changes(catalogue.explode_entries(_pages(spark, base_dir)))
+
+
 def catalogue_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fetch: entries, non-records, backfilled ids, repeats and kept."""
     return catalogue.ingest_report(_pages(spark, base_dir))

@@ -6,31 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Largest number of lookup rows for the hot keys that is joined by broadcast
-# when the lookup is not known to be unique per key.
-MAX_HOT_LOOKUP_ROWS = 100_000
+def _salted_join(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str,
+                 hot_keys: list[str], salts: int) -> DataFrame:
+    """Inner join whose hot keys are spread: rows by hash, their lookup rows repeated per part."""
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
+    spread = rows.withColumn("_part", F.when(F.col(row_key).isin(hot_keys), part).otherwise(0))
+    parts = F.when(F.col(lookup_key).isin(hot_keys), F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    repeated = lookup.withColumn("_lookup_part", F.explode(parts))
+    return spread.join(repeated, (F.col(row_key) == F.col(lookup_key))
+                       & (F.col("_part") == F.col("_lookup_part"))).drop("_part", "_lookup_part")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, row_key: str, lookup_key: str,
-                hot_keys: list[str], unique: bool = True) -> DataFrame:
+                hot_keys: list[str], unique: bool = True, salts: int = 64) -> DataFrame:
     """Inner join of ``rows`` to ``lookup``, which holds at most one row per key.
 
-    With ``unique=False`` the lookup may hold several rows per key; its rows
-    for the hot keys are then counted first, and joined by broadcast only when
-    there are at most ``MAX_HOT_LOOKUP_ROWS`` of them (otherwise the plain
-    join runs and adaptive execution splits skewed partitions).
+    With ``unique=False`` the lookup may hold any number of rows per key; rows of
+    hot keys are then dealt into ``salts`` parts, each of which meets all lookup
+    rows of its key.
 
     Rows are read once. They first meet a broadcast of the lookup rows for
-    ``hot_keys`` (at most ``len(hot_keys)`` rows when the lookup is unique per
-    key, otherwise the counted rows). For the shuffle join with the remaining lookup rows, a hot row's
+    ``hot_keys`` (at most ``len(hot_keys)`` rows). For the shuffle join with the remaining lookup rows, a hot row's
     join key is replaced by a value spread over the cluster that matches
     nothing, so a hot key holding a large share of ``rows`` never lands in one
     shuffle partition. Rows matched by neither join drop out.
     """
+    if not unique:
+        return _salted_join(rows, lookup, row_key, lookup_key, hot_keys, salts)
     lookup_cols = list(lookup.columns)
     hot_rows = lookup.where(F.col(lookup_key).isin(hot_keys))
-    if not unique and hot_rows.limit(MAX_HOT_LOOKUP_ROWS + 1).count() > MAX_HOT_LOOKUP_ROWS:
-        return rows.join(lookup, F.col(row_key) == F.col(lookup_key))
     hot_side = F.broadcast(hot_rows.select(*[F.col(c).alias(f"_h_{c}") for c in lookup_cols]))
     cold_side = lookup.where(~F.col(lookup_key).isin(hot_keys)).select(
         *[F.col(c).alias(f"_c_{c}") for c in lookup_cols])

@@ -12,11 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanlens.session import cut_lineage
-
 DEFAULT_ACCURACY = 10000
-# Largest small table (in rows) joined by broadcast after its size is counted.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def _long_form(df: DataFrame, cols: list[str], by: list[str],
@@ -28,16 +24,16 @@ def _long_form(df: DataFrame, cols: list[str], by: list[str],
 
 
 def lower_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
-                  accuracy: int = DEFAULT_ACCURACY, max_groups: int | None = None) -> DataFrame:
+                  accuracy: int = DEFAULT_ACCURACY, few_groups: bool = False) -> DataFrame:
     """Exact lower median of each column, per group of ``by``.
 
     The lower median is the smallest value v with at least half of the non-null
     values at or below v; it is always a value of the data. Returns rows of
     (by..., column_name, median) for groups with at least one non-null value.
 
-    ``max_groups`` is a bound on the number of groups known to the caller (for
-    example a label with a fixed set of values); without it the groups are
-    counted before the per-group bounds are broadcast.
+    ``few_groups`` states that ``by`` is a label with a small fixed set of values.
+    The per-group bounds are then broadcast, as a join on the label would send
+    each group's values to one task.
 
     Two passes over ``df`` (materialise it first if it is expensive):
     1. per group: the count n and approximate quantiles at 0.5 -/+ 4/accuracy.
@@ -56,16 +52,8 @@ def lower_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
               .agg(F.count(F.lit(1)).alias("n"),
                    F.percentile_approx("x", quantiles, accuracy).alias("b"))
               .select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
-    if not by or (max_groups is not None and max_groups * len(cols) <= BROADCAST_ROW_LIMIT):
-        # One row per column (and group): a size bound known before the job runs.
+    if not by or few_groups:
         bounds = F.broadcast(bounds)
-    else:
-        # One row per group and column. Few groups would make a shuffle join
-        # send each group's values to one task, so the stored bounds are
-        # broadcast when their counted size allows; many groups shuffle well.
-        bounds = cut_lineage(bounds, "median_bounds")
-        if bounds.count() <= BROADCAST_ROW_LIMIT:
-            bounds = F.broadcast(bounds)
     b = bounds.alias("b")
     on = [F.col(f"l.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
     bracketed = (long.alias("l").join(b, on)

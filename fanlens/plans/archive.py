@@ -10,7 +10,7 @@ meets the tag table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import to_number
@@ -24,24 +24,27 @@ def explode_ids(df: DataFrame, column: str = "tags", sep: str = "+",
     return df.withColumn(out, F.explode(F.split(F.col(column), pattern, -1)))
 
 
-def token_totals(works: DataFrame) -> DataFrame:
-    """Per distinct tag token: uses, word-count sum and number of numeric
-    word counts (each token of each work counts once)."""
-    tokens = explode_ids(works.select("tags", to_number("word_count").alias("wc")))
-    return tokens.groupBy("tag_id").agg(
+def token_totals(works: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Per distinct tag token (and value of ``by``): uses, word-count sum and number
+    of numeric word counts (each token of each work counts once)."""
+    by = by or []
+    tokens = explode_ids(works.select("tags", to_number("word_count").alias("wc"), *by))
+    return tokens.groupBy("tag_id", *by).agg(
         F.count(F.lit(1)).alias("uses"),
         F.sum("wc").alias("wc_sum"),
         F.count("wc").alias("wc_n"))
 
 
-def fandom_partials(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
-    """Additive roll-up parts per fandom name: fic_count, wc_sum, wc_n and
-    cached_count (each tag's cached count times its uses)."""
+def fandom_partials(works: DataFrame, fandom_tags: DataFrame,
+                    by: list[str] | None = None) -> DataFrame:
+    """Additive roll-up parts per fandom name (and value of ``by``): fic_count, wc_sum,
+    wc_n and cached_count (each tag's cached count times its uses)."""
+    by = by or []
     tags = fandom_tags.select(F.col("id").alias("tag_id"),
                               F.col("name").alias("fandom_name"),
                               to_number("cached_count").alias("cached"))
-    joined = token_totals(works).join(tags, "tag_id")
-    return joined.groupBy("fandom_name").agg(
+    joined = token_totals(works, by).join(tags, "tag_id")
+    return joined.groupBy("fandom_name", *by).agg(
         F.sum("uses").alias("fic_count"),
         F.sum("wc_sum").alias("wc_sum"),
         F.sum("wc_n").alias("wc_n"),
@@ -67,6 +70,32 @@ def fandom_rollup(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
     return finish_rollup(fandom_partials(works, fandom_tags))
 
 
+def fandom_years(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
+    """Tagged works per fandom and year of creation, with a running total: (fandom_name,
+    year, fic_count, running_total).
+
+    The year is null, and comes first, where the creation date isn't in the form
+    YYYY-MM-DD.
+    """
+    dated = F.col("creation_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    year = F.when(dated, F.substring("creation_date", 1, 4).try_cast("int"))
+    counts = fandom_partials(works.withColumn("year", year), fandom_tags, ["year"])
+    so_far = Window.partitionBy("fandom_name").orderBy(F.col("year").asc_nulls_first())
+    return counts.select("fandom_name", "year", "fic_count",
+                         F.sum("fic_count").over(so_far).alias("running_total"))
+
+
+def top_fandoms_by_language(works: DataFrame, fandom_tags: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` fandoms with the most works of each lowercased language, ties by name:
+    (language_clean, rank, fandom_name, fic_count, avg_word_count)."""
+    folded = works.withColumn("language_clean", F.lower("language"))
+    counts = fandom_partials(folded, fandom_tags, ["language_clean"])
+    order = Window.partitionBy("language_clean").orderBy(F.desc("fic_count"), "fandom_name")
+    return counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "language_clean", "rank", "fandom_name", "fic_count",
+        F.when(F.col("wc_n") > 0, F.col("wc_sum") / F.col("wc_n")).alias("avg_word_count"))
+
+
 def tag_usage_counts(works: DataFrame, tags_raw: DataFrame) -> DataFrame:
     """How often each archive tag is used by works, with its type and stale
     cached count; unused tags are absent."""

@@ -11,7 +11,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import main_title_key, normalize_title
@@ -49,12 +49,58 @@ def title_join_pairs(games: DataFrame, fandoms: DataFrame) -> DataFrame:
     empty keys included: appid, name, fandom_name, tag_norm."""
     g = game_keys(games).select("appid", "name", "name_norm")
     f = fandom_keys(fandoms).select("fandom_name", "tag_norm")
-    # The empty key pairs every such game with every such fandom; its fandoms
-    # are broadcast (after a size check) so the pairs form where the games are.
+    # The empty key pairs every such game with every such fandom.
     pairs = lookup_join(g, f, "name_norm", "tag_norm", hot_keys=[""], unique=False)
     return pairs.select("appid", "name", "fandom_name", "tag_norm")
 
 
+def match_candidates(games: DataFrame, fandoms: DataFrame) -> DataFrame:
+    """Every fandom whose normalised title equals a game's, once per game name: (appid,
+    name, fandom_name, tag_norm, fic_count, kept).
+
+    ``kept`` marks the fandom that matching chooses for the key.
+    """
+    keyed = fandom_keys(fandoms)
+    best = best_fandom_per_key(keyed, ["tag_norm"]).select("fandom_name", F.lit(True).alias("best"))
+    flagged = keyed.join(best, "fandom_name", "left").select(
+        "fandom_name", "tag_norm", "fic_count", F.coalesce("best", F.lit(False)).alias("kept"))
+    names = game_keys(games.select("appid", "name").distinct()).select("appid", "name", "name_norm")
+    pairs = lookup_join(names, flagged, "name_norm", "tag_norm", hot_keys=[""], unique=False)
+    return pairs.select("appid", "name", "fandom_name", "tag_norm", "fic_count", "kept")
+
+
+def _spellings(key: str) -> Column:
+    """Hashes of a title and of the title without any one of its characters."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.concat(
+        F.substring(F.col(key), F.lit(1), i - 1), F.substring(F.col(key), i + 1, F.length(key))))
+    every = F.concat(F.array(key), shorter)
+    return F.array_distinct(F.transform(every, lambda s: F.xxhash64(s)))
+
+
+def suggest_matches(games: DataFrame, fandoms: DataFrame) -> DataFrame:
+    """For games without a match, the fandoms whose title is at most one character away:
+    (appid, name, fandom_name, fic_count, distance).
+
+    Normalised titles are compared without spaces; empty ones take no part. Titles
+    one insertion, deletion or replacement apart share a spelling once a character is
+    left out of one or both, so an equality join finds them.
+    """
+    keyed = fandom_keys(fandoms)
+    names = game_keys(games.select("appid", "name").distinct()).where("name_norm != ''")
+    unmatched = names.join(keyed.select(F.col("tag_norm").alias("name_norm")), "name_norm",
+                           "left_anti")
+    left = unmatched.select("appid", "name", F.replace("name_norm", F.lit(" ")).alias("game_key"))
+    right = keyed.select("fandom_name", "fic_count",
+                         F.replace("tag_norm", F.lit(" ")).alias("fandom_key"))
+    left = left.where("game_key != ''").withColumn("spelling", F.explode(_spellings("game_key")))
+    right = right.where("fandom_key != ''") \
+        .withColumn("spelling", F.explode(_spellings("fandom_key")))
+    distance = F.levenshtein("game_key", "fandom_key")
+    return (left.join(right, "spelling").where(distance <= 1)
+            .select("appid", "name", "fandom_name", "fic_count", distance.alias("distance"))
+            .distinct())
+
+
 def pair_counts(games: DataFrame, fandoms: DataFrame, mode: str = "literal") -> DataFrame:
     """Sizes of the exact-key and main-title joins, without building pairs.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import threshold_flag, to_number
+from fanlens.functions.records import is_json_object, variant_kind
 from fanlens.operators.relational import lowercase_columns
 from fanlens.operators.stats import (approx_distinct_counts, approx_medians, lower_medians,
                                      summary_stats, top_values, value_counts)
@@ -185,3 +186,30 @@ def owner_range_failures(games: DataFrame) -> DataFrame:
     return games.where(F.col("owners_low").isNull() | F.col("owners_high").isNull()) \
         .select("appid", "owners", "owners_low", "owners_high")
 
+
+def export_field_types(lines: DataFrame) -> DataFrame:
+    """How many records of the JSON Lines export hold each type of value in each field:
+    (field, json_type, records).
+
+    ``json_type`` is string, integer, decimal, boolean, object, array, null, or absent
+    for records without the field. The last value of a repeated field counts. The
+    number of records returns to the driver.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    records = lines.where(is_json_object("line"))
+    parsed = records.select(F.from_json("line", "map<string,variant>").alias("typed"),
+                            F.from_json("line", "map<string,string>").alias("texts"))
+    fields = F.arrays_zip(F.map_keys("typed").alias("field"), F.map_values("typed").alias("value"),
+                          F.map_values("texts").alias("text"))
+    last = F.filter("fields", lambda f, i: ~F.exists(
+        F.slice("fields", i + 2, F.size("fields")), lambda later: later["field"] == f["field"]))
+    kind = variant_kind(F.col("f.value"))
+    json_type = (F.when(F.col("f.value").isNull() | (kind == "VOID"), "null")
+                 .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
+                 .when(F.col("f.text").rlike("^-?[0-9]+$"), "integer").otherwise("decimal"))
+    counts = (parsed.select(fields.alias("fields")).select(F.explode(last).alias("f"))
+              .groupBy("f.field", json_type.alias("json_type"))
+              .agg(F.count("*").alias("records")))
+    absent = (counts.groupBy("field").agg((F.lit(records.count()) - F.sum("records")).alias("records"))
+              .where("records > 0").select("field", F.lit("absent").alias("json_type"), "records"))
+    return counts.unionByName(absent)
