@@ -20,7 +20,9 @@ def committed(spark: SparkSession, ledger_path: str) -> DataFrame:
     """Committed batches: (batch_id, label); empty before the first commit."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

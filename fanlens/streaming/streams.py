@@ -6,10 +6,9 @@ point:
 
 * cleaned works are appended through Spark's file sink, whose commit log
   writes every micro-batch exactly once;
-* the fandom roll-up is a streaming aggregation (state kept in the
-  checkpoint) in update mode: each micro-batch writes only the fandoms whose
-  totals changed into a folder named after the batch, committed in a ledger,
-  and the current table is the latest committed row per fandom;
+* the fandom roll-up is additive: each micro-batch totals its own works and
+  writes the parts into a folder named after the batch, committed in a ledger,
+  and the current table is the sum of the committed parts;
 * the first-seen catalogue is kept with ``foreachBatch``: each micro-batch
   picks its first entry per id and appends the ids not stored by earlier
   batches; the stored table itself is the state of seen ids.
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fanlens.functions.columns import to_number
 from fanlens.plans import archive, catalogue, cleaning
 from fanlens.schemas import (CLEAN_WORKS_COLUMNS, GAME_PAGES_SCHEMA, TAGS_RAW_COLUMNS,
                              WORKS_RAW_SCHEMA, all_text)
@@ -40,13 +38,11 @@ def _run(query: StreamingQuery) -> None:
 
 def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
     """A file stream over a folder of Parquet files (searched recursively, so
-    each delivery may be its own subfolder); a path ending in ``.parquet``
-    names one file, watched through its folder."""
+    each delivery may be its own subfolder) or over one file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if source.rstrip("/").endswith(".parquet"):
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.option("recursiveFileLookup", "true").parquet(source)
+    # A stream takes a single file only by a pattern; this one matches just the source.
+    path = source.rstrip("/")
+    return reader.option("recursiveFileLookup", "true").parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_works_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -76,25 +72,16 @@ def fandom_rollup_stream(spark: SparkSession, source: str, tags_raw: DataFrame,
     everything available, then stops; the result table is under ``out_root``."""
     works = cleaning.clean_works(read_works_stream(spark, source, files_per_batch))
     fandom_tags = cleaning.clean_tags(archive_dump(tags_raw, TAGS_RAW_COLUMNS))
-    tags = fandom_tags.select(F.col("id").alias("tag_id"), F.col("name").alias("fandom_name"),
-                              F.col("cached_count"))
-    tokens = archive.explode_ids(works.select(
-        "tags", to_number("word_count").alias("wc")))
-    joined = tokens.join(tags, "tag_id")
-    parts = joined.groupBy("fandom_name").agg(
-        F.count(F.lit(1)).alias("fic_count"),
-        F.sum("wc").alias("wc_sum"),
-        F.count("wc").alias("wc_n"),
-        F.sum(to_number("cached_count")).alias("cached_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Update mode: only fandoms whose totals changed, each with its full
-        # totals from the state store. A replayed batch rewrites its own folder.
-        batch.write.mode("overwrite").parquet(ledger.batch_path(f"{out_root}/deltas", batch_id))
+        # Tokens are totalled before they meet the tags. A replayed batch
+        # rewrites its own folder.
+        archive.fandom_partials(batch, fandom_tags).write.mode("overwrite") \
+            .parquet(ledger.batch_path(f"{out_root}/parts", batch_id))
         if batch_id not in ledger.committed_ids(spark, f"{out_root}/_ledger"):
             ledger.commit(spark, f"{out_root}/_ledger", batch_id)
 
-    query = (parts.writeStream.outputMode("update").foreachBatch(publish)
+    query = (works.writeStream.foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
 
@@ -104,17 +91,11 @@ ROLLUP_PARTS_SCHEMA = ("fandom_name string, fic_count bigint, wc_sum double, wc_
 
 
 def streamed_rollup(spark: SparkSession, out_root: str) -> DataFrame:
-    """The roll-up as of the last committed micro-batch: per fandom, the row
-    of the latest committed batch that changed it."""
-    ids = ledger.committed_ids(spark, f"{out_root}/_ledger")
-    if not ids:
-        return archive.finish_rollup(spark.createDataFrame([], ROLLUP_PARTS_SCHEMA))
-    deltas = spark.read.schema(ROLLUP_PARTS_SCHEMA + ", batch_id bigint") \
-        .option("basePath", f"{out_root}/deltas") \
-        .parquet(*[ledger.batch_path(f"{out_root}/deltas", i) for i in sorted(ids)])
-    latest = deltas.groupBy("fandom_name").agg(
-        F.max_by(F.struct("fic_count", "wc_sum", "wc_n", "cached_count"), "batch_id").alias("r"))
-    return archive.finish_rollup(latest.select("fandom_name", "r.*"))
+    """The roll-up as of the last committed micro-batch."""
+    parts = ledger.read_committed(spark, f"{out_root}/parts", f"{out_root}/_ledger",
+                                  ROLLUP_PARTS_SCHEMA)
+    sums = [F.sum(c).alias(c) for c in ("fic_count", "wc_sum", "wc_n", "cached_count")]
+    return archive.finish_rollup(parts.groupBy("fandom_name").agg(*sums))
 
 
 def catalogue_ingest_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,

@@ -130,3 +130,19 @@ def test_resumed_ingest_reads_late_fetches(spark, tmp_path):
             sorted(catalogue.catalogue(pages).collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_stream_survives_restarts(spark, scratch):
+    from fanlens.streaming import streams
+
+    def run():
+        streams.catalogue_ingest_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/progress")
+        return {(r["appid"], r["name"]) for r in streams.streamed_catalogue(spark, f"{scratch}/out").collect()}
+
+    schema = "page long, fetched_at timestamp, body string"
+    spark.createDataFrame(PAGES[:1], schema).write.parquet(f"{scratch}/src/first")
+    assert run() == {("30", "A"), ("20", "B")}
+    spark.createDataFrame(PAGES[1:], schema).write.parquet(f"{scratch}/src/second")
+    expected = {("30", "A"), ("20", "B"), ("40", "C"), ("x9", "D"), ("7", "E"), ("9", "F")}
+    assert run() == expected
+    assert run() == expected
