@@ -93,12 +93,13 @@ def clean_tags(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 
 def fandom_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fandom name: works, mean word count and summed cached count."""
-    return clean_inputs(spark, base_dir).fandoms
+    inputs = clean_inputs(spark, base_dir)
+    return archive.fandom_rollup(inputs.works, inputs.tags)
 
 
 def top_fandoms(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty fandoms with the most works (ties by name)."""
-    fandoms = clean_inputs(spark, base_dir).fandoms
+    fandoms = fandom_rollup(spark, base_dir)
     return ranked_limit(fandoms, [F.col("fic_count").desc(), F.col("fandom_name").asc()], 20)
 
 
@@ -217,22 +218,25 @@ def fandom_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analysis
 
-def build_analysis(spark: SparkSession, inputs: CleanInputs, mode: str = "literal",
-                   drop_empty_keys: bool = False, exact: bool = True,
-                   out_dir: str | None = None) -> DataFrame:
-    """Match, compute ratios and medians, label, and write the labelled table.
+def label_matches(inputs: CleanInputs, mode: str = "literal", drop_empty_keys: bool = False,
+                  exact: bool = True) -> DataFrame:
+    """Match, compute ratios and medians, and label.
 
     The metric rows are materialised once (they feed both the medians and the
-    labelling), the three medians come back to the driver as scalars, and the
-    labelled table is written as Parquet and read back.
+    labelling), and the three medians come back to the driver as scalars.
     """
     matched = matching.match_titles(inputs.games, inputs.fandoms, mode=mode,
                                     drop_empty_keys=drop_empty_keys)
     metrics = cut_lineage(analysis.engagement_metrics(matched))
     medians = analysis.collect_medians(analysis.ratio_medians(metrics, exact=exact))
-    labelled = analysis.label_engagement(metrics, medians)
+    return analysis.label_engagement(metrics, medians)
+
+
+def build_analysis(spark: SparkSession, inputs: CleanInputs, exact: bool = True,
+                   out_dir: str | None = None) -> DataFrame:
+    """Label the matches, write them as Parquet and read them back."""
     out = out_dir or run_dir(spark, "analysis")
-    files.write_parquet(labelled, out)
+    files.write_parquet(label_matches(inputs, exact=exact), out)
     return spark.read.parquet(out)
 
 
@@ -259,18 +263,18 @@ def engagement_analysis_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def combo_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matched games per cell of the rating-by-engagement grid."""
-    return analysis.combo_counts(build_analysis(spark, clean_inputs(spark, base_dir)))
+    return analysis.combo_counts(label_matches(clean_inputs(spark, base_dir)))
 
 
 def combo_counts_main_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid counts when games also match on the main title before a colon."""
-    table = build_analysis(spark, clean_inputs(spark, base_dir), mode="main_title")
+    table = label_matches(clean_inputs(spark, base_dir), mode="main_title")
     return analysis.combo_counts(table)
 
 
 def combo_counts_no_empty_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid counts with empty title keys kept out of matching."""
-    table = build_analysis(spark, clean_inputs(spark, base_dir), drop_empty_keys=True)
+    table = label_matches(clean_inputs(spark, base_dir), drop_empty_keys=True)
     return analysis.combo_counts(table)
 
 
@@ -278,29 +282,29 @@ def combo_counts_synonyms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid counts when works of merged tags count for the tag they were merged into."""
     inputs = clean_inputs(spark, base_dir)
     inputs._fandoms = cut_lineage(fandom_synonym_rollup(spark, base_dir), "fandom_rollup")
-    return analysis.combo_counts(build_analysis(spark, inputs))
+    return analysis.combo_counts(label_matches(inputs))
 
 
 def revenue_by_combo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue statistics of paid matched games per grid cell."""
-    return analysis.revenue_by_combo(build_analysis(spark, clean_inputs(spark, base_dir)))
+    return analysis.revenue_by_combo(label_matches(clean_inputs(spark, base_dir)))
 
 
 def approx_combo_revenue_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue statistics per grid cell with an approximate median."""
-    table = build_analysis(spark, clean_inputs(spark, base_dir))
+    table = label_matches(clean_inputs(spark, base_dir))
     return analysis.revenue_by_combo(table, exact=False)
 
 
 def word_count_by_combo(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-game mean fan-work length statistics per grid cell."""
-    return analysis.word_count_by_combo(build_analysis(spark, clean_inputs(spark, base_dir)))
+    return analysis.word_count_by_combo(label_matches(clean_inputs(spark, base_dir)))
 
 
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = clean_inputs(spark, base_dir)
-    return cut_lineage(analysis.engagement_metrics(
-        matching.match_titles(inputs.games, inputs.fandoms)))
+    metrics = analysis.engagement_metrics(matching.match_titles(inputs.games, inputs.fandoms))
+    return cut_lineage(metrics.select("avg_per_tag", "med_per_tag", "ccu_per_tag"))
 
 
 def ratio_medians(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,7 +319,7 @@ def approx_ratio_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_engagement_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation of rating with each engagement ratio."""
-    table = build_analysis(spark, clean_inputs(spark, base_dir))
+    table = label_matches(clean_inputs(spark, base_dir))
     return analysis.rating_engagement_correlation(table)
 
 
@@ -565,7 +569,7 @@ def clean_catalogue_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def combo_counts_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid counts when the games come from the ingested pages."""
     games = catalogue_games(_kept_records(spark, base_dir))
-    table = build_analysis(spark, clean_inputs(spark, base_dir, games=games))
+    table = label_matches(clean_inputs(spark, base_dir, games=games))
     return analysis.combo_counts(table)
 
 
