@@ -33,8 +33,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return drop_near_copies(docs)
+    """One document of each group of near copies, which share four fifths of their five-word shingles."""
+    return drop_near_copies(docs, words=5, percent=80)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

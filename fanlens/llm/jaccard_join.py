@@ -18,7 +18,8 @@ link between components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +32,6 @@ from fanlens.llm.native_text import one_text_per_id
 from fanlens.llm.words import mixed, shingle_sets
 from fanlens.session import cut_lineage
 
-SHINGLE_WORDS = 3
-#: Documents link when 100 times the shared shingles are at least so many times all.
-PERCENT = 90
 #: So many of the most frequent shingles come last in prefixes.
 FREQUENT = 500_000
 #: Bits of the parity sketch that rules out most pairs without their sets.
@@ -44,7 +42,25 @@ FOLDS = 4
 _STEP = 256
 
 
-def _frequent(texts: DataFrame) -> np.ndarray:
+class Likeness(NamedTuple):
+    """When two documents link: 100 times their shared shingles are at least ``percent`` times all of theirs."""
+
+    words: int
+    percent: int
+
+    def prefix_length(self, size: int) -> int:
+        """How many first shingles of a set are sure to hold one of any set that is alike enough."""
+        return size - -(-self.percent * size // 100) + 1
+
+    def sizes_fit(self, one: Column, other: Column) -> Column:
+        return F.least(one, other) * 100 >= F.greatest(one, other) * self.percent
+
+    def may_differ(self, differ: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether sets with this sum of sizes can link although so many shingles are in one of them only."""
+        return differ * (100 + self.percent) <= sizes * (100 - self.percent)
+
+
+def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """Hashes of the most frequent shingles, in ascending order of frequency.
 
     Partitions count their own shingles over all documents; those met once in a
@@ -53,7 +69,7 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0), SHINGLE_WORDS) if len(s)]
+            sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
             if sets:
                 hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -77,18 +93,13 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     return found["shingle"].to_numpy()[order].view(np.uint64)
 
 
-def prefix_length(size: int) -> int:
-    """How many first shingles of a set are sure to hold one of any set that is alike enough."""
-    return size - -(-PERCENT * size // 100) + 1
-
-
 def _parity(shingles: np.ndarray) -> bytes:
     """One bit for each class of hashes: whether the set has an odd number of the class."""
     counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
     return np.packbits((counts & 1).astype(bool)).tobytes()
 
 
-def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _signatures(docs: DataFrame, frequent: np.ndarray, alike: Likeness) -> DataFrame:
     """Set size, set hash, prefix and parity sketch, also in short, of each document."""
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
@@ -97,8 +108,8 @@ def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         known, ranks = shared.value
         for batch in batches:
             sizes, sums, prefixes, sketches, folds = [], [], [], [], []
-            for found in shingle_sets(batch.column(1), SHINGLE_WORDS):
-                length = prefix_length(len(found)) if len(found) else 0
+            for found in shingle_sets(batch.column(1), alike.words):
+                length = alike.prefix_length(len(found)) if len(found) else 0
                 late = np.zeros(len(found), np.int64)
                 if len(known) and len(found):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
@@ -119,80 +130,76 @@ def _signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                                 "sketch binary, folds array<bigint>")
 
 
-def _sizes_fit(one: Column, other: Column) -> Column:
-    return F.least(one, other) * 100 >= F.greatest(one, other) * PERCENT
-
+def _folds_differ(folds: Column, other_folds: Column) -> Column:
+    """In how many bits short sketches differ; their sets differ in at least so many shingles."""
+    return sum(F.bit_count(folds[i].bitwiseXOR(other_folds[i])) for i in range(FOLDS))
 
-def _places_fit(place: Column, other_place: Column, size: Column, other_size: Column) -> Column:
-    """Whether sets can link whose first shared shingle has these places in their prefixes."""
-    return (place + other_place) * (100 + PERCENT) <= (size + other_size) * (100 - PERCENT)
 
+def _may_link(alike: Likeness) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps pairs whose sketches differ in no more bits than linked sets can differ in shingles."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(batch), -1)
+                          for i in (4, 5))
+            differ = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+            total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(alike.may_differ(differ, total)))
 
-def _folds_fit(folds: Column, other_folds: Column, size: Column, other_size: Column) -> Column:
-    """Whether short sketches differ in no more bits than linked sets can differ in shingles."""
-    differ = sum(F.bit_count(folds[i].bitwiseXOR(other_folds[i])) for i in range(FOLDS))
-    return differ * (100 + PERCENT) <= (size + other_size) * (100 - PERCENT)
-
+    return run
 
-def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sketches differ in no more bits than linked sets can differ in shingles."""
-    for batch in batches:
-        one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(len(batch), -1)
-                      for i in (4, 5))
-        differ = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
-        total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
-        keep = pa.array(differ * (100 + PERCENT) <= (100 - PERCENT) * total)
-        yield batch.select([0, 1]).filter(keep)
 
+def _linked(alike: Likeness) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps pairs whose sets share enough."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _STEP):
+                part = batch.slice(first, _STEP)
+                keep = []
+                for one, other in zip(part.column(2), part.column(3)):
+                    a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+                    shared = len(np.intersect1d(a, b, assume_unique=True))
+                    keep.append(100 * shared >= alike.percent * (len(a) + len(b) - shared))
+                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose sets share enough."""
-    for batch in batches:
-        for first in range(0, len(batch), _STEP):
-            part = batch.slice(first, _STEP)
-            keep = []
-            for one, other in zip(part.column(2), part.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * shared >= PERCENT * (len(a) + len(b) - shared))
-            yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+    return run
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, signatures: DataFrame) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, alike: Likeness) -> DataFrame:
     """The pairs (a, b) that link."""
     own = likely_among(signatures.select("doc_id", "n_shingles", "sketch"), pairs.select(F.explode(F.array("a", "b"))))
     close = cut_lineage(
         pairs.join(own.toDF("a", "size_a", "sketch_a"), "a").join(own.toDF("b", "size_b", "sketch_b"), "b")
-        .where(_sizes_fit(F.col("size_a"), F.col("size_b")))
-        .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_may_link, "a bigint, b bigint"),
+        .where(alike.sizes_fit(F.col("size_a"), F.col("size_b")))
+        .select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_may_link(alike), "a bigint, b bigint"),
         "close-pairs")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), SHINGLE_WORDS)],
+                [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), alike.words)],
                                            pa.binary())], names=["doc_id", "shingles"])
 
     wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     known = cut_lineage(likely_among(docs, wanted).join(wanted, "doc_id", "left_semi")
                         .mapInArrow(sets, "doc_id bigint, shingles binary"), "shingle-sets")
     return (close.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a bigint, b bigint"))
+            .select("a", "b", "set_a", "set_b").mapInArrow(_linked(alike), "a bigint, b bigint"))
 
 
-def jaccard_components(docs: DataFrame) -> DataFrame:
+def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     ``component_id`` is the smallest doc_id that links reach from the document,
-    itself included. Texts are compared by the set of their three-word shingles, A-Z
-    in lower case; shorter texts have their whole word sequence as one. A null
-    text, or one without words, has an empty set and no links. Rows that share a
+    itself included. Texts are compared by the set of their shingles of ``words``
+    words, A-Z in lower case; shorter texts have their whole word sequence as one.
+    Two link if they share at least ``percent`` % of all their shingles. A null text, or one without words, has an empty set and no links. Rows that share a
     doc_id are one document, whose text is the smallest of theirs; it is returned
     once. A null doc_id is returned with a null component. Other columns are
     ignored.
     """
+    alike = Likeness(words, percent)
     known = one_text_per_id(docs)
-    signatures = cut_lineage(_signatures(known, _frequent(known)).withColumn("key", F.xxhash64("prefix", "n_shingles")),
+    signatures = cut_lineage(_signatures(known, _frequent(known, words), alike).withColumn("key", F.xxhash64("prefix", "n_shingles")),
                              "signatures")
     full = signatures.where("n_shingles > 0 and doc_id is not null")
     # Equal sets have equal prefixes, so the smallest id of a group is the smallest of its set, too.
@@ -213,13 +220,13 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
             .where("n > 1").drop("n"))
     # No partner has the shingle in an earlier place than the hub.
     shared = cut_lineage(tokens.join(hubs, "token").where(
-        (F.col("place") + F.col("hub.place")) * PERCENT <= F.col("size") * (100 - PERCENT)), "shared-tokens")
+        (F.col("place") + F.col("hub.place")) * percent <= F.col("size") * (100 - percent)), "shared-tokens")
     inside = members.where("doc_id != group").select("doc_id", "group")
     first = cut_lineage(
-        shared.where((F.col("group") != F.col("hub.group")) & _sizes_fit(F.col("size"), F.col("hub.size"))
-                     & _places_fit(F.col("place"), F.col("hub.place"), F.col("size"), F.col("hub.size")))
+        shared.where((F.col("group") != F.col("hub.group")) & alike.sizes_fit(F.col("size"), F.col("hub.size"))
+                     & alike.may_differ(F.col("place") + F.col("hub.place"), F.col("size") + F.col("hub.size")))
         .select(F.col("group").alias("a"), F.col("hub.group").alias("b")).union(inside).distinct(), "first-pairs")
-    links = cut_lineage(_verify(first, known, signatures), "first-links")
+    links = cut_lineage(_verify(first, known, signatures, alike), "first-links")
 
     # Members of each shingle's groups, and of each group, with their components so far.
     roots = components(links)
@@ -236,19 +243,19 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         F.col("place").alias("at"), F.col("folds").alias("own_folds"))
     rest = cut_lineage(
         apart.join(rows, "token").where(
-            (F.col("own") != F.col("root")) & _sizes_fit(F.col("size"), F.col("n_shingles"))
-            & _places_fit(F.col("at"), F.col("place"), F.col("size"), F.col("n_shingles"))
-            & _folds_fit(F.col("own_folds"), F.col("folds"), F.col("size"), F.col("n_shingles")))
+            (F.col("own") != F.col("root")) & alike.sizes_fit(F.col("size"), F.col("n_shingles"))
+            & alike.may_differ(F.col("at") + F.col("place"), F.col("size") + F.col("n_shingles"))
+            & alike.may_differ(_folds_differ(F.col("own_folds"), F.col("folds")), F.col("size") + F.col("n_shingles")))
         .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b")).distinct()
         .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"),
         "other-pairs")
-    more = _verify(rest, known, signatures)
+    more = _verify(rest, known, signatures, alike)
     found = components(roots.toDF("a", "b").union(more).union(copies))
     return (signatures.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Keep one document of each component, the one with the smallest doc_id; columns stay."""
-    found = jaccard_components(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
+    found = jaccard_components(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy"))
     return docs.join(found, F.col("doc_id") == F.col("_copy"), "left_anti")

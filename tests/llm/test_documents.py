@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from fanlens.llm import fingerprints, languages, line_dedup, mixing, packing, pieces, quality, secrets, suffix_dedup
 from fanlens.llm.components import components
 from fanlens.llm.jaccard_join import drop_near_copies, jaccard_components
@@ -173,11 +174,11 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**{i: 10 for i in range(11, 31)}, **{i: 5 for i in range(100, 120)}}
 
 
-def linked(texts):
-    sets, root = {i: shingles(t, 3) for i, t in texts.items()}, {i: i for i in texts}
+def linked(texts, words=3, percent=90):
+    sets, root = {i: shingles(t, words) for i, t in texts.items()}, {i: i for i in texts}
     for a in texts:
         for b in texts:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {i: new if r == old else r for i, r in root.items()}
     return {i: (len(sets[i]), root[i]) for i in texts}
@@ -193,6 +194,24 @@ def test_jaccard_components(docs, texts, no_docs, doubled):
     assert twice.pop(None)[1] is None and twice == expected
 
 
+def test_near_copies_by_longer_shingles_and_a_lower_share(spark):
+    # Each invented text differs from the first of its kind in more and more words.
+    pick = np.random.default_rng(6)
+    texts = {}
+    for kind in range(4):
+        words = [f"w{i}" for i in pick.integers(0, 5000, 150)]
+        for changes in range(12):
+            places = set(pick.choice(150, changes, replace=False).tolist())
+            texts[len(texts)] = " ".join(f"new{len(texts)}" if i in places else w for i, w in enumerate(words))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    expected = linked(texts, 5, 80)
+    assert expected != {i: (len(shingles(texts[i], 5)), root) for i, (_, root) in linked(texts).items()}
+    found = jaccard_components(docs, words=5, percent=80).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == expected
+    kept = corpus_pipeline.near_copies(spark, docs, "").collect()
+    assert {r["doc_id"] for r in kept} == {root for _, root in expected.values()}
+
+
 def test_piece_ids_equal_the_library(docs, texts, no_docs):
     path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
