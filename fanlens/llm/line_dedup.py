@@ -1,15 +1,12 @@
-"""Delete blocks of lines that an earlier document already has.
+"""Delete lines that an earlier document already has.
 
-Documents that overlap are found through the hashes of their lines. Each line
-leads to one partner only, the first document that has it, so a line's frequency
-never multiplies pairs. Two documents are aligned as in patience diff: of the
-lines that they share, the longest run that stands in the same order in both is
-matched, and the later document loses it.
+Lines are compared by their hashes. The first document that has a line keeps it,
+and all later ones lose it, in whatever order their lines stand. Documents are
+never paired, so a line's frequency multiplies nothing.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -50,26 +47,6 @@ def line_keys(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def longest_common_order(pairs: list[tuple[int, int]]) -> list[int]:
-    """First members of the longest run of pairs that rises in both members.
-
-    Pairs are sorted by their first member; each member occurs once.
-    """
-    tops: list[int] = []
-    holders: list[int] = []
-    previous = []
-    for i, (_, other) in enumerate(pairs):
-        pile = bisect_left(tops, other)
-        previous.append(holders[pile - 1] if pile else -1)
-        tops[pile:pile + 1] = [other]
-        holders[pile:pile + 1] = [i]
-    found, i = [], holders[-1] if holders else -1
-    while i >= 0:
-        found.append(pairs[i][0])
-        i = previous[i]
-    return found[::-1]
-
-
 def _keyed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "version", "at", "line"]
     for batch in batches:
@@ -85,11 +62,6 @@ def _keyed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(keys, pa.int64())], names=names)
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _aligned(shared: pd.Series) -> pd.Series:
-    return pd.Series([longest_common_order([(p["at"], p["there"]) for p in pairs]) for pairs in shared])
-
-
 @F.pandas_udf(T.StringType())
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     kept = []
@@ -104,19 +76,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
              .where("doc_id is not null and text is not null"))
     lines = cut_lineage(texts.mapInArrow(_keyed_lines, "doc_id bigint, version bigint, at int, line bigint"), "lines")
-    firsts = (lines.groupBy("line").agg(F.min(F.struct("doc_id", "version", "at")).alias("first"),
-                                        F.max(F.struct("doc_id", "version")).alias("last"))
-              .where("first.doc_id != last.doc_id or first.version != last.version").drop("last"))
-    shared = lines.join(firsts, "line").where("struct(first.doc_id, first.version) < struct(doc_id, version)")
-    pairs = (shared.groupBy("doc_id", "version", F.col("first.doc_id").alias("partner"),
-                            F.col("first.version").alias("partner_version"))
-             .agg(F.sort_array(F.collect_set(F.struct("at", F.col("first.at").alias("there")))).alias("shared")))
-    return (pairs.select("doc_id", "version", _aligned("shared").alias("lines"))
-            .groupBy("doc_id", "version").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("dropped")))
+    document = F.struct("doc_id", "version")
+    firsts = (lines.groupBy("line").agg(F.min(document).alias("first"), F.max(document).alias("last"))
+              .where("first != last").drop("last"))
+    return (lines.join(firsts, "line").where(F.col("first") < document)
+            .groupBy("doc_id", "version").agg(F.collect_set("at").alias("dropped")))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Delete from every document the line blocks that it shares with earlier ones.
+    """Delete from every document the lines that it shares with earlier ones.
 
     Earlier means a smaller doc_id. The columns of ``docs`` stay, with what is
     left in ``text`` (and its length in ``n_chars``, if there); ``n_lines`` and

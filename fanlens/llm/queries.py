@@ -43,7 +43,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the line blocks that earlier documents have."""
+    """Every document without the lines that earlier documents have."""
     docs = _documents(spark, base_dir).select("doc_id", "text")
     return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "text")
 

@@ -250,15 +250,11 @@ def test_suffixes_sort_like_bytes():
 
 
 def test_line_dedup(docs, texts, no_docs, doubled):
-    first, expected = {}, {}
+    known, expected = set(), {}
     for doc in sorted(i for i in texts if texts[i] is not None):
-        shared, keys = defaultdict(list), line_dedup.line_keys(texts[doc])
-        for at, key in keys:
-            if key in first:
-                shared[first[key][0]].append((at, first[key][1]))
-        gone = {at for pairs in shared.values() for at in line_dedup.longest_common_order(pairs)}
-        for at, key in keys:
-            first.setdefault(key, (doc, at))
+        keys = line_dedup.line_keys(texts[doc])
+        gone = {at for at, key in keys if key in known}
+        known.update(key for _, key in keys)
         expected[doc] = "\n".join(x for i, x in enumerate(texts[doc].split("\n")) if i not in gone)
     found = line_dedup.drop_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_lines", "n_dropped"]
@@ -268,9 +264,12 @@ def test_line_dedup(docs, texts, no_docs, doubled):
     assert line_dedup.drop_repeated_lines(doubled).count() == doubled.count()
 
 
-@pytest.mark.parametrize("pairs, length", [([], 0), ([(0, 5), (1, 1), (2, 2), (3, 9), (4, 3)], 3)])
-def test_longest_common_order(pairs, length):
-    assert len(line_dedup.longest_common_order(pairs)) == length
+def test_lines_in_another_order_are_dropped(spark):
+    one, other = ([f"{name} passage has a line {i}" for i in range(3)] for name in ("this", "that"))
+    texts = [one + other, other + one, ["a line of its own here", *other, *one], one[::-1]]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {0: ("\n".join(texts[0]), 0), 1: ("", 6), 2: ("a line of its own here", 6), 3: ("", 3)}
 
 
 def test_secrets_are_told_from_look_alikes(spark, docs):
