@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.words import text_chunks
+from fanlens.session import cut_lineage
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_\-])(?=[A-Za-z+/=_\-]*[0-9])[A-Za-z0-9+/=_\-]{16,}")
+#: An equals sign belongs to a candidate only as padding at its end, so that ``name=value`` gives the value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![A-Za-z0-9+/=_\-]))?")
 _WORD = re.compile(r"[^\W\d_]+")
 #: Frequent words that make up the dictionary.
 DICTIONARY_WORDS = 20_000
@@ -108,6 +110,11 @@ def features(text: str, start: int, end: int, language: Language) -> list[float]
     return found + near
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate of a text."""
+    return [m.span() for m in CANDIDATE.finditer(text)]
+
+
 def candidates(docs: DataFrame, language: Language) -> DataFrame:
     """``doc_id``, ``start``, ``end``, ``value`` and ``features`` of every candidate of every whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(language)
@@ -116,8 +123,8 @@ def candidates(docs: DataFrame, language: Language) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for m in CANDIDATE.finditer(text or ""):
-                    rows.append((doc, m.start(), m.end(), m[0], features(text, m.start(), m.end(), shared.value)))
+                for start, end in candidate_spans(text or ""):
+                    rows.append((doc, start, end, text[start:end], features(text, start, end, shared.value)))
             columns = list(zip(*rows)) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -127,15 +134,40 @@ def candidates(docs: DataFrame, language: Language) -> DataFrame:
         run, "doc_id bigint, start bigint, end bigint, value string, features array<double>")
 
 
+def labelled_candidates(labelled: DataFrame, language: Language) -> DataFrame:
+    """``label`` and ``features`` of the candidates that overlap a finding; a finding without any has null features."""
+    shared = labelled.sparkSession.sparkContext.broadcast(language)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, seen = [], []
+            for text, value, label in zip(*(c.to_pylist() for c in batch.columns)):
+                places = [m.start() for m in re.finditer(f"(?={re.escape(value)})", text)] if value else []
+                found = [features(text, start, end, shared.value) for start, end in candidate_spans(text)
+                         if any(start < at + len(value) and at < end for at in places)]
+                seen += found or [None]
+                labels += [label] * max(1, len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.float64()), pa.array(seen, pa.list_(pa.float64()))],
+                                             names=["label", "features"])
+
+    return labelled.select("text", "value", F.col("is_secret").cast("double")).mapInArrow(
+        run, "label double, features array<double>")
+
+
 def train(labelled: DataFrame, language: Language) -> RandomForestClassificationModel:
-    """Fit the forest to labelled findings: ``text``, the finding's ``value`` in it, and ``is_secret``."""
+    """Fit the forest to labelled findings: ``text``, the finding's ``value`` in it, and ``is_secret``.
+
+    Raises ValueError if no candidate overlaps a finding, as nothing could be learned from it.
+    """
     total = labelled.count()
     if total > MOST_LABELLED:
         labelled = labelled.where(F.pmod(F.xxhash64("text", "value"), F.lit(total)) < MOST_LABELLED)
-    numbered = labelled.where("text is not null and value is not null and is_secret is not null").withColumn(
-        "doc_id", F.xxhash64("text", "value"))
-    found = candidates(numbered, language).join(
-        numbered.select("doc_id", "value", F.col("is_secret").cast("double").alias("label")).distinct(), ["doc_id", "value"])
+    known = labelled.where("text is not null and value is not null and is_secret is not null")
+    found = cut_lineage(labelled_candidates(known.select("text", "value", "is_secret").distinct(), language),
+                        "labelled-candidates")
+    missed = found.where("features is null").count()
+    if missed:
+        raise ValueError(f"{missed} labelled findings have no candidate in their text")
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=7, featuresCol="seen").fit(
         found.select("label", array_to_vector("features").alias("seen")))
 

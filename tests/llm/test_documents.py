@@ -282,3 +282,22 @@ def test_secrets_are_told_from_look_alikes(spark, docs):
     new = spark.createDataFrame([(i, finding(i)[0]) for i in range(200, 240)] + [(1000, None)], "doc_id int, text string")
     found = secrets.find_secrets(new, labelled).collect()
     assert len(found) == 40 and all(r["is_secret"] == bool(r["doc_id"] % 2) for r in found)
+
+
+def test_values_are_candidates_without_their_names():
+    # Invented values.
+    for before, value in [("password=", "abcdefgh12345678"), ("x token = ", "abcdefgh1234567890=="), ("a=b=", "0" * 16)]:
+        text = f"{before}{value} and more"
+        assert [text[start:end] for start, end in secrets.candidate_spans(text)] == [value]
+
+
+def test_every_labelled_finding_is_learned_from(spark, docs):
+    # Invented values; the second is part of a longer path.
+    rows = [("set password=abcdefgh12345678 here", "abcdefgh12345678", 1), ("in /usr/share/doc/package-12", "package-12", 0)]
+    labelled = spark.createDataFrame(rows, "text string, value string, is_secret int")
+    language = secrets.learn_language(docs)
+    found = secrets.labelled_candidates(labelled, language).collect()
+    assert sorted(r["label"] for r in found) == [0, 1] and all(r["features"] for r in found)
+    lost = spark.createDataFrame([("nothing to see", "see", 1)], labelled.schema)
+    with pytest.raises(ValueError, match="1 labelled findings"):
+        secrets.train(labelled.union(lost), language)
