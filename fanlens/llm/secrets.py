@@ -1,9 +1,10 @@
 """Find secrets in texts, with a random forest that tells them from look-alikes.
 
-Candidates are long strings with digits. The forest judges their length, how usual
-their character transitions are, how much of them frequent words cover, whether
-they are part of a path, and the words around them. It learns from labelled
-findings.
+Candidates are long strings with digits, and whatever follows an assignment or a
+word such as password or key. They may overlap; each is judged by itself. The
+forest judges their length, how usual their character transitions are, how much of
+them frequent words cover, whether they are part of a path, and the words around
+them. It learns from labelled findings.
 """
 
 from __future__ import annotations
@@ -27,6 +28,16 @@ from fanlens.session import cut_lineage
 
 #: An equals sign belongs to a candidate only as padding at its end, so that ``name=value`` gives the value.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![A-Za-z0-9+/=_\-]))?")
+#: What announces a value: an assignment, or a word for secrets, with up to one short word such as "is" between.
+ANNOUNCED = re.compile(
+    r"(?:(?:passw(?:or)?d|passwort|passphrase|passcode|pwd|secret|token|key|credential|bearer)s?(?!\w)"
+    r"(?:\s++[^\W\d_]{1,3}(?=\s))?\s++(?![:=])|(?:=+>?|:=?(?!//))\s*+)[\"'`]?", re.IGNORECASE)
+#: In quotes up to the same quote, else up to a space, a quote, a tag or the next assignment of a list. What starts with
+#: a name and an equals sign is no value; the value follows.
+VALUE = re.compile(r"(?<=\")[^\s\"]+(?=\")|(?<=')[^\s']+(?=')|"
+                   r"(?![A-Za-z_][\w.\-]*=[^\s=])(?:(?![&,;][\w.\-]+=)[^\s\"'`<>])+")
+#: Announced values have as many characters as a PIN at least.
+LEAST_ANNOUNCED = 4
 _WORD = re.compile(r"[^\W\d_]+")
 #: Frequent words that make up the dictionary.
 DICTIONARY_WORDS = 20_000
@@ -112,7 +123,15 @@ def features(text: str, start: int, end: int, language: Language) -> list[float]
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
     """Start and end of every candidate of a text."""
-    return [m.span() for m in CANDIDATE.finditer(text)]
+    found = {m.span() for m in CANDIDATE.finditer(text)}
+    for announced in ANNOUNCED.finditer(text):
+        value = VALUE.match(text, announced.end())
+        if value:
+            quoted = text[value.start() - 1] in "\"'" and text[value.end():value.end() + 1] == text[value.start() - 1]
+            size = len(value[0] if quoted else value[0].rstrip(".,:;)]}"))
+            if size >= LEAST_ANNOUNCED:
+                found.add((value.start(), value.start() + size))
+    return sorted(found)
 
 
 def candidates(docs: DataFrame, language: Language) -> DataFrame:
@@ -163,8 +182,7 @@ def train(labelled: DataFrame, language: Language) -> RandomForestClassification
     if total > MOST_LABELLED:
         labelled = labelled.where(F.pmod(F.xxhash64("text", "value"), F.lit(total)) < MOST_LABELLED)
     known = labelled.where("text is not null and value is not null and is_secret is not null")
-    found = cut_lineage(labelled_candidates(known.select("text", "value", "is_secret").distinct(), language),
-                        "labelled-candidates")
+    found = cut_lineage(labelled_candidates(known, language), "labelled-candidates")
     missed = found.where("features is null").count()
     if missed:
         raise ValueError(f"{missed} labelled findings have no candidate in their text")

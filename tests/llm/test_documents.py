@@ -301,3 +301,24 @@ def test_every_labelled_finding_is_learned_from(spark, docs):
     lost = spark.createDataFrame([("nothing to see", "see", 1)], labelled.schema)
     with pytest.raises(ValueError, match="1 labelled findings"):
         secrets.train(labelled.union(lost), language)
+
+
+@pytest.mark.parametrize("text, value", [
+    # Invented passwords and keys.
+    ("the password is Ab.3!x@$9 and", "Ab.3!x@$9"), ("password: hunter2.", "hunter2"), ('{"key":"onlyletters"}', "onlyletters"),
+    ("open ?token=abc.def&user=me now", "abc.def"), ("pwd='ends.with.' here", "ends.with."), ("a secret  swordfish", "swordfish")])
+def test_announced_values_are_candidates(text, value):
+    assert value in [text[start:end] for start, end in secrets.candidate_spans(text)]
+
+
+def test_short_passwords_are_told_from_words(spark):
+    # Invented passwords: parts of digests, with signs between.
+    def finding(i):
+        digest = hashlib.sha256(str(i).encode()).hexdigest()
+        value = f"{digest[:3]}!{digest[3:6]}.{digest[6:8]}" if i % 2 else ["required", "missing", "forgotten"][i % 3]
+        return f"some words here password: {value} and more", value, i % 2
+
+    labelled = spark.createDataFrame([finding(i) for i in range(200)], "text string, value string, is_secret int")
+    new = spark.createDataFrame([(i, finding(i)[0]) for i in range(200, 240)], "doc_id int, text string")
+    found = secrets.find_secrets(new, labelled).collect()
+    assert len(found) == 40 and all(r["is_secret"] == bool(r["doc_id"] % 2) for r in found)
