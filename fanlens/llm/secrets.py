@@ -68,7 +68,7 @@ def learn_language(docs: DataFrame) -> Language:
             words: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
                 words.update((text or "").lower().split())
-            kept = [(w, n) for w, n in words.items() if n > 3 and 3 <= len(w) <= 30 and w.isalpha()]
+            kept = [(w, n) for w, n in words.items() if 3 <= len(w) <= 30 and w.isalpha()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())],
                 names=["key", "n"])
@@ -78,7 +78,7 @@ def learn_language(docs: DataFrame) -> Language:
 
     totals = docs.select("text").mapInArrow(count, "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
     is_pair = F.col("key").startswith("#")
-    rows = totals.withColumn("rank", F.when(is_pair, F.lit(2**62)).otherwise(F.col("n"))).orderBy(
+    rows = totals.where(is_pair | (F.col("n") > 3)).withColumn("rank", F.when(is_pair, F.lit(2**62)).otherwise(F.col("n"))).orderBy(
         F.desc("rank"), "key").limit((1 << 14) + DICTIONARY_WORDS).collect()
     counts = np.ones(1 << 14)
     for row in rows:

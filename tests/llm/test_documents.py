@@ -322,3 +322,9 @@ def test_short_passwords_are_told_from_words(spark):
     new = spark.createDataFrame([(i, finding(i)[0]) for i in range(200, 240)], "doc_id int, text string")
     found = secrets.find_secrets(new, labelled).collect()
     assert len(found) == 40 and all(r["is_secret"] == bool(r["doc_id"] % 2) for r in found)
+
+
+def test_words_count_over_all_documents(spark):
+    # Each partition has the word once.
+    docs = spark.createDataFrame([(i, f"thinly {'x' * (i + 3)}") for i in range(8)], "doc_id int, text string").repartition(8)
+    assert secrets.learn_language(docs).words == {"thinly"}
