@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import canon, scale_dir
+from tables import canon, scale_dir
 from fanlens import jobs
 
 QUERIES = ["clean_games", "fandom_rollup", "profile_works", "engagement_analysis",

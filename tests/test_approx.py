@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import scale_dir
+from tables import scale_dir
 from fanlens import jobs
 
 SCALES = ["sf0.01", "odd"]

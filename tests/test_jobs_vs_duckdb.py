@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, scale_dir
+from tables import assert_same_rows, duck, scale_dir
 from fanlens import jobs
 from fanlens.plans.duckdb_sql import BY_QUERY
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import scale_dir
+from tables import scale_dir
 from fanlens import jobs
 
 OUTPUTS = ["catalogue_jsonl", "catalogue_csv", "catalogue_quarantine", "catalogue_page_counts",
