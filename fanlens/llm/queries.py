@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from fanlens.llm import fingerprints as sketches
 from fanlens.llm import languages, mixing, packing, quality
 from fanlens.llm import pieces
+from fanlens.llm.decontamination import find_items
+from fanlens.llm.filter_audit import audit_documents
 from fanlens.llm.jaccard_join import jaccard_components
 from fanlens.llm.line_dedup import drop_repeated_lines
+from fanlens.llm.ranked_search import rank_documents
 from fanlens.llm.suffix_dedup import remove_repeated_bytes
 from fanlens.session import cut_lineage
 from fanlens.sources.raw import table_path
@@ -78,3 +81,23 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as packed rows of token ids of the byte-level vocabulary in TOKENIZER_DIR."""
     return packing.packed_rows(_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and of which items."""
+    found = find_items(_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")))
+    hit = F.aggregate(F.zip_with("ends", "starts", lambda end, start: end - start), F.lit(0).cast("bigint"),
+                      lambda total, size: total + size)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("starts") > 0).alias("contaminated"), "starts", "ends")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order of applying them."""
+    return audit_documents(_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "labels")))
+
+
+def benchmark_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by ranked lexical search."""
+    return rank_documents(_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")))
