@@ -25,8 +25,8 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 #: A Python worker keeps the words of two generations of this size, and so many
 #: neighbouring pairs before it starts anew.
-KEPT_WORDS = 400_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 150_000
+KEPT_PAIRS = 500_000
 
 
 class Vocabulary(NamedTuple):
