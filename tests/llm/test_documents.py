@@ -272,6 +272,34 @@ def test_lines_in_another_order_are_dropped(spark):
     assert found == {0: ("\n".join(texts[0]), 0), 1: ("", 6), 2: ("a line of its own here", 6), 3: ("", 3)}
 
 
+def test_shared_lines_go_from_later_documents(spark, monkeypatch):
+    """Documents of long lines, some held by all: each line stays where it stands first."""
+    pick = np.random.default_rng(8)
+    lines = [" ".join(f"w{n}" for n in pick.integers(0, 10_000, 6)) for _ in range(150)]
+    texts = [[lines[i] for i in pick.choice(150, 12, replace=False)] + [lines[0]] * (doc % 2 == 0) for doc in range(40)]
+    texts = [list(dict.fromkeys(t)) for t in texts]
+    seen, expected = set(), {}
+    for doc, own in enumerate(texts):
+        expected[doc] = "\n".join(line for line in own if line not in seen)
+        seen |= set(own)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    for many in (line_dedup.MOST_FREQUENT, 2):
+        monkeypatch.setattr(line_dedup, "MOST_FREQUENT", many)
+        assert {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()} == expected
+    for row in line_dedup.shared_blocks(docs).collect():
+        for block in row["blocks"]:
+            size = block["end"] - block["start"]
+            assert texts[row["doc_id"]][block["start"]:block["end"]] == (
+                texts[row["other"]][block["other_start"]:block["other_start"] + size])
+
+
+def test_alignment_keeps_the_longest_order():
+    # Lines 0 to 4 stand in order; a block of two came from behind them.
+    matches = [(0, 10), (1, 11), (2, 30), (3, 31), (4, 12), (5, 14), (6, 15)]
+    assert line_dedup.align(matches[::-1]) == [(0, 2, 10, False), (2, 4, 30, True), (4, 5, 12, False), (5, 7, 14, False)]
+    assert line_dedup.align([]) == []
+
+
 def test_secrets_are_told_from_look_alikes(spark, docs):
     # Invented values: digests of numbers.
     def finding(i):
