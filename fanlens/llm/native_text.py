@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fanlens.session import cut_lineage
 
@@ -33,7 +34,9 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
     Ids are mostly unique already, which a count of ids alone shows; then no text
     is moved. Of several rows, the smallest text stays. Null ids all stay.
     """
-    known = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    known = docs.select("doc_id", "text")
+    if docs.schema["doc_id"].dataType != T.LongType():  # a needless cast keeps joins from sharing a shuffle
+        known = known.withColumn("doc_id", F.col("doc_id").cast("bigint"))
     repeated = known.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").drop("count")
     if repeated.isEmpty():
         return known

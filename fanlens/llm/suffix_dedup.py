@@ -302,10 +302,11 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     as empty. Rows that share a doc_id are one document, with the smallest text; a
     text with a null doc_id is left whole and matches nothing.
     """
-    known = one_text_per_id(docs)
+    every = one_text_per_id(docs)
+    # Both joins with the texts read them from one shuffle, as they start from the same rows.
+    known = every.where("doc_id is not null").select("doc_id", "text")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = (known.where("doc_id is not null and text is not null")
-              .mapInArrow(_list_anchors, "gram bigint, place bigint, doc_id bigint"))
+    listed = known.where("text is not null").mapInArrow(_list_anchors, "gram bigint, place bigint, doc_id bigint")
     settled = cut_lineage(listed.repartition(partitions, F.shiftright("gram", 24))
                           .mapInArrow(_settle, "doc_id bigint, at bigint, open boolean"), "anchors")
     wanted = settled.where("open").groupBy("doc_id").agg(F.collect_list("at").alias("at"))
@@ -314,5 +315,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
              .repartition(partitions, "gram").mapInArrow(_compare, "doc_id bigint, at bigint, starts bigint"))
     found = (settled.where("not open").select("doc_id", "at", F.lit(0).cast("bigint").alias("starts")).union(edges)
              .groupBy("doc_id").agg(F.collect_list(F.struct("at", "starts")).alias("found")))
-    return (known.join(found, "doc_id", "left").select("doc_id", "text", "found")
+    unmatched = every.where("doc_id is null").select("doc_id", "text", F.lit(None).cast(found.schema["found"].dataType)
+                                                     .alias("found"))
+    return (known.join(found, "doc_id", "left").select("doc_id", "text", "found").union(unmatched)
             .mapInArrow(_cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
