@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Text that reads as a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +46,7 @@ def parse_range(c: Column | str) -> tuple[Column, Column]:
     """
     text = F.regexp_replace(_col(c), ",", "")
     low = F.regexp_extract(text, r"^(\d+)\s*\.\.", 1)
-    high = F.regexp_extract(text, r"\.\.\s*(\d+)$", 1)
+    high = F.regexp_extract(text, r"\.\.\s*(\d+)\z", 1)
     return (F.nullif(low, F.lit("")).try_cast("double"),
             F.nullif(high, F.lit("")).try_cast("double"))
 

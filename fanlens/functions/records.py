@@ -20,12 +20,14 @@ def is_blank(c: Column | str) -> Column:
 def is_json_object(c: Column | str) -> Column:
     """True when the whole text is one JSON object (``{}`` included).
 
-    Parsers stop at the end of the first value. With the text as one field of a
-    longer object, a field after it is only found if nothing else follows the text.
+    Parsers stop at the end of the first value. So the text is read as the only item
+    of a list, in an object with one more field after the list. Whatever else the text
+    holds adds an item or a field, or hides the one behind it.
     """
-    follows = F.get_json_object(F.concat(F.lit('{"text":'), _col(c), F.lit(',"follows":0}')),
-                                "$.follows")
-    return F.from_json(_col(c), "map<string,string>").isNotNull() & follows.eqNullSafe("0")
+    around = F.from_json(F.concat(F.lit('{"text":['), _col(c), F.lit('],"follows":0}')), "map<string,string>")
+    text = F.element_at(F.map_values(around), 1)
+    return F.coalesce((F.array_join(F.map_keys(around), ",") == "text,follows")
+                      & text.startswith("[{") & (F.json_array_length(text) == 1), F.lit(False))
 
 
 def parse_game_record(c: Column | str) -> Column:
@@ -64,6 +66,6 @@ def resolved_id(record: Column, entry_key: Column) -> tuple[Column, Column]:
                | (is_number & (F.try_variant_get(record, "$.appid", "double") == 0))
                | ((kind == "BOOLEAN") & (text == "false")))
     key_text = F.trim(entry_key)
-    key_as_int = F.when(key_text.rlike(r"^[+-]?[0-9]+$"),
+    key_as_int = F.when(key_text.rlike(r"^[+-]?[0-9]+\z"),
                         key_text.try_cast("bigint").cast("string"))
     return F.when(missing, F.coalesce(key_as_int, entry_key)).otherwise(text), missing

@@ -553,7 +553,7 @@ def catalogue_games(kept: DataFrame) -> DataFrame:
     id that is not an integer drops its record)."""
     fields = F.from_json("record_text", GAME_RECORD_SCHEMA)
     records = kept.select(fields.alias("r"), "appid").select(
-        *[(F.when(F.trim("appid").rlike(r"^[+-]?[0-9]+$")
+        *[(F.when(F.trim("appid").rlike(r"^[+-]?[0-9]+\z")
                   & F.trim("appid").try_cast("bigint").isNotNull(), F.col("appid")) if f == "appid"
            else F.col(f"r.{f}")).alias(f) for f in GAME_RECORD_FIELDS])
     return cleaning.clean_game_records(records)
@@ -610,60 +610,60 @@ def fandom_synonym_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- incremental and streaming
 
-def upsert_catalogue_latest(spark: SparkSession, base_dir: str,
-                            fetches_per_batch: int = 2) -> DataFrame:
-    """Merge the fetched pages into a latest-fetch catalogue table, a few
-    fetches at a time in fetch-time order, so later fetches update ids that
-    earlier merges inserted."""
+def upsert_catalogue_latest(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Merge the fetched pages into a latest-fetch catalogue table in ``batches``
+    parts of about equal size in fetch-time order, so that later fetches update
+    ids that earlier merges inserted.
+
+    Times are compared in microseconds, which no time zone changes.
+    """
     root = run_dir(spark, "catalogue_latest")
     pages = _pages(spark, base_dir)
-    last = None
-    while True:
-        pending = pages if last is None else pages.where(F.col("fetched_at") > F.lit(last))
-        bound = pending.select("fetched_at").distinct().orderBy("fetched_at") \
-            .limit(fetches_per_batch).agg(F.max("fetched_at").alias("b")).first()["b"]
-        if bound is None:
-            break
-        batch = pending.where(F.col("fetched_at") <= F.lit(bound))
-        incremental.merge_latest(spark, root, batch, label=f"through {bound.isoformat()}")
-        last = bound
+    at = F.unix_micros("fetched_at")
+    shares = F.array(*[F.lit(i / batches) for i in range(1, batches)])
+    bounds = sorted(set(pages.agg(F.percentile_approx(at, shares)).first()[0] or []))
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        batch = pages if low is None else pages.where(at > low)
+        batch = batch if high is None else batch.where(at <= high)
+        incremental.merge_latest(spark, root, batch, label=f"after {low}")
     return incremental.latest_catalogue(spark, root)
 
 
-def resume_catalogue_ingest(spark: SparkSession, base_dir: str,
-                            fetches_per_batch: int = 2) -> DataFrame:
-    """Ingest the pages batch by batch in fetch order, resuming from what is not
-    committed yet, until no fetch is left."""
+def resume_catalogue_ingest(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
+    """Ingest the pages in about ``batches`` batches in fetch order, resuming from
+    what is not committed yet, until no fetch is left."""
     root = run_dir(spark, "catalogue_resumable")
     pages = _pages(spark, base_dir)
-    while incremental.ingest_next_batch(spark, root, pages, fetches_per_batch):
+    fetches = pages.select("fetched_at").distinct().count()
+    while incremental.ingest_next_batch(spark, root, pages, max(1, -(-fetches // batches))):
         pass
     return incremental.resumable_catalogue(spark, root)
 
 
-def works_batches(works_raw: DataFrame, batch_rows: int) -> DataFrame:
-    """Works with ``batch`` = (input split, consecutive slice of
-    ``batch_rows`` rows within the split), which follows table order."""
+def works_batches(works_raw: DataFrame, batches: int) -> DataFrame:
+    """Works with ``batch``: one of at most ``batches`` consecutive parts of the table,
+    numbered from 0.
+
+    Input splits are as many as the table needs, so parts are cut by a row's split and
+    its place within it.
+    """
     row_in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return works_raw.withColumn(
-        "batch", F.struct(F.spark_partition_id().alias("split"),
-                          F.floor(row_in_split / F.lit(batch_rows)).alias("slice")))
+    placed = cut_lineage(works_raw.withColumns({"_split": F.spark_partition_id(), "_row": row_in_split}),
+                         "works_batches")
+    splits, rows = placed.agg(F.max("_split") + 1, F.max("_row") + 1).first()
+    share = (F.col("_split") + F.col("_row") / F.lit(rows or 1)) / F.lit(splits or 1)
+    return placed.withColumn("batch", F.floor(share * batches).cast("int")).drop("_split", "_row")
 
 
 def fandom_rollup_upsert(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:
-    """Merge the works dump into a stored fandom roll-up in about ``batches``
-    consecutive batches (table order), one merge per batch."""
+    """Merge the works dump into a stored fandom roll-up in ``batches`` consecutive
+    batches (table order), one merge per batch."""
     root = run_dir(spark, "rollup_store")
     fandom_tags = cleaning.clean_tags(raw.load_tags_raw(spark, base_dir))
-    works = raw.load_works_raw(spark, base_dir)
-    batch_rows = max(1, -(-works.count() // batches))
-    batched = cut_lineage(works_batches(works, batch_rows), "works_batches")
-    keys = [(r["batch"]["split"], r["batch"]["slice"])
-            for r in batched.select("batch").distinct().collect()]
-    for split, part in sorted(keys):
-        rows = batched.where((F.col("batch.split") == split) & (F.col("batch.slice") == part))
-        incremental.merge_rollup_batch(spark, root, cleaning.clean_works(rows.drop("batch")),
-                                       fandom_tags, label=f"{split}:{part}")
+    batched = works_batches(raw.load_works_raw(spark, base_dir), batches)
+    for number in range(batches):
+        rows = batched.where(F.col("batch") == number).drop("batch")
+        incremental.merge_rollup_batch(spark, root, cleaning.clean_works(rows), fandom_tags, label=str(number))
     return incremental.stored_rollup(spark, root)
 
 

@@ -31,46 +31,37 @@ def frequency_tables(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFram
     """
     parts = []
     for source, (df, cols) in tables.items():
-        # A constant column adds one group holding every row, so the row count
-        # comes out of the same scan and aggregation as the frequencies.
-        with_rows = df.withColumn(_ROWS, F.lit(None).cast("string"))
-        counts = value_counts(with_rows, cols + [_ROWS])
-        parts.append(counts.select(
-            F.lit(source).alias("source"),
-            F.when(F.col("column_name") == _ROWS, F.lit("*"))
-            .otherwise(F.col("column_name")).alias("column_name"),
-            "value", "count"))
+        rows = df.agg(F.count(F.lit(1)).alias("count")).select(
+            F.lit("*").alias("column_name"), F.lit(None).cast("string").alias("value"), "count")
+        counts = value_counts(df, cols).unionByName(rows)
+        parts.append(counts.select(F.lit(source).alias("source"), "column_name", "value", "count"))
     return reduce(DataFrame.unionByName, parts)
 
 
-_ROWS = "_rows"
-
-
 def raw_game_distinct_counts(lines: DataFrame, exact: bool = True) -> DataFrame:
     """Distinct values of eleven export fields (null counts as a value; a number
     equals its digit text), plus the '*' row count of non-blank lines.
 
     The exact form is one pass: values are counted per (field, value), and per
     field the number of groups is its distinct count while the summed counts
-    give the number of rows.
+    give the number of rows. Without any records, all counts are 0.
     """
     records = export_records(lines)
-    if not exact:
-        counts = approx_distinct_counts(records, GAME_DISTINCT_FIELDS)
+    if exact:
+        per_field = value_counts(records, GAME_DISTINCT_FIELDS).groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("distinct_values"), F.sum("count").alias("rows"))
+        rows = F.max("rows")
+    else:
         total = records.agg(F.count(F.lit(1)).alias("distinct_values")).select(
             F.lit("*").alias("column_name"), "distinct_values")
-        return counts.select("column_name", F.col("distinct_values").cast("bigint")) \
-            .unionByName(total)
-    per_value = value_counts(records, GAME_DISTINCT_FIELDS)
-    per_field = per_value.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_values"), F.sum("count").alias("rows"))
-    first = GAME_DISTINCT_FIELDS[0]
-    rows = F.array(
-        F.struct(F.col("column_name"), F.col("distinct_values").cast("bigint").alias("n")),
-        F.when(F.col("column_name") == first,
-               F.struct(F.lit("*").alias("column_name"), F.col("rows").cast("bigint").alias("n"))))
-    return per_field.select(F.explode(rows).alias("r")).where(F.col("r").isNotNull()).select(
-        F.col("r.column_name").alias("column_name"), F.col("r.n").alias("distinct_values"))
+        per_field = approx_distinct_counts(records, GAME_DISTINCT_FIELDS).unionByName(total)
+        rows = F.max(F.when(F.col("column_name") == "*", F.col("distinct_values")))
+    counts = {c: F.max(F.when(F.col("column_name") == c, F.col("distinct_values")))
+              for c in GAME_DISTINCT_FIELDS} | {"*": rows}
+    listed = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                F.coalesce(n, F.lit(0)).cast("bigint").alias("distinct_values"))
+                       for c, n in counts.items()])
+    return per_field.agg(listed.alias("r")).select(F.explode("r").alias("r")).select("r.*")
 
 
 def numeric_games(games: DataFrame) -> DataFrame:
@@ -206,7 +197,7 @@ def export_field_types(lines: DataFrame) -> DataFrame:
     kind = variant_kind(F.col("f.value"))
     json_type = (F.when(F.col("f.value").isNull() | (kind == "VOID"), "null")
                  .when(kind.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(kind))
-                 .when(F.col("f.text").rlike("^-?[0-9]+$"), "integer").otherwise("decimal"))
+                 .when(F.col("f.text").rlike("^-?[0-9]+\\z"), "integer").otherwise("decimal"))
     counts = (parsed.select(fields.alias("fields")).select(F.explode(last).alias("f"))
               .groupBy("f.field", json_type.alias("json_type"))
               .agg(F.count("*").alias("records")))

@@ -139,7 +139,11 @@ def ingest_next_batch(spark: SparkSession, root: str, pages: DataFrame,
 
 
 def resumable_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    stored = ledger.read_committed(spark, f"{root}/records", f"{root}/_ledger", FIRST_SEEN_SCHEMA)
+    return first_stored(ledger.read_committed(spark, f"{root}/records", f"{root}/_ledger", FIRST_SEEN_SCHEMA))
+
+
+def first_stored(stored: DataFrame) -> DataFrame:
+    """The first record of each id among those that batches have stored."""
     kept = F.min_by(F.struct("entry_key", "page", "fetched_at", "name"), _fetch_order()).alias("kept")
     return stored.groupBy("appid").agg(kept).select("appid", "kept.*")
 

@@ -9,9 +9,9 @@ point:
 * the fandom roll-up is additive: each micro-batch totals its own works and
   writes the parts into a folder named after the batch, committed in a ledger,
   and the current table is the sum of the committed parts;
-* the first-seen catalogue is kept with ``foreachBatch``: each micro-batch
-  picks its first entry per id and appends the ids not stored by earlier
-  batches; the stored table itself is the state of seen ids.
+* the first-seen catalogue keeps the earliest record of each id as streaming
+  state; each micro-batch writes the ids it touched, so the order in which pages
+  arrive makes no difference and stored records are never read again.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from fanlens.schemas import (CLEAN_WORKS_COLUMNS, GAME_PAGES_SCHEMA, TAGS_RAW_CO
                              WORKS_RAW_SCHEMA, all_text)
 from fanlens.sources import files
 from fanlens.sources.raw import archive_dump
-from fanlens.streaming import ledger
-from fanlens.streaming.incremental import FIRST_SEEN_SCHEMA
+from fanlens.streaming import incremental, ledger
+
+FIRST_SEEN_COLUMNS = ["appid", "entry_key", "page", "fetched_at", "name", "pos"]
 
 
 def _run(query: StreamingQuery) -> None:
@@ -102,28 +103,28 @@ def catalogue_ingest_stream(spark: SparkSession, source: str, out_root: str, che
                             files_per_batch: int = 1) -> None:
     """Ingest fetched pages as they arrive, keeping each id's first-seen
     record and quarantining non-object pages. Processes everything
-    available, then stops."""
+    available, then stops.
+
+    The first entry is that of the earliest fetch, not of the earliest arrival.
+    """
     pages = parquet_stream(spark, source, GAME_PAGES_SCHEMA, files_per_batch)
+    firsts = catalogue.first_entries(catalogue.explode_entries(pages))
     led = f"{out_root}/_ledger"
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        seen = ledger.read_committed(spark, f"{out_root}/records", led, FIRST_SEEN_SCHEMA,
-                                     before=batch_id)
-        firsts = catalogue.first_seen(catalogue.explode_entries(batch)).select(
-            "appid", "entry_key", "page", "fetched_at", "name", "pos")
-        new = firsts.join(seen.select("appid"), "appid", "left_anti")
-        new.write.mode("overwrite").parquet(ledger.batch_path(f"{out_root}/records", batch_id))
-        catalogue.bad_pages(batch).write.mode("overwrite").parquet(
-            ledger.batch_path(f"{out_root}/quarantine", batch_id))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*FIRST_SEEN_COLUMNS).write.mode("overwrite").parquet(
+            ledger.batch_path(f"{out_root}/records", batch_id))
         if batch_id not in ledger.committed_ids(spark, led):
             ledger.commit(spark, led, batch_id)
 
-    query = (pages.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    _run(firsts.writeStream.foreachBatch(publish).outputMode("update")
+         .option("checkpointLocation", f"{checkpoint}/records").trigger(availableNow=True).start())
+    _run(catalogue.bad_pages(pages).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True)
+         .start(f"{out_root}/quarantine"))
 
 
 def streamed_catalogue(spark: SparkSession, out_root: str) -> DataFrame:
-    return ledger.read_committed(spark, f"{out_root}/records", f"{out_root}/_ledger",
-                                 FIRST_SEEN_SCHEMA).select(
-        "appid", "entry_key", "page", "fetched_at", "name")
+    """The first-seen catalogue as of the last committed micro-batch."""
+    return incremental.first_stored(ledger.read_committed(
+        spark, f"{out_root}/records", f"{out_root}/_ledger", incremental.FIRST_SEEN_SCHEMA))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fanlens.functions.columns import (main_title_key, normalize_title, parse_range,
                                        range_midpoint, threshold_flag, to_integer, to_number)
+from fanlens.functions.records import is_json_object
 from fanlens.plans.archive import explode_ids
 
 TITLES = [
@@ -73,3 +74,18 @@ def test_explode_ids_keeps_repeats_and_empty_tokens(spark):
     df = spark.createDataFrame([("1+2+2",), ("3+",), (None,)], "tags string")
     tokens = sorted(r["tag_id"] for r in explode_ids(df).collect())
     assert tokens == ["", "1", "2", "2", "3"]
+
+
+def test_line_breaks_end_no_number(spark):
+    df = spark.createDataFrame([("12\n",), (" 12 ",)], "t string")
+    low, high = parse_range(F.concat(F.lit("1 .. "), F.col("t")))
+    assert df.select(to_number("t"), to_integer("t"), low, high).collect() == [
+        (None, None, 1.0, None), (12.0, 12, 1.0, None)]
+
+
+def test_json_objects_stand_alone(spark):
+    objects = ['{"a":1}', "{}", ' {"a":{"b":[1,2]}} \n', '{"a":1,"a":2}', '{"text":"],\\"follows\\":0}"}']
+    others = ['{"a":1},"b":{"c":2}', '{"a":1},{"b":2}', '{"a":1} x', '{"a":1}]', '[{"a":1}]', '"x"', "1", "", None,
+              '{"a":1', '{"a":1}}', "null", '{"a":1}{"b":1}', '{"a":1}],"x":[1']
+    df = spark.createDataFrame([(t,) for t in objects + others], "t string")
+    assert [r[0] for r in df.select(is_json_object("t")).collect()] == [True] * len(objects) + [False] * len(others)

@@ -5,6 +5,7 @@ Tag ids, names and works below are made up for the tests.
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fanlens import jobs
 from fanlens.operators.graph import resolve_links
-from fanlens.plans import archive, cleaning
+from fanlens.plans import archive, catalogue, cleaning
 from fanlens.sources.raw import archive_dump
 from fanlens.streaming import incremental, streams
 
@@ -123,15 +124,13 @@ def test_rollup_upsert_equals_full_rollup(spark, tmp_path):
     works = archive_dump(spark.createDataFrame(rows, WORKS_SCHEMA).repartition(3),
                          ["creation_date", "language", "restricted", "complete", "word_count",
                           "tags"])
-    batched = jobs.works_batches(works, 30)
-    keys = sorted({(r["batch"]["split"], r["batch"]["slice"])
-                   for r in batched.select("batch").collect()})
-    assert len(keys) > 3
+    batched = jobs.works_batches(works, 7)
+    keys = sorted({r["batch"] for r in batched.select("batch").collect()})
+    assert keys == list(range(7))
     root = str(tmp_path / "store")
-    for split, part in keys + keys[:2]:  # the last two merges repeat earlier batches
-        rows_b = batched.where((F.col("batch.split") == split) & (F.col("batch.slice") == part))
-        incremental.merge_rollup_batch(spark, root, cleaning.clean_works(rows_b.drop("batch")),
-                                       fandom_tags, f"{split}:{part}")
+    for number in keys + keys[:2]:  # the last two merges repeat earlier batches
+        rows_b = batched.where(F.col("batch") == number).drop("batch")
+        incremental.merge_rollup_batch(spark, root, cleaning.clean_works(rows_b), fandom_tags, str(number))
     got = sorted(map(tuple, incremental.stored_rollup(spark, root).collect()))
     want = sorted(map(tuple, archive.fandom_rollup(cleaning.clean_works(works),
                                                    fandom_tags).collect()))
@@ -140,6 +139,43 @@ def test_rollup_upsert_equals_full_rollup(spark, tmp_path):
         assert (g[2] is None and w[2] is None) or abs(g[2] - w[2]) < 1e-6
 
 
+PAGES_SCHEMA = "page bigint, fetched_at timestamp, body string"
+
+
+def _fetches():
+    """Made-up fetches of one page, an hour apart, over a night in which clocks are set back."""
+    start = datetime.datetime(2023, 11, 5, 3, tzinfo=datetime.timezone.utc)
+    bodies = ['{"7": {"appid": 7, "name": "fetch %d", "ccu": %d}, "%d": {"name": "new"}}' % (i, i, 100 + i)
+              for i in range(6)]
+    return [(1, start + datetime.timedelta(hours=i), b) for i, b in enumerate([*bodies, "<html>busy</html>"])]
+
+
+def test_page_stream_keeps_earliest_fetch_in_any_order(spark, tmp_path):
+    rows = _fetches()
+    want = sorted(map(tuple, catalogue.catalogue(spark.createDataFrame(rows, PAGES_SCHEMA)).collect()))
+    for name, order in {"backwards": rows[::-1], "mixed": rows[3:] + rows[:3]}.items():
+        src, out, ckpt = (str(tmp_path / name / d) for d in ("src", "out", "ckpt"))
+        _write_batches(spark, src, order[:4], PAGES_SCHEMA, [2, 2])
+        streams.catalogue_ingest_stream(spark, src, out, ckpt)
+        _write_batches(spark, os.path.join(src, "later"), order[4:], PAGES_SCHEMA, [3])
+        streams.catalogue_ingest_stream(spark, src, out, ckpt)
+        assert sorted(map(tuple, streams.streamed_catalogue(spark, out).collect())) == want
+        assert [r["body"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [rows[-1][2]]
+
+
+def test_incremental_catalogues_end_in_any_time_zone(spark, tmp_path):
+    spark.createDataFrame(_fetches(), PAGES_SCHEMA).write.parquet(str(tmp_path / "game_pages.parquet"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        latest = {r["appid"]: r["ccu"] for r in jobs.upsert_catalogue_latest(spark, str(tmp_path)).collect()}
+        firsts = {r["appid"]: r["name"] for r in jobs.resume_catalogue_ingest(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    new = [str(100 + i) for i in range(6)]
+    assert latest == {"7": 5} | dict.fromkeys(new) and firsts == {"7": "fetch 0"} | dict.fromkeys(new, "new")
+
+
 def test_synonym_rollup_counts_under_final_tag(spark, tmp_path):
     # Made-up tags: 21 was merged into 22, which was merged into 20; 23 names
     # a missing tag; 24 and 25 merge into each other.

@@ -67,3 +67,12 @@ def test_value_changes_and_odd_pages(spark):
     assert ("7", "1", None, "1499") in _rows(catalogue.export_rows(kept, ["appid", "it's", "name", "price"]))
     assert '{"appid":"7","it\'s":1,"name":null,"price":1499}' in [
         r["value"] for r in catalogue.jsonl_rows(kept, sorted(columns)).collect()]
+
+
+def test_profiles_of_empty_tables_count_no_rows(spark):
+    empty = spark.createDataFrame([], WORKS)
+    assert _rows(profiling.frequency_tables({"works": (empty, ["language"])})) == {("works", "*", None, 0)}
+    lines = spark.createDataFrame([], "line string")
+    for exact in (True, False):
+        counts = _rows(profiling.raw_game_distinct_counts(lines, exact))
+        assert ("*", 0) in counts and len(counts) == 12 and {n for _, n in counts} == {0}
