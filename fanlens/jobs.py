@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.operators import graph
+from fanlens.operators.relational import preview, sort_by
 from fanlens.operators.stats import ranked_limit
 from fanlens.functions.records import is_blank
 from fanlens.plans import analysis, archive, catalogue, cleaning, matching, profiling
 from fanlens.schemas import (CATALOGUE_CSV_PREFERRED, CLEAN_GAMES_SCHEMA, CLEAN_TAGS_COLUMNS,
                              CLEAN_WORKS_COLUMNS, GAME_RECORD_FIELDS, GAME_RECORD_SCHEMA,
-                             all_text)
+                             TAGS_RAW_COLUMNS, WORKS_RAW_COLUMNS, all_text)
 from fanlens.session import cut_lineage, run_dir
 from fanlens.sources import files, raw
+from fanlens.sources.quoted_csv import read_quoted_csv
 from fanlens.streaming import incremental, streams
 
 
@@ -115,6 +117,18 @@ def top_fandoms_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.top_fandoms_by_language(inputs.works, inputs.tags)
 
 
+def fandom_crossovers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fandoms are written about together, and how far their works overlap."""
+    inputs = clean_inputs(spark, base_dir)
+    return archive.fandom_crossovers(inputs.works, inputs.tags)
+
+
+def fandom_content_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each fandom's works spread over ratings, warnings and pairing categories."""
+    inputs = clean_inputs(spark, base_dir)
+    return archive.fandom_content_mix(inputs.works, inputs.tags, raw.load_tags_raw(spark, base_dir))
+
+
 def tag_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uses of each archive tag by cleaned works, with type and cached count."""
     works = cleaning.clean_works(raw.load_works_raw(spark, base_dir))
@@ -694,6 +708,48 @@ def catalogue_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- end to end
 
+PREVIEW_COLUMNS = ["name", "fandom_name", "rating", "fic_count", "estimated_revenue", analysis.LABEL]
+
+
+def write_grid_reports(table: DataFrame, out_root: str) -> None:
+    """Write the three reports per grid cell of a labelled table, in ascending label order."""
+    reports = {
+        "combo_counts": analysis.combo_counts(table),
+        "revenue_by_combo": analysis.revenue_by_combo(table),
+        "word_count_by_combo": analysis.word_count_by_combo(table),
+    }
+    for name, report in reports.items():
+        files.write_parquet(sort_by(report, [analysis.LABEL]), f"{out_root}/{name}")
+
+
+def analyse_files(spark: SparkSession, export_path: str, works_path: str, tags_path: str,
+                  out_root: str) -> DataFrame:
+    """Run the whole analysis from the files as they were downloaded: the catalogue
+    export as JSON Lines, the works and tags dumps as CSV with a header row.
+
+    Writes the cleaned tables, the labelled table, the three grid reports and a preview
+    of the labelled table under ``out_root``, and returns the labelled table. The CSV
+    files are read in parallel whatever their fields hold.
+    """
+    def out(name: str) -> str:
+        return f"{out_root.rstrip('/')}/{name}"
+
+    lines = files.read_lines(spark, export_path)
+    works = raw.archive_dump(read_quoted_csv(spark, works_path), WORKS_RAW_COLUMNS)
+    tags = raw.archive_dump(read_quoted_csv(spark, tags_path), TAGS_RAW_COLUMNS)
+    files.write_parquet(cleaning.clean_games(lines), out("games"))
+    files.write_parquet(cleaning.bad_export_lines(lines), out("games_quarantine"))
+    files.write_csv(cleaning.clean_works(works), out("works_cleaned"), mode="overwrite")
+    files.write_csv(cleaning.clean_tags(tags), out("tags_cleaned"), mode="overwrite")
+    inputs = CleanInputs(games=spark.read.schema(CLEAN_GAMES_SCHEMA).parquet(out("games")),
+                         works=read_quoted_csv(spark, out("works_cleaned")),
+                         tags=read_quoted_csv(spark, out("tags_cleaned")))
+    table = build_analysis(spark, inputs, out_dir=out("analysis"))
+    write_grid_reports(table, out("reports"))
+    order = [F.desc("estimated_revenue"), F.asc("name"), F.asc("fandom_name")]
+    files.write_parquet(preview(table, PREVIEW_COLUMNS, 20, order), out("preview"))
+    return table
+
 def refresh_all(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
     """Rebuild every output from the raw tables under ``base_dir`` into
     ``out_root`` and return the grid counts.
@@ -755,13 +811,7 @@ def refresh_all(spark: SparkSession, base_dir: str, out_root: str) -> DataFrame:
     build_analysis(spark, inputs, out_dir=out("analysis"))
     table = spark.read.parquet(out("analysis"))
     files.write_parquet(table.select(*MATCH_COLUMNS), out("matches"))
-    reports = {
-        "combo_counts": analysis.combo_counts(table),
-        "revenue_by_combo": analysis.revenue_by_combo(table),
-        "word_count_by_combo": analysis.word_count_by_combo(table),
-    }
-    for name, report in reports.items():
-        files.write_parquet(report.orderBy(analysis.LABEL), out(f"reports/{name}"))
+    write_grid_reports(table, out("reports"))
     return spark.read.parquet(out("reports/combo_counts"))
 
 

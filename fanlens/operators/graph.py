@@ -6,7 +6,8 @@ smallest id on that cycle. Rather than walking one link per round, every
 round replaces each node's pointer by its pointer's pointer, so a chain of
 length L resolves in about log2(L) rounds of one join each. Each round's state
 is written to the shared folder, which keeps query plans short and makes a
-lost executor replay one round only.
+lost executor replay one round only. A node that very many others point at is looked
+up without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fanlens.operators.skew import lookup_join
 from fanlens.session import cut_lineage
 
 
@@ -31,8 +33,8 @@ def _double_from(moving: DataFrame, state: DataFrame, carry_min: bool) -> DataFr
             F.col("end").alias("end2")]
     if carry_min:
         cols.append(F.col("mn").alias("mn2"))
-    lookup = state.select(*cols)
-    joined = moving.join(lookup, "nxt")
+    lookup = state.select(*cols).withColumnRenamed("nxt", "_node")
+    joined = lookup_join(moving, lookup, "nxt", "_node")
     out = [F.col("id"), F.col("nxt2").alias("nxt"), (F.col("d") + F.col("d2")).alias("d"),
            F.col("end2").alias("end")]
     if carry_min:
@@ -42,8 +44,8 @@ def _double_from(moving: DataFrame, state: DataFrame, carry_min: bool) -> DataFr
 
 def _with_end_flag(state: DataFrame, absorbing: DataFrame) -> DataFrame:
     """Add ``end``: whether the node ``nxt`` points at is absorbing."""
-    flags = absorbing.select(F.col("id").alias("nxt"), F.col("absorbing").alias("end"))
-    return state.join(flags, "nxt")
+    flags = absorbing.select(F.col("id").alias("_node"), F.col("absorbing").alias("end"))
+    return lookup_join(state, flags, "nxt", "_node").drop("_node")
 
 
 def _run_rounds(state: DataFrame, rounds: int, carry_min: bool,
@@ -76,9 +78,8 @@ def resolve_links(ids: DataFrame, links: DataFrame) -> DataFrame:
     get the smallest id of the cycle (text order) and the shortest walk to it.
     """
     known = ids.select("id").distinct()
-    edges = (links.select("id", "parent")
-             .where(F.col("parent").isNotNull() & (F.col("parent") != F.col("id")))
-             .join(known.select(F.col("id").alias("parent")), "parent", "left_semi"))
+    edges = links.select("id", "parent").where(F.col("parent").isNotNull() & (F.col("parent") != F.col("id")))
+    edges = lookup_join(edges, known.select(F.col("id").alias("_node")), "parent", "_node").drop("_node")
     edges = cut_lineage(edges, "links")
     nodes = edges.select("id").unionByName(edges.select(F.col("parent").alias("id"))).distinct()
     base = nodes.join(edges, "id", "left").select(

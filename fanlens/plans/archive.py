@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import to_number
+from fanlens.operators.skew import lookup_join, stored_lookup_join
+from fanlens.session import cut_lineage
 
 
 def explode_ids(df: DataFrame, column: str = "tags", sep: str = "+",
@@ -120,8 +122,73 @@ def synonym_fandom_tags(fandom_tags: DataFrame, roots: DataFrame,
     merged into (``roots``: id, root_id), when that tag has a name; a tag that
     was never merged keeps its own name."""
     names = tags_raw.select(F.col("id").alias("root_id"), F.col("name").alias("root_name"))
-    relabelled = (fandom_tags.join(roots.select("id", "root_id"), "id", "left")
-                  .join(names, "root_id", "left"))
+    rooted = fandom_tags.join(roots.select("id", F.col("root_id").alias("_root")), "id")
+    relabelled = lookup_join(rooted, names, "_root", "root_id")
     return relabelled.select(
         "id", F.coalesce("root_name", "name").alias("name"), "canonical",
         "cached_count", "merger_id")
+
+
+def tag_sets(works: DataFrame, tags: DataFrame) -> DataFrame:
+    """What works are tagged with: (works, names) for each set of ``name`` values.
+
+    ``tags`` has (id, name), where a name can be any value; tokens that name no tag drop
+    out, and a name counts once however many of its tokens a work has. Works with equal
+    token lists are counted first. Tokens that very many works have, ratings and popular
+    fandoms, then find their tag without a shuffle.
+    """
+    lists = cut_lineage(works.groupBy("tags").agg(F.count(F.lit(1)).alias("works")), "tag_lists")
+    tokens = lists.select(F.unhex(F.md5("tags")).alias("list"), "works",
+                          F.explode(F.array_distinct(F.split("tags", r"\+", -1))).alias("tag_id"))
+    named = stored_lookup_join(tokens, tags.select(F.col("id").alias("_id"), "name"), "tag_id", "_id")
+    return named.groupBy("list", "works").agg(F.collect_set("name").alias("names")).select("works", "names")
+
+
+def fandom_crossovers(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
+    """Works that each pair of fandoms shares: (fandom_a, fandom_b, shared_works, overlap).
+
+    ``overlap`` divides them by the works that belong to at least one of the two. Pairs
+    are formed within each work's own set of fandoms and summed up before they meet the
+    totals of the single fandoms, so a popular fandom's works are never joined to
+    themselves. Names are compared by code points, the smaller one first.
+    """
+    sets = cut_lineage(tag_sets(works, fandom_tags), "fandom_sets")
+    single = sets.select(F.explode("names").alias("name"), "works").groupBy("name").agg(F.sum("works").alias("total"))
+    ordered = sets.where(F.size("names") > 1).select("works", F.array_sort("names").alias("names"))
+    first = ordered.select("works", F.posexplode("names").alias("at", "fandom_a"), "names")
+    pairs = (first.select("works", "fandom_a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("fandom_b"))
+             .groupBy("fandom_a", "fandom_b").agg(F.sum("works").alias("shared_works")))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("name").alias(f"fandom_{side}"), F.col("total").alias(f"total_{side}")),
+                           f"fandom_{side}")
+    either = F.col("total_a") + F.col("total_b") - F.col("shared_works")
+    return pairs.select("fandom_a", "fandom_b", "shared_works", (F.col("shared_works") / either).alias("overlap"))
+
+
+CONTENT_TYPES = ["Rating", "ArchiveWarning", "Category"]
+
+
+def fandom_content_mix(works: DataFrame, fandom_tags: DataFrame, tags_raw: DataFrame) -> DataFrame:
+    """How each fandom's works spread over ratings, warnings and pairing categories:
+    (fandom_name, tag_type, tag_name, works, share of the fandom's works).
+
+    A work counts once for each fandom and content tag that it has. Both are read from
+    its tags in one pass. Shares of a type needn't add up to 1, as works may have several
+    tags of a type or none.
+    """
+    content = tags_raw.where(F.col("type").isin(CONTENT_TYPES) & F.col("name").isNotNull())
+    labelled = fandom_tags.select("id", F.struct(F.lit("Fandom").alias("type"), "name").alias("name")).unionByName(
+        content.select("id", F.struct("type", "name").alias("name")))
+    sets = tag_sets(works, labelled).select(
+        "works", F.filter("names", lambda n: n["type"] == "Fandom").alias("fandoms"),
+        F.filter("names", lambda n: n["type"] != "Fandom").alias("content"))
+    # The fandom itself is counted like a content tag, which gives its total.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("type"), F.lit(None).cast("string").alias("name")))
+    counts = cut_lineage(
+        sets.select("works", "content", F.explode("fandoms.name").alias("fandom_name"))
+        .select("works", "fandom_name", F.explode(F.concat("content", itself)).alias("tag"))
+        .groupBy("fandom_name", F.col("tag.type").alias("tag_type"), F.col("tag.name").alias("tag_name"))
+        .agg(F.sum("works").alias("works")), "content_counts")
+    totals = counts.where("tag_type is null").select("fandom_name", F.col("works").alias("total"))
+    return counts.where("tag_type is not null").join(totals, "fandom_name").select(
+        "fandom_name", "tag_type", "tag_name", "works", (F.col("works") / F.col("total")).alias("share"))

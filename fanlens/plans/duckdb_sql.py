@@ -172,6 +172,30 @@ FANDOM_ROLLUP_SQL = _with(WORKS_CTE) + """
 SELECT fandom_name, fic_count, avg_word_count, CAST(cached_count AS DOUBLE) AS cached_count
 FROM fandoms"""
 
+# Each work's tags and fandoms, once each; equal works are told apart by their row.
+WORK_SETS_CTE = """
+work_rows AS (SELECT row_number() OVER () AS w, tags FROM works_clean),
+work_tokens AS (SELECT DISTINCT w, unnest(string_split(tags, '+')) AS id FROM work_rows),
+work_fandoms AS (SELECT DISTINCT w, t.name FROM work_tokens k JOIN tags_clean t ON k.id = t.id),
+fandom_sizes AS (SELECT name, count(*) AS n FROM work_fandoms GROUP BY name)"""
+
+FANDOM_CROSSOVERS_SQL = _with(WORKS_CTE, WORK_SETS_CTE) + """
+, pairs AS (
+  SELECT a.name AS fandom_a, b.name AS fandom_b, count(*) AS shared_works
+  FROM work_fandoms a JOIN work_fandoms b ON a.w = b.w AND a.name < b.name GROUP BY ALL)
+SELECT fandom_a, fandom_b, shared_works,
+       shared_works::DOUBLE / (a.n + b.n - shared_works) AS overlap
+FROM pairs JOIN fandom_sizes a ON fandom_a = a.name JOIN fandom_sizes b ON fandom_b = b.name"""
+
+FANDOM_CONTENT_MIX_SQL = _with(WORKS_CTE, WORK_SETS_CTE) + """
+, content AS (
+  SELECT DISTINCT w, t.type, t.name FROM work_tokens k JOIN tags_raw t ON k.id = t.id
+  WHERE t.type IN ('Rating', 'ArchiveWarning', 'Category') AND t.name <> '')
+SELECT f.name AS fandom_name, c.type AS tag_type, c.name AS tag_name, count(*) AS works,
+       count(*)::DOUBLE / any_value(s.n) AS share
+FROM work_fandoms f JOIN content c ON f.w = c.w JOIN fandom_sizes s ON s.name = f.name
+GROUP BY ALL"""
+
 TOP_FANDOMS_SQL = _with(WORKS_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY fic_count DESC, fandom_name) AS INTEGER) AS rank,
        fandom_name, fic_count, avg_word_count, CAST(cached_count AS DOUBLE) AS cached_count
@@ -619,6 +643,8 @@ BY_QUERY = {
     "word_count_modes": WORD_COUNT_MODES_SQL,
     "long_fic_split": LONG_FIC_SPLIT_SQL,
     "works_language_folded": WORKS_LANGUAGE_FOLDED_SQL,
+    "fandom_crossovers": FANDOM_CROSSOVERS_SQL,
+    "fandom_content_mix": FANDOM_CONTENT_MIX_SQL,
     "repeated_raw_rows": REPEATED_RAW_ROWS_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
     "explode_page_entries": EXPLODE_PAGE_ENTRIES_SQL,

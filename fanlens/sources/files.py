@@ -45,6 +45,11 @@ def read_jsonl(spark: SparkSession, path: str,
     return reader.json(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text file or folder as ``line``; LF, CR and CR LF end a line."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet file or folder."""
     return spark.read.parquet(path)

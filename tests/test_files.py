@@ -6,11 +6,14 @@ and surrounding spaces on purpose.
 
 from __future__ import annotations
 
+import csv
 import json
 import os
+import random
 
 from fanlens.schemas import all_text
 from fanlens.sources import files
+from fanlens.sources.quoted_csv import read_quoted_csv
 
 ROWS = [("1", 'The "Q", Saga', "  padded  "), ("2", "plain", None), ("3", "a,b,c", "")]
 
@@ -79,3 +82,32 @@ def test_csv_fields_keep_line_breaks(spark, scratch):
     path = scratch + "/breaks"
     files.write_csv(spark.createDataFrame(rows, "id string, name string"), path)
     assert sorted(tuple(r) for r in files.read_csv(spark, path).collect()) == rows
+
+
+def test_quoted_csv_splits_anywhere(spark, tmp_path):
+    """Made-up fields full of quotes and line breaks, in files cut into blocks of a few lines."""
+    pick = random.Random(1)
+    parts = ["a", "é", '"', ",", "\n", "\r\n", "\r", " ", "\\", "x" * 50, "霜"]
+    rows = [tuple("".join(pick.choices(parts, k=pick.randint(0, 6))) for _ in range(3)) for _ in range(300)]
+    rows[50] = ("\n" * 1500, '"' * 1000, "z")  # spans several blocks
+    for name, end, quoting in (("one.csv", "\n", csv.QUOTE_MINIMAL), ("two.csv", "\r\n", csv.QUOTE_ALL)):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=end, quoting=quoting)
+            writer.writerows([("a b", "b", "c"), *rows])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        found = read_quoted_csv(spark, str(tmp_path))
+        assert found.columns == ["a b", "b", "c"]
+        got = sorted(map(tuple, found.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert got == sorted([tuple(v or None for v in row) for row in rows * 2], key=repr)
+
+
+def test_json_lines_read_back(spark, tmp_path):
+    df = spark.createDataFrame([(1, "é\n"), (2, None)], "k int, a string")
+    files.write_jsonl(df, str(tmp_path / "j"))
+    assert sorted(map(tuple, files.read_jsonl(spark, str(tmp_path / "j"), df.schema).collect())) == [(1, "é\n"), (2, None)]
+    assert sorted(r["line"] for r in files.read_lines(spark, str(tmp_path / "j")).collect()) == [
+        '{"k":1,"a":"é\\n"}', '{"k":2,"a":null}']

@@ -76,3 +76,16 @@ def test_profiles_of_empty_tables_count_no_rows(spark):
     for exact in (True, False):
         counts = _rows(profiling.raw_game_distinct_counts(lines, exact))
         assert ("*", 0) in counts and len(counts) == 12 and {n for _, n in counts} == {0}
+
+
+def test_fandoms_that_share_works(spark):
+    tags = spark.createDataFrame([("1", "Ash"), ("2", "Frost"), ("3", "Frost"), ("4", "é")], "id string, name string")
+    raw_tags = spark.createDataFrame(
+        [("7", "Rating", "Teen"), ("8", "Rating", "Teen"), ("9", "Category", None), ("6", "rating", "Other"),
+         ("5", "Freeform", "Slow")], "id string, type string, name string")
+    works = spark.createDataFrame([("1+2+3+7",)] * 2 + [("2+2+8+7+9+6+5+",), ("4+1+77",), ("3+4+1",), ("7",), ("",)],
+                                  "tags string")
+    assert _rows(archive.fandom_crossovers(works, tags)) == {
+        ("Ash", "Frost", 3, 3 / 5), ("Ash", "é", 2, 2 / 4), ("Frost", "é", 1, 1 / 5)}
+    assert _rows(archive.fandom_content_mix(works, tags, raw_tags)) == {
+        ("Ash", "Rating", "Teen", 2, 2 / 4), ("Frost", "Rating", "Teen", 3, 3 / 4)}
