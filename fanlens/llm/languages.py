@@ -8,7 +8,6 @@ and the set of languages is the one with the best penalised likelihood.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,14 +21,12 @@ from fanlens.llm.words import CHUNK_BYTES, TextChunk, _LOWER, word_spans
 GRAM_BITS = 16
 #: The model has a column for each language, so their number must be small.
 MOST_LANGUAGES = 200
-MOST_IN_SET = 4
 #: Rounds of expectation-maximisation over all languages, then over each smaller set.
 ROUNDS = 10
 SET_ROUNDS = 4
 #: Added to each gram's count before frequencies are taken.
 SMOOTHING = 0.5
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -120,14 +117,17 @@ def proportions(model: LanguageModel, chunk: TextChunk) -> np.ndarray:
     everything = _mix(words, edges, everything, ROUNDS)[0]
     ranked = np.argsort(-everything, axis=1, kind="stable")
     best = np.full(len(full), -np.inf)
-    for size in range(1, min(MOST_IN_SET, len(model.languages)) + 1):
+    growing = np.ones(len(full), bool)
+    for size in range(1, len(model.languages) + 1):
         allowed = np.zeros_like(everything)
         np.put_along_axis(allowed, ranked[:, :size], 1.0, axis=1)
         start = np.maximum(everything, 1e-6) * allowed
         shares, fitted = _mix(words, edges, start / start.sum(axis=1, keepdims=True), SET_ROUNDS)
         # Each language more must raise the likelihood by more than chance would.
         worth = fitted - size * np.log(np.diff(edges) + 1)
-        better = worth > best
+        better = growing = growing & (worth > best)
+        if not growing.any():
+            break
         best[better] = worth[better]
         found[full[better]] = shares[better]
     return found
@@ -150,7 +150,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for first, chunk in _chunks(texts):
                 found = proportions(shared.value, chunk) if names else np.zeros((len(chunk.offsets) - 1, 1))
                 for text, shares in zip(texts[first:], found):
-                    known = bool(names) and text is not None and _LETTER.search(text) is not None
+                    known = bool(names) and text is not None and any(map(str.isalpha, text))
                     labels.append(names[int(shares.argmax())] if known else UNKNOWN)
                     scores.append(min(1.0, float(shares.max())) if known else 0.0)
                     sets.append([(names[i], float(shares[i])) for i in np.flatnonzero(shares)] if known else [])

@@ -195,11 +195,13 @@ def find_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``start`` and ``end`` (code points), ``value_sha256``,
     ``probability`` and ``is_secret`` (at least a half). The value itself isn't
-    returned. A null text has no candidates; other columns are ignored.
+    returned. A null text has no candidates, and an empty table no rows; other columns are ignored.
     """
     language = learn_language(docs)
     found = candidates(docs, language).withColumn("seen", array_to_vector("features"))
-    judged = train(labelled, language).transform(found)
-    probability = vector_to_array("probability")[1]
+    if docs.where("text is not null").isEmpty():  # nothing to judge, and maybe nothing to learn from
+        judged, probability = found, F.lit(0.0)
+    else:
+        judged, probability = train(labelled, language).transform(found), vector_to_array("probability")[1]
     return judged.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"),
                          probability.alias("probability"), (probability >= 0.5).alias("is_secret"))

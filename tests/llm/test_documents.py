@@ -107,6 +107,24 @@ def test_languages_on_held_out_documents(spark, no_docs):
                                                       unknown).collect()} == {"und"}
 
 
+def test_texts_in_many_languages_and_without_letters(spark):
+    # Seven invented languages, each with words of its own.
+    pick = np.random.default_rng(5)
+    words = {f"l{i}": ["".join(pick.choice(list("bcdfglmnprstaeiou"), 6)) for _ in range(12)] for i in range(7)}
+
+    def prose(lang, size):
+        return " ".join(pick.choice(words[lang], size))
+
+    model = languages.fit(spark.createDataFrame([(i, prose(f"l{i % 7}", 60), f"l{i % 7}") for i in range(70)],
+                                                "doc_id int, text string, lang string"))
+    mixed = " ".join(prose(f"l{i}", 40) for i in range(6))
+    rows = spark.createDataFrame([(1, mixed), (1, mixed), (2, "½ ² ① 7"), (3, prose("l6", 50))], "doc_id int, text string")
+    found = languages.predict(rows, model).collect()
+    assert [len(r["shares"]) for r in found] == [6, 6, 0, 1]
+    assert [r["lang_pred"] for r in found][2:] == ["und", "l6"]
+    assert languages.predict(rows.limit(0), model).count() == 0
+
+
 def test_apportionment_takes_the_highest_quotients():
     pick = np.random.default_rng(2)
     for _ in range(200):
@@ -312,6 +330,11 @@ def test_secrets_are_told_from_look_alikes(spark, docs):
     assert len(found) == 40 and all(r["is_secret"] == bool(r["doc_id"] % 2) for r in found)
 
 
+def test_no_secrets_in_an_empty_table(spark, no_docs):
+    labelled = spark.createDataFrame([], "text string, value string, is_secret int")
+    assert secrets.find_secrets(no_docs, labelled).count() == 0
+
+
 def test_values_are_candidates_without_their_names():
     # Invented values.
     for before, value in [("password=", "abcdefgh12345678"), ("x token = ", "abcdefgh1234567890=="), ("a=b=", "0" * 16)]:
