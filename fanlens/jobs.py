@@ -28,6 +28,7 @@ from fanlens.schemas import (CATALOGUE_CSV_PREFERRED, CLEAN_GAMES_SCHEMA, CLEAN_
 from fanlens.session import cut_lineage, run_dir
 from fanlens.sources import files, raw
 from fanlens.sources.quoted_csv import read_quoted_csv
+from fanlens.sources.versions import replace_table, stored_path
 from fanlens.streaming import incremental, streams
 
 
@@ -67,11 +68,15 @@ def clean_inputs(spark: SparkSession, base_dir: str, games: DataFrame | None = N
 def clean_games(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the JSON Lines export and replace the cleaned games Parquet table.
 
-    Lines that are not JSON objects are set aside in a ``quarantine`` folder
-    next to the table.
+    Without ``out_dir``, that is the table ``games`` in the shared folder, whose new
+    version takes over once it is complete. Lines that are not JSON objects are set
+    aside in a table of their own.
     """
-    out = out_dir or run_dir(spark, "games") + "/games"
     lines = raw.load_game_lines(spark, base_dir)
+    if out_dir is None:
+        replace_table(cleaning.bad_export_lines(lines), stored_path(spark, "games_quarantine"))
+        return replace_table(cleaning.clean_games(lines), stored_path(spark, "games"))
+    out = out_dir
     files.write_parquet(cleaning.bad_export_lines(lines), out.rstrip("/") + "_quarantine")
     files.write_parquet(cleaning.clean_games(lines), out)
     return spark.read.schema(CLEAN_GAMES_SCHEMA).parquet(out)
@@ -575,9 +580,7 @@ def catalogue_games(kept: DataFrame) -> DataFrame:
 
 def clean_catalogue_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the games ingested from pages; replace the cleaned games table."""
-    out = run_dir(spark, "games_from_pages")
-    files.write_parquet(catalogue_games(_kept_records(spark, base_dir)), out)
-    return spark.read.schema(CLEAN_GAMES_SCHEMA).parquet(out)
+    return replace_table(catalogue_games(_kept_records(spark, base_dir)), stored_path(spark, "games_from_pages"))
 
 
 def combo_counts_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import random
 from fanlens.schemas import all_text
 from fanlens.sources import files
 from fanlens.sources.quoted_csv import read_quoted_csv
+from fanlens.sources.versions import current_table, replace_table
 
 ROWS = [("1", 'The "Q", Saga', "  padded  "), ("2", "plain", None), ("3", "a,b,c", "")]
 
@@ -111,3 +112,16 @@ def test_json_lines_read_back(spark, tmp_path):
     assert sorted(map(tuple, files.read_jsonl(spark, str(tmp_path / "j"), df.schema).collect())) == [(1, "é\n"), (2, None)]
     assert sorted(r["line"] for r in files.read_lines(spark, str(tmp_path / "j")).collect()) == [
         '{"k":1,"a":"é\\n"}', '{"k":2,"a":null}']
+
+
+def test_replaced_table_is_never_half_written(spark, tmp_path):
+    root = str(tmp_path / "t")
+    first = replace_table(spark.range(3), root)
+    broken = spark.range(5).selectExpr("id", "raise_error('stopped') AS x")
+    try:
+        replace_table(broken, root)
+    except Exception as error:
+        assert "stopped" in str(error)
+    assert current_table(spark, root).count() == 3
+    assert replace_table(spark.range(7), root).count() == current_table(spark, root).count() == 7
+    assert first.count() == 3
