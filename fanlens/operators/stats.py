@@ -3,16 +3,20 @@
 Every statistic is an aggregation that Spark partially combines on each
 executor before the shuffle, so a hot value or a hot group never lands whole in
 one task. The exact lower median is computed without sorting a column in one
-place: an approximate quantile sketch brackets the median, and only the few
-values inside the bracket are ranked.
+place: quantile sketches and exact counts narrow the values down to a few, and
+only those are ranked.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+MOST_RANKED = 1_000_000  # distinct values that one task may rank for an exact median
+SHARES = 1000  # evenly spaced quantiles among which a median's bracket is chosen
 
 
 def _long_form(df: DataFrame, cols: list[str], by: list[str],
@@ -24,50 +28,105 @@ def _long_form(df: DataFrame, cols: list[str], by: list[str],
 
 
 def lower_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,
-                  accuracy: int = DEFAULT_ACCURACY, few_groups: bool = False) -> DataFrame:
+                  accuracy: int = DEFAULT_ACCURACY, most_ranked: int = MOST_RANKED) -> DataFrame:
     """Exact lower median of each column, per group of ``by``.
 
     The lower median is the smallest value v with at least half of the non-null
     values at or below v; it is always a value of the data. Returns rows of
     (by..., column_name, median) for groups with at least one non-null value.
 
-    ``few_groups`` states that ``by`` is a label with a small fixed set of values.
-    The per-group bounds are then broadcast, as a join on the label would send
-    each group's values to one task.
-
-    Two passes over ``df`` (materialise it first if it is expensive):
-    1. per group: the count n and approximate quantiles at 0.5 -/+ 4/accuracy.
-       The sketch's rank error is at most n/accuracy, so the median lies
-       between the two bounds.
-    2. per group: the number of values below the low bound, and counts of each
-       distinct value inside the bracket (about 8n/accuracy values at most).
-       A running count over those few rows finds the value of rank ceil(n/2).
+    ``by`` names labels with few values, as one row per group passes through
+    the driver. The values themselves are narrowed in passes over ``df``
+    (materialise it first if it is expensive):
+
+    1. A quantile sketch per group gives two values that should enclose the median.
+    2. While more than about ``most_ranked`` values of a group may lie between them,
+       the values below, at, between and above the two are counted. The counts tell
+       which part truly holds the median, and only that part is searched further.
+    3. The distinct values left in between are counted and ranked.
+
+    Each narrowing leaves about a three-hundredth of the values, so the number of
+    passes grows with the logarithm of the rows, and the ranking never grows with them.
     """
-    by = list(by or [])
-    keys = by + ["column_name"]
-    long = _long_form(df, cols, by, "double").where(F.col("x").isNotNull())
-    eps = 4.0 / accuracy
-    quantiles = F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps)))
-    bounds = (long.groupBy(*keys)
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("x", quantiles, accuracy).alias("b"))
-              .select(*keys, "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")))
-    if not by or few_groups:
-        bounds = F.broadcast(bounds)
-    b = bounds.alias("b")
-    on = [F.col(f"l.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    bracketed = (long.alias("l").join(b, on)
-                 .select(*[F.col(f"l.{k}").alias(k) for k in keys], "l.x", "b.n", "b.lo", "b.hi")
-                 .where(F.col("x") <= F.col("hi"))
-                 .select(*keys, "n",
-                         F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v")))
-    counts = bracketed.groupBy(*keys, "n", "v").agg(F.count(F.lit(1)).alias("c"))
+    keys = list(by or []) + ["column_name"]
+    long = _long_form(df, cols, keys[:-1], "double").where(F.col("x").isNotNull())
+    values, ranks = long, {}
+    while True:
+        brackets, most = _brackets(values, keys, ranks, accuracy)
+        if most <= most_ranked:
+            return _ranked_medians(values, keys, brackets)
+        parts, ranks = _median_parts(values, keys, brackets)
+        values = (_with_group_rows(long, keys, parts, "first double, last double")
+                  .where(F.col("x").between(F.col("first"), F.col("last"))).select(*keys, "x"))
+
+
+def _with_group_rows(values: DataFrame, keys: list[str], rows: list[tuple], fields: str) -> DataFrame:
+    """``values`` with the fields that ``rows`` hold for their group."""
+    types = ", ".join(f"`{k}` {values.schema[k].dataType.simpleString()}" for k in keys)
+    table = values.sparkSession.createDataFrame(rows, f"{types}, {fields}").coalesce(1)
+    on = [F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys]
+    added = [F.col(f"r.{c}") for c in table.columns[len(keys):]]
+    return values.alias("l").join(F.broadcast(table.alias("r")), on).select("l.*", *added)
+
+
+def _brackets(values: DataFrame, keys: list[str], ranks: dict[tuple, int],
+              accuracy: int) -> tuple[list[tuple], float]:
+    """Rows of (keys..., rank, lo, hi): the median's rank in its group and two values around it;
+    and about how many values of one group lie between its two at most.
+
+    The sketch misses a rank by at most n/accuracy; the bracket leaves four times that.
+    """
+    shares = [i / SHARES for i in range(SHARES + 1)]
+    found = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                      F.percentile_approx("x", shares, accuracy).alias("quantiles")).collect()
+    slack = 4.0 / accuracy
+    brackets, most = [], 0.0
+    for row in found:
+        key = tuple(row[k] for k in keys)
+        rank = ranks.get(key, (row["n"] + 1) // 2)
+        low = max(0, math.floor((rank / row["n"] - slack) * SHARES))
+        high = min(SHARES, math.ceil((rank / row["n"] + slack) * SHARES))
+        lo, hi = row["quantiles"][low], row["quantiles"][high]
+        brackets.append((*key, rank, lo, hi))
+        if lo != hi:
+            most = max(most, row["n"] * (high - low) / SHARES)
+    return brackets, most
+
+
+def _median_parts(values: DataFrame, keys: list[str],
+                  brackets: list[tuple]) -> tuple[list[tuple], dict[tuple, int]]:
+    """The first and last value of the part of each group that holds its median, and the median's
+    rank in that part. Parts lie below, at, between and above the two values of the bracket."""
+    x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
+    part = F.when(x < lo, 0).when(x == lo, 1).when(x < hi, 2).when(x == hi, 3).otherwise(4)
+    counted = (_with_group_rows(values, keys, brackets, "rank bigint, lo double, hi double")
+               .groupBy(*keys, "rank", part.alias("part"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("first"), F.max("x").alias("last")).collect())
+    kept, ranks, passed = [], {}, {}
+    for row in sorted(counted, key=lambda r: r["part"]):
+        key = tuple(row[k] for k in keys)
+        below = passed.get(key, 0)
+        passed[key] = below + row["n"]
+        if below < row["rank"] <= passed[key]:
+            kept.append((*key, row["first"], row["last"]))
+            ranks[key] = row["rank"] - below
+    return kept, ranks
+
+
+def _ranked_medians(values: DataFrame, keys: list[str], brackets: list[tuple]) -> DataFrame:
+    """The value of the wanted rank in each group, found among the distinct values of its bracket.
+    Fails if a bracket does not hold it."""
+    counts = (_with_group_rows(values, keys, brackets, "rank bigint, lo double, hi double")
+              .where(F.col("x") <= F.col("hi"))
+              .groupBy(*keys, "rank", F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v"))
+              .agg(F.count(F.lit(1)).alias("c")))
     running = Window.partitionBy(*keys).orderBy(F.col("v").asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("cum", F.sum("c").over(running))
-    target = F.ceil(F.col("n") / F.lit(2.0))
-    return (ranked.where(F.col("v").isNotNull() & (F.col("cum") >= target))
-            .groupBy(*keys).agg(F.min("v").alias("median")))
+    reached = F.col("upto") >= F.col("rank")
+    outside = F.coalesce(F.max(F.col("v").isNull() & reached), F.lit(False)) | ~F.max(reached)
+    return (counts.withColumn("upto", F.sum("c").over(running)).groupBy(*keys)
+            .agg(F.when(outside, F.raise_error(F.lit("the median lies outside its bracket")).cast("double"))
+                 .otherwise(F.min(F.when(reached, F.col("v")))).alias("median")))
 
 
 def approx_medians(df: DataFrame, cols: list[str], by: list[str] | None = None,

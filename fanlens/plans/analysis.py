@@ -93,7 +93,7 @@ def _cell_stats(rows: DataFrame, column: str, names: dict[str, str],
         F.count(F.lit(1)).alias("group_count"))
     if exact:
         # The label takes one of four values ('00', '01', '10', '11').
-        medians = lower_medians(rows, [column], by=[LABEL], accuracy=accuracy, few_groups=True)
+        medians = lower_medians(rows, [column], by=[LABEL], accuracy=accuracy)
     else:
         medians = approx_medians(rows, [column], by=[LABEL], accuracy=accuracy)
     medians = medians.select(LABEL, F.col("median").alias(names["median"]))

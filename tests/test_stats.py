@@ -47,6 +47,20 @@ def test_lower_median_large_and_tied(spark, n):
     assert abs(rank - math.ceil(n / 2)) <= 0.0001 * n + 1 or approx == float(lower_median(values))
 
 
+@pytest.mark.parametrize("values", [
+    [10.0 ** (i % 300) for i in range(5000)],  # widely spread
+    [0.0] * 2500 + [1.0] * 2500,  # two values share all rows
+    [float(i) for i in range(9000)] + [float("nan"), float("inf"), -float("inf")],
+])
+def test_lower_median_narrows_until_few_values_are_left(spark, values):
+    rows = [(g, v) for v in values for g in (None, "a")] + [("b", 1.0), ("b", None), ("c", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    got = {r["g"]: r["median"] for r in lower_medians(df, ["x"], by=["g"], most_ranked=3).collect()}
+    ordered = sorted(values, key=lambda v: (math.isnan(v), v))
+    want = ordered[math.ceil(len(values) / 2) - 1]
+    assert got == {None: want, "a": want, "b": 1.0}
+
+
 def test_distinct_counts_count_null_once(spark):
     df = spark.createDataFrame([(None, "1"), (None, "1"), ("1", None)], "a string, b string")
     got = {r["column_name"]: r["distinct_values"] for r in distinct_counts(df, ["a", "b"]).collect()}
