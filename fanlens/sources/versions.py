@@ -3,7 +3,8 @@
 Each run writes its rows into a new folder and then names that folder in a small
 ledger beside it. Readers take the folder named last, so a run that stops part way
 leaves the table as it was, and readers at work keep the version they began with.
-Earlier versions stay until the owner of the storage removes them.
+Earlier versions stay until the owner of the storage removes them; :func:`replaced_versions`
+names their folders.
 """
 
 from __future__ import annotations
@@ -25,10 +26,9 @@ def stored_path(spark: SparkSession, name: str) -> str:
 def replace_table(df: DataFrame, root: str) -> DataFrame:
     """Make ``df`` the current version of the table at ``root``, and read it back."""
     spark = df.sparkSession
-    latest = ledger.latest_committed(spark, f"{root}/_ledger")
     version = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{root}/version={version}")
-    ledger.commit(spark, f"{root}/_ledger", 0 if latest is None else latest + 1, version)
+    ledger.commit(spark, f"{root}/_ledger", ledger.next_id(spark, f"{root}/_ledger"), version)
     return spark.read.schema(df.schema).parquet(f"{root}/version={version}")
 
 
@@ -38,3 +38,10 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     if last is None:
         raise FileNotFoundError(f"no version of {root} has been completed")
     return spark.read.parquet(f"{root}/version={last['label']}")
+
+
+def replaced_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all completed versions but the last. Their owner may remove them once no
+    reader that began before the last run is left."""
+    done = ledger.committed(spark, f"{root}/_ledger").orderBy("batch_id").collect()
+    return [f"{root}/version={row['label']}" for row in done[:-1]]

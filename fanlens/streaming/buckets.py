@@ -1,0 +1,84 @@
+"""Keyed tables that batches are merged into, stored in buckets of keys.
+
+A key's hash decides its bucket. A merge reads and rewrites only the buckets that its
+batch has keys of, each as a whole, so a bucket always lies in one folder however many
+batches went into it. A small manifest says which buckets each merge wrote; the last
+committed one counts. Readers and interrupted merges therefore never see half a merge,
+and a batch whose label is already committed is skipped.
+
+Folders of buckets that later merges replaced stay, as readers may still use them;
+:func:`replaced_folders` names them to the owner of the storage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fanlens.session import cut_lineage
+from fanlens.streaming import ledger
+
+BUCKETS = 64
+MANIFEST_SCHEMA = "version bigint, bucket int, buckets int"
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.read_committed(spark, f"{root}/manifest", f"{root}/_ledger", MANIFEST_SCHEMA)
+
+
+def _live(spark: SparkSession, root: str) -> dict[int, int]:
+    """The version that holds each bucket (one row per bucket)."""
+    return dict(map(tuple, _manifest(spark, root).groupBy("bucket").agg(F.max("version")).collect()))
+
+
+def _folder(root: str, version: int, bucket: int) -> str:
+    return f"{ledger.batch_path(f'{root}/versions', version)}/bucket={bucket}"
+
+
+def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def merge(root: str, batch: DataFrame, schema: str, key: str,
+          combine: Callable[[DataFrame, list[str]], DataFrame], label: str, buckets: int = BUCKETS) -> None:
+    """Merge ``batch`` into the table at ``root``; both have the columns of ``schema``.
+
+    ``combine(rows, keys)`` makes one row per value of ``keys`` from stored and new rows and
+    keeps the columns. Choose ``buckets`` so that one bucket suits one task; a table keeps the
+    number it began with. Reduce the batch to one row per key first, so that no key is hot.
+    """
+    spark = batch.sparkSession
+    led = f"{root}/_ledger"
+    if ledger.has_label(spark, led, label):
+        return
+    buckets = _manifest(spark, root).agg(F.max("buckets")).first()[0] or buckets
+    version = ledger.next_id(spark, led)
+    new = cut_lineage(batch.select("*", _bucket(key, buckets)), "merge")
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    live = _live(spark, root)
+    stored = _read(spark, [_folder(root, live[b], b) for b in touched if b in live], schema)
+    rows = stored.select("*", _bucket(key, buckets)).unionByName(new).repartition("bucket")
+    combine(rows, ["bucket", key]).write.mode("overwrite").partitionBy("bucket").parquet(
+        ledger.batch_path(f"{root}/versions", version))
+    spark.createDataFrame([(version, b, buckets) for b in touched], MANIFEST_SCHEMA).coalesce(1).write.mode(
+        "overwrite").parquet(ledger.batch_path(f"{root}/manifest", version))
+    ledger.commit(spark, led, version, label)
+
+
+def read(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The table after all committed merges; empty before the first."""
+    return _read(spark, [_folder(root, version, bucket) for bucket, version in _live(spark, root).items()], schema)
+
+
+def replaced_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders whose buckets later merges have replaced. Their owner may remove them once
+    no reader that began before those merges is left."""
+    live = _live(spark, root)
+    written = _manifest(spark, root).select("version", "bucket").collect()
+    return sorted(_folder(root, version, bucket) for version, bucket in written if live[bucket] != version)

@@ -1,11 +1,11 @@
 """Incremental jobs: merges into stored tables and resumable ingestion.
 
-All three keep their tables as batch folders plus a ledger of committed
-batches (see :mod:`fanlens.streaming.ledger`), so every step can be stopped at
-any point and re-run.
+All three keep a ledger of committed batches (see :mod:`fanlens.streaming.ledger`),
+so every step can be stopped at any point and re-run. The first two merge into buckets
+of keys (:mod:`fanlens.streaming.buckets`) and rewrite only those that a batch touches.
 
-* Latest-fetch catalogue: each merge writes a new full version of the table,
-  choosing per id the entry with the greatest (fetched_at, position, page).
+* Latest-fetch catalogue: each merge chooses per id the entry with the greatest
+  (fetched_at, position, page).
   That choice is a maximum, so batches merged in any order give one table.
 * Fandom roll-up: the stored table keeps per fandom the additive parts of the
   roll-up (works, word-count sum and count, cached count), so a new batch is
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanlens.plans import archive, catalogue
-from fanlens.streaming import ledger
+from fanlens.streaming import buckets, ledger
 
 LATEST_SCHEMA = "appid string, page bigint, fetched_at timestamp, name string, ccu bigint, pos int"
 PARTS_SCHEMA = ("fandom_name string, fic_count bigint, wc_sum double, wc_n bigint, "
@@ -32,71 +32,37 @@ FETCH_SCHEMA = "fetched_at timestamp, page bigint"
 QUARANTINE_SCHEMA = "page bigint, fetched_at timestamp, body string"
 
 
-def _current_version(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    latest = ledger.latest_committed(spark, f"{root}/_ledger")
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(ledger.batch_path(f"{root}/versions", latest))
-
-
-def _next_id(spark: SparkSession, root: str) -> int:
-    latest = ledger.latest_committed(spark, f"{root}/_ledger")
-    return 0 if latest is None else latest + 1
-
-
-def _already_merged(spark: SparkSession, root: str, label: str) -> bool:
-    done = ledger.committed(spark, f"{root}/_ledger").where(F.col("label") == label)
-    return done.limit(1).count() > 0
-
-
-def _write_version(spark: SparkSession, root: str, table: DataFrame, label: str) -> None:
-    version = _next_id(spark, root)
-    table.write.mode("overwrite").parquet(ledger.batch_path(f"{root}/versions", version))
-    ledger.commit(spark, f"{root}/_ledger", version, label)
-
-
 # ------------------------------------------------------------ latest-fetch catalogue
 
 def merge_latest(spark: SparkSession, root: str, pages_batch: DataFrame, label: str) -> None:
     """Merge a batch of fetched pages into the latest-fetch catalogue at
     ``root``: newer entries update an id, new ids are inserted, nothing is
     deleted. A batch whose label is already committed is skipped."""
-    if _already_merged(spark, root, label):
-        return
     incoming = catalogue.latest_seen(catalogue.explode_entries(pages_batch))
-    current = _current_version(spark, root, LATEST_SCHEMA)
-    merged = catalogue.latest_by_id(current.unionByName(incoming))
-    _write_version(spark, root, merged, label)
+    buckets.merge(root, incoming, LATEST_SCHEMA, "appid", catalogue.latest_by_id, label)
 
 
 def latest_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    return _current_version(spark, root, LATEST_SCHEMA).select(
-        "appid", "page", "fetched_at", "name", "ccu")
+    return buckets.read(spark, root, LATEST_SCHEMA).select("appid", "page", "fetched_at", "name", "ccu")
 
 
 # ------------------------------------------------------------ fandom roll-up
 
+def _sum_parts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("fic_count", "wc_sum", "wc_n", "cached_count")])
+
+
 def merge_rollup_batch(spark: SparkSession, root: str, works_batch: DataFrame,
                        fandom_tags: DataFrame, label: str) -> None:
     """Add a batch of cleaned works to the stored roll-up parts at ``root``."""
-    if _already_merged(spark, root, label):
-        return
-    parts = archive.fandom_partials(works_batch, fandom_tags)
-    current = _current_version(spark, root, PARTS_SCHEMA)
-    summed = current.unionByName(parts.select(
-        "fandom_name", F.col("fic_count").cast("bigint").alias("fic_count"),
-        F.col("wc_sum").cast("double").alias("wc_sum"), F.col("wc_n").cast("bigint").alias("wc_n"),
-        F.col("cached_count").cast("double").alias("cached_count")))
-    merged = summed.groupBy("fandom_name").agg(
-        F.sum("fic_count").cast("bigint").alias("fic_count"),
-        F.sum("wc_sum").alias("wc_sum"),
-        F.sum("wc_n").cast("bigint").alias("wc_n"),
-        F.sum("cached_count").alias("cached_count"))
-    _write_version(spark, root, merged, label)
+    parts = archive.fandom_partials(works_batch, fandom_tags).select(
+        "fandom_name", F.col("fic_count").cast("bigint"), F.col("wc_sum").cast("double"),
+        F.col("wc_n").cast("bigint"), F.col("cached_count").cast("double"))
+    buckets.merge(root, parts, PARTS_SCHEMA, "fandom_name", _sum_parts, label)
 
 
 def stored_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return archive.finish_rollup(_current_version(spark, root, PARTS_SCHEMA))
+    return archive.finish_rollup(buckets.read(spark, root, PARTS_SCHEMA))
 
 
 # ------------------------------------------------------------ resumable first-seen catalogue
@@ -123,7 +89,7 @@ def ingest_next_batch(spark: SparkSession, root: str, pages: DataFrame,
     if bound is None:
         return False
     batch = pending.where(at <= bound)
-    batch_id = _next_id(spark, root)
+    batch_id = ledger.next_id(spark, led)
     seen = ledger.read_committed(spark, f"{root}/records", led, FIRST_SEEN_SCHEMA)
     firsts = catalogue.first_seen(catalogue.explode_entries(batch)).select(
         "appid", "entry_key", "page", "fetched_at", "name", "pos")

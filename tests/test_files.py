@@ -14,7 +14,7 @@ import random
 from fanlens.schemas import all_text
 from fanlens.sources import files
 from fanlens.sources.quoted_csv import read_quoted_csv
-from fanlens.sources.versions import current_table, replace_table
+from fanlens.sources.versions import current_table, replace_table, replaced_versions
 
 ROWS = [("1", 'The "Q", Saga', "  padded  "), ("2", "plain", None), ("3", "a,b,c", "")]
 
@@ -124,4 +124,5 @@ def test_replaced_table_is_never_half_written(spark, tmp_path):
         assert "stopped" in str(error)
     assert current_table(spark, root).count() == 3
     assert replace_table(spark.range(7), root).count() == current_table(spark, root).count() == 7
+    assert [spark.read.parquet(f).count() for f in replaced_versions(spark, root)] == [3]
     assert first.count() == 3

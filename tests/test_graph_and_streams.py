@@ -15,7 +15,7 @@ from fanlens import jobs
 from fanlens.operators.graph import resolve_links
 from fanlens.plans import archive, catalogue, cleaning
 from fanlens.sources.raw import archive_dump
-from fanlens.streaming import incremental, streams
+from fanlens.streaming import buckets, incremental, streams
 
 
 def walk(parents: dict[str, str | None]):
@@ -139,6 +139,34 @@ def test_rollup_upsert_equals_full_rollup(spark, tmp_path):
         assert (g[2] is None and w[2] is None) or abs(g[2] - w[2]) < 1e-6
 
 
+def test_merges_rewrite_only_the_buckets_they_touch(spark, tmp_path):
+    root, schema = str(tmp_path / "store"), "k string, n bigint"
+
+    def total(rows, keys):
+        return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+    def merge(rows, label):
+        buckets.merge(root, spark.createDataFrame(rows, schema), schema, "k", total, label, buckets=16)
+
+    def table():
+        return dict(map(tuple, buckets.read(spark, root, schema).collect()))
+
+    assert table() == {} and buckets.replaced_folders(spark, root) == []
+    want = {str(i): i for i in range(200)} | {None: 7}
+    merge(list(want.items()), "first")
+    merge([("3", 10), (None, 1)], "second")
+    merge([("3", 10), (None, 1)], "second")  # merged already
+    merge([], "nothing new")
+    assert table() == want | {"3": 13, None: 8}
+    replaced = buckets.replaced_folders(spark, root)
+    assert 1 <= len(replaced) <= 2 and all("batch_id=0/" in f for f in replaced)
+    # A merge that stopped before its commit leaves rows that no reader takes.
+    spark.createDataFrame([("3", 99)], schema).write.parquet(f"{root}/versions/batch_id=3/bucket=0")
+    assert table() == want | {"3": 13, None: 8}
+    merge([("new", 1)], "third")
+    assert table() == want | {"3": 13, None: 8, "new": 1}
+
+
 PAGES_SCHEMA = "page bigint, fetched_at timestamp, body string"
 
 
