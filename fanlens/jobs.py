@@ -21,7 +21,7 @@ from fanlens.operators import graph
 from fanlens.operators.relational import preview, sort_by
 from fanlens.operators.stats import ranked_limit
 from fanlens.functions.records import is_blank
-from fanlens.plans import analysis, archive, catalogue, cleaning, matching, profiling
+from fanlens.plans import analysis, archive, catalogue, cleaning, market, matching, profiling
 from fanlens.schemas import (CATALOGUE_CSV_PREFERRED, CLEAN_GAMES_SCHEMA, CLEAN_TAGS_COLUMNS,
                              CLEAN_WORKS_COLUMNS, GAME_RECORD_FIELDS, GAME_RECORD_SCHEMA,
                              TAGS_RAW_COLUMNS, WORKS_RAW_COLUMNS, all_text)
@@ -134,6 +134,12 @@ def fandom_content_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.fandom_content_mix(inputs.works, inputs.tags, raw.load_tags_raw(spark, base_dir))
 
 
+def tag_home_fandoms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fandom each character and relationship tag belongs to, by its works."""
+    inputs = clean_inputs(spark, base_dir)
+    return archive.tag_home_fandoms(inputs.works, inputs.tags, raw.load_tags_raw(spark, base_dir))
+
+
 def tag_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uses of each archive tag by cleaned works, with type and cached count."""
     works = cleaning.clean_works(raw.load_works_raw(spark, base_dir))
@@ -625,6 +631,27 @@ def fandom_synonym_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.fandom_rollup(works, relabelled)
 
 
+# ---------------------------------------------------------------- games as products
+
+def comparable_game_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether fandoms go with higher revenue: each paid game that has one beside the
+    most similar game that has none."""
+    inputs = clean_inputs(spark, base_dir)
+    return market.comparable_revenue(inputs.games, matching.match_titles(inputs.games, inputs.fandoms))
+
+
+def publisher_fan_works(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of each publisher's games and the fan works that they have drawn."""
+    inputs = clean_inputs(spark, base_dir)
+    matches = matching.match_titles(inputs.games, inputs.fandoms)
+    return market.publisher_fan_works(inputs.games, matches, inputs.works, inputs.tags)
+
+
+def revenue_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How revenue goes with fan works once price and rating are accounted for."""
+    return market.revenue_drivers(build_analysis(spark, clean_inputs(spark, base_dir)))
+
+
 # ---------------------------------------------------------------- incremental and streaming
 
 def upsert_catalogue_latest(spark: SparkSession, base_dir: str, batches: int = 4) -> DataFrame:

@@ -192,3 +192,32 @@ def fandom_content_mix(works: DataFrame, fandom_tags: DataFrame, tags_raw: DataF
     totals = counts.where("tag_type is null").select("fandom_name", F.col("works").alias("total"))
     return counts.where("tag_type is not null").join(totals, "fandom_name").select(
         "fandom_name", "tag_type", "tag_name", "works", (F.col("works") / F.col("total")).alias("share"))
+
+
+def tag_home_fandoms(works: DataFrame, fandom_tags: DataFrame, tags_raw: DataFrame) -> DataFrame:
+    """The fandom that most works with each character or relationship tag belong to: (tag_id, tag_type,
+    tag_name, works, home_fandom, home_works, share of the tag's works).
+
+    Ties go to the fandom whose name comes first by code points. A tag whose works have no
+    fandom gets null and 0. Works are totalled per tag and fandom before any row is shuffled.
+    """
+    fields = [F.col("type"), F.col("id"), F.col("name")]
+    themes = tags_raw.where(F.col("type").isin("Character", "Relationship"))
+    of_fandom = F.struct(F.lit("Fandom").alias("type"), F.lit(None).cast("string").alias("id"), "name")
+    labelled = fandom_tags.select("id", of_fandom.alias("name")).unionByName(
+        themes.select("id", F.struct(*fields).alias("name")))
+    fandoms = F.filter("names", lambda n: n["type"] == "Fandom")["name"]
+    every = F.array(F.lit(None).cast("string"))  # counts each work of the tag once
+    counts = (tag_sets(works, labelled)
+              .select("works", F.concat(fandoms, every).alias("fandoms"),
+                      F.explode(F.filter("names", lambda n: n["type"] != "Fandom")).alias("tag"))
+              .select("works", "tag", F.explode("fandoms").alias("fandom"))
+              .groupBy("tag", "fandom").agg(F.sum("works").alias("n")))
+    best = F.min(F.when(F.col("fandom").isNotNull(), F.struct((-F.col("n")).alias("order"), "fandom", "n")))
+    homes = counts.groupBy("tag").agg(F.max(F.when(F.col("fandom").isNull(), F.col("n"))).alias("works"),
+                                      best.alias("home"))
+    home_works = F.coalesce("home.n", F.lit(0))
+    return homes.select(
+        F.col("tag.id").alias("tag_id"), F.col("tag.type").alias("tag_type"), F.col("tag.name").alias("tag_name"),
+        "works", F.col("home.fandom").alias("home_fandom"), home_works.alias("home_works"),
+        (home_works / F.col("works")).alias("share"))

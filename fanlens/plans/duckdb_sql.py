@@ -196,6 +196,48 @@ SELECT f.name AS fandom_name, c.type AS tag_type, c.name AS tag_name, count(*) A
 FROM work_fandoms f JOIN content c ON f.w = c.w JOIN fandom_sizes s ON s.name = f.name
 GROUP BY ALL"""
 
+TAG_HOME_FANDOMS_SQL = _with(WORKS_CTE, WORK_SETS_CTE) + """
+, carried AS (
+  SELECT DISTINCT w, t.id, t.type, nullif(t.name, '') AS name FROM work_tokens k JOIN tags_raw t ON k.id = t.id
+  WHERE t.type IN ('Character', 'Relationship')),
+totals AS (SELECT id, type, name, count(*) AS works FROM carried GROUP BY ALL),
+homes AS (
+  SELECT c.id, c.type, c.name, f.name AS fandom, count(*) AS n
+  FROM carried c JOIN work_fandoms f ON c.w = f.w GROUP BY c.id, c.type, c.name, f.name
+  QUALIFY row_number() OVER (PARTITION BY c.id, c.type, c.name ORDER BY count(*) DESC, f.name) = 1)
+SELECT t.id AS tag_id, t.type AS tag_type, t.name AS tag_name, works, fandom AS home_fandom,
+       coalesce(n, 0) AS home_works, coalesce(n, 0)::DOUBLE / works AS share
+FROM totals t LEFT JOIN homes h ON h.id = t.id AND h.type = t.type AND h.name IS NOT DISTINCT FROM t.name"""
+
+COMPARABLE_GAME_REVENUE_SQL = _with(*_ALL) + """
+, paid AS (
+  SELECT appid, price_usd, rating, estimated_revenue,
+         appid IN (SELECT appid FROM matched WHERE appid IS NOT NULL) AS has_fandom
+  FROM games WHERE appid IS NOT NULL AND rating IS NOT NULL AND estimated_revenue IS NOT NULL AND price_usd > 0
+  QUALIFY row_number() OVER (PARTITION BY appid ORDER BY price_usd, rating, estimated_revenue) = 1)
+SELECT g.appid, g.price_usd, g.rating, g.estimated_revenue, c.appid AS control_appid,
+       c.rating AS control_rating, c.estimated_revenue AS control_revenue
+FROM paid g LEFT JOIN paid c ON NOT c.has_fandom AND c.price_usd = g.price_usd
+WHERE g.has_fandom
+QUALIFY row_number() OVER (PARTITION BY g.appid ORDER BY abs(g.rating - c.rating), c.appid) = 1"""
+
+PUBLISHER_FAN_WORKS_SQL = _with(*_ALL, WORK_SETS_CTE) + """
+, listed AS (
+  SELECT DISTINCT lower(publisher) AS publisher_clean, appid, estimated_revenue FROM games WHERE appid IS NOT NULL),
+drawn AS (
+  SELECT DISTINCT publisher_clean, l.appid, fandom_name FROM listed l JOIN matched m ON l.appid = m.appid),
+fans AS (
+  SELECT publisher_clean, count(DISTINCT w) AS fan_works
+  FROM drawn JOIN work_fandoms f ON f.name = fandom_name GROUP BY ALL),
+found AS (
+  SELECT publisher_clean, count(DISTINCT appid) AS matched_games, count(DISTINCT fandom_name) AS fandoms
+  FROM drawn GROUP BY ALL)
+SELECT l.publisher_clean, count(DISTINCT appid) AS games, coalesce(any_value(matched_games), 0) AS matched_games,
+       sum(estimated_revenue) AS total_revenue, coalesce(any_value(fandoms), 0) AS fandoms,
+       coalesce(any_value(fan_works), 0) AS fan_works
+FROM listed l LEFT JOIN found f ON f.publisher_clean = l.publisher_clean
+LEFT JOIN fans w ON w.publisher_clean = l.publisher_clean GROUP BY l.publisher_clean"""
+
 TOP_FANDOMS_SQL = _with(WORKS_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY fic_count DESC, fandom_name) AS INTEGER) AS rank,
        fandom_name, fic_count, avg_word_count, CAST(cached_count AS DOUBLE) AS cached_count
@@ -645,6 +687,9 @@ BY_QUERY = {
     "works_language_folded": WORKS_LANGUAGE_FOLDED_SQL,
     "fandom_crossovers": FANDOM_CROSSOVERS_SQL,
     "fandom_content_mix": FANDOM_CONTENT_MIX_SQL,
+    "tag_home_fandoms": TAG_HOME_FANDOMS_SQL,
+    "comparable_game_revenue": COMPARABLE_GAME_REVENUE_SQL,
+    "publisher_fan_works": PUBLISHER_FAN_WORKS_SQL,
     "repeated_raw_rows": REPEATED_RAW_ROWS_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
     "explode_page_entries": EXPLODE_PAGE_ENTRIES_SQL,
