@@ -56,14 +56,3 @@ def read_committed(spark: SparkSession, root: str, ledger_path: str, schema: str
 def latest_committed(spark: SparkSession, ledger_path: str) -> int | None:
     row = committed(spark, ledger_path).agg(F.max("batch_id").alias("m")).first()
     return None if row is None else row["m"]
-
-
-def next_id(spark: SparkSession, ledger_path: str) -> int:
-    """The number of the next batch."""
-    latest = latest_committed(spark, ledger_path)
-    return 0 if latest is None else latest + 1
-
-
-def has_label(spark: SparkSession, ledger_path: str, label: str) -> bool:
-    """Whether a batch of this label is committed."""
-    return not committed(spark, ledger_path).where(F.col("label") == label).isEmpty()
