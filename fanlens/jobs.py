@@ -140,6 +140,12 @@ def tag_home_fandoms(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.tag_home_fandoms(inputs.works, inputs.tags, raw.load_tags_raw(spark, base_dir))
 
 
+def franchise_works(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Works per franchise: fandom tags that are synonyms or share a title, each work once."""
+    inputs = clean_inputs(spark, base_dir)
+    return archive.franchise_works(inputs.works, inputs.tags, inputs.fandoms)
+
+
 def tag_usage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Uses of each archive tag by cleaned works, with type and cached count."""
     works = cleaning.clean_works(raw.load_works_raw(spark, base_dir))
@@ -274,8 +280,9 @@ ANALYSIS_RESULT_COLUMNS = [
 
 
 def engagement_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flagship: label matched games by rating and engagement; write the table."""
-    table = build_analysis(spark, clean_inputs(spark, base_dir))
+    """Flagship: label matched games by rating and engagement; replace the stored table
+    ``engagement_analysis`` in the shared folder."""
+    table = replace_table(label_matches(clean_inputs(spark, base_dir)), stored_path(spark, "engagement_analysis"))
     return table.select(*ANALYSIS_RESULT_COLUMNS)
 
 
@@ -647,6 +654,12 @@ def publisher_fan_works(spark: SparkSession, base_dir: str) -> DataFrame:
     return market.publisher_fan_works(inputs.games, matches, inputs.works, inputs.tags)
 
 
+def engagement_by_game_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which kinds of games win high ratings, fan engagement and revenue, by the tags players gave them."""
+    table = label_matches(clean_inputs(spark, base_dir))
+    return market.engagement_by_game_tag(table, market.game_tags(raw.load_game_lines(spark, base_dir)))
+
+
 def revenue_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
     """How revenue goes with fan works once price and rating are accounted for."""
     return market.revenue_drivers(build_analysis(spark, clean_inputs(spark, base_dir)))

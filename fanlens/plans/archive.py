@@ -10,10 +10,11 @@ meets the tag table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanlens.functions.columns import to_number
+from fanlens.functions.columns import normalize_title, to_number
+from fanlens.operators.components import components
 from fanlens.operators.skew import lookup_join, stored_lookup_join
 from fanlens.session import cut_lineage
 
@@ -129,19 +130,21 @@ def synonym_fandom_tags(fandom_tags: DataFrame, roots: DataFrame,
         "cached_count", "merger_id")
 
 
-def tag_sets(works: DataFrame, tags: DataFrame) -> DataFrame:
-    """What works are tagged with: (works, names) for each set of ``name`` values.
+def tag_sets(works: DataFrame, tags: DataFrame, totals: dict[str, Column] | None = None) -> DataFrame:
+    """What works are tagged with: (works, names) for each set of ``name`` values, with the
+    aggregates over these works that ``totals`` names.
 
     ``tags`` has (id, name), where a name can be any value; tokens that name no tag drop
     out, and a name counts once however many of its tokens a work has. Works with equal
     token lists are counted first. Tokens that very many works have, ratings and popular
     fandoms, then find their tag without a shuffle.
     """
-    lists = cut_lineage(works.groupBy("tags").agg(F.count(F.lit(1)).alias("works")), "tag_lists")
-    tokens = lists.select(F.unhex(F.md5("tags")).alias("list"), "works",
+    counted = {"works": F.count(F.lit(1)), **(totals or {})}
+    lists = cut_lineage(works.groupBy("tags").agg(*[total.alias(n) for n, total in counted.items()]), "tag_lists")
+    tokens = lists.select(F.unhex(F.md5("tags")).alias("list"), *counted,
                           F.explode(F.array_distinct(F.split("tags", r"\+", -1))).alias("tag_id"))
     named = stored_lookup_join(tokens, tags.select(F.col("id").alias("_id"), "name"), "tag_id", "_id")
-    return named.groupBy("list", "works").agg(F.collect_set("name").alias("names")).select("works", "names")
+    return named.groupBy("list", *counted).agg(F.collect_set("name").alias("names")).drop("list")
 
 
 def fandom_crossovers(works: DataFrame, fandom_tags: DataFrame) -> DataFrame:
@@ -221,3 +224,45 @@ def tag_home_fandoms(works: DataFrame, fandom_tags: DataFrame, tags_raw: DataFra
         F.col("tag.id").alias("tag_id"), F.col("tag.type").alias("tag_type"), F.col("tag.name").alias("tag_name"),
         "works", F.col("home.fandom").alias("home_fandom"), home_works.alias("home_works"),
         (home_works / F.col("works")).alias("share"))
+
+
+def franchise_tags(fandom_tags: DataFrame) -> DataFrame:
+    """The franchise of each fandom tag: (id, name, franchise), where ``franchise`` is the title key
+    that stands for it.
+
+    Tags belong together if they share a title, or if one was merged into the other, directly or
+    through further tags. Tags with one title are a single node of the search for components. A
+    title without Latin letters or digits has an empty key, so such tags only share a title if their names are equal.
+    """
+    key = normalize_title("name")
+    # Title keys never hold an equals sign.
+    titled = cut_lineage(fandom_tags.select(
+        "id", "name", "merger_id", F.when(key == "", F.concat(F.lit("="), "name")).otherwise(key).alias("title")), "titles")
+    homes = titled.groupBy("id").agg(F.min("title").alias("home"))
+    merged = lookup_join(titled.where("merger_id is not null").select("title", "merger_id"),
+                         homes.withColumnRenamed("id", "_id"), "merger_id", "_id").select("title", "home")
+    repeated = titled.join(homes, "id").select("title", "home")  # an id listed with several names
+    roots = components(merged.union(repeated).where("title != home")).withColumnRenamed("id", "title")
+    return titled.join(roots, "title", "left").select("id", "name", F.coalesce("root", "title").alias("franchise"))
+
+
+def franchise_works(works: DataFrame, fandom_tags: DataFrame, fandoms: DataFrame) -> DataFrame:
+    """Works per franchise, see :func:`franchise_tags`: (franchise_id, main_fandom, tags, works,
+    avg_word_count).
+
+    A work counts once, however many of the franchise's tags it has. ``franchise_id`` is the smallest
+    tag id, and ``main_fandom`` the name with the most works in the roll-up ``fandoms``, ties going to
+    the first by code points. ``tags`` includes unused ones; franchises without works are left out.
+    """
+    placed = cut_lineage(franchise_tags(fandom_tags), "franchise_tags")
+    words = to_number("word_count")
+    sets = tag_sets(works, placed.select("id", F.col("franchise").alias("name")),
+                    {"wc_sum": F.sum(words), "wc_n": F.count(words)})
+    counted = sets.select(F.explode("names").alias("franchise"), "works", "wc_sum", "wc_n").groupBy("franchise").agg(
+        F.sum("works").alias("works"), F.sum("wc_sum").alias("wc_sum"), F.sum("wc_n").alias("wc_n"))
+    ids = placed.groupBy("franchise").agg(F.min("id").alias("franchise_id"), F.countDistinct("id").alias("tags"))
+    names = placed.select("franchise", F.col("name").alias("fandom_name")).distinct().join(fandoms, "fandom_name")
+    main = names.groupBy("franchise").agg(F.min(F.struct(-F.col("fic_count"), "fandom_name"))["fandom_name"].alias("main_fandom"))
+    return counted.join(ids, "franchise").join(main, "franchise").select(
+        "franchise_id", "main_fandom", "tags", "works",
+        F.when(F.col("wc_n") > 0, F.col("wc_sum") / F.col("wc_n")).alias("avg_word_count"))

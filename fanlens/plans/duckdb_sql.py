@@ -174,7 +174,7 @@ FROM fandoms"""
 
 # Each work's tags and fandoms, once each; equal works are told apart by their row.
 WORK_SETS_CTE = """
-work_rows AS (SELECT row_number() OVER () AS w, tags FROM works_clean),
+work_rows AS (SELECT row_number() OVER () AS w, tags, word_count FROM works_clean),
 work_tokens AS (SELECT DISTINCT w, unnest(string_split(tags, '+')) AS id FROM work_rows),
 work_fandoms AS (SELECT DISTINCT w, t.name FROM work_tokens k JOIN tags_clean t ON k.id = t.id),
 fandom_sizes AS (SELECT name, count(*) AS n FROM work_fandoms GROUP BY name)"""
@@ -209,6 +209,28 @@ SELECT t.id AS tag_id, t.type AS tag_type, t.name AS tag_name, works, fandom AS
        coalesce(n, 0) AS home_works, coalesce(n, 0)::DOUBLE / works AS share
 FROM totals t LEFT JOIN homes h ON h.id = t.id AND h.type = t.type AND h.name IS NOT DISTINCT FROM t.name"""
 
+# Tags are linked through their title and their mergers; each title reaches all titles of its franchise.
+FRANCHISE_WORKS_SQL = _with(WORKS_CTE, WORK_SETS_CTE).replace("WITH ", "WITH RECURSIVE ", 1) + """
+, titled AS (
+  SELECT id, name, merger_id, coalesce(nullif(""" + norm("name") + """, ''), '=' || name) AS title FROM tags_clean),
+merged AS (SELECT a.title AS one, b.title AS other FROM titled a JOIN titled b ON a.merger_id = b.id OR a.id = b.id),
+links AS (SELECT one, other FROM merged UNION SELECT other, one FROM merged),
+reached AS (
+  SELECT title AS start, title AS title FROM titled
+  UNION SELECT start, l.other FROM reached r JOIN links l ON l.one = r.title),
+placed AS (
+  SELECT id, name, franchise FROM titled JOIN
+    (SELECT start, min(title) AS franchise FROM reached GROUP BY start) ON start = title),
+sizes AS (SELECT franchise, min(id) AS franchise_id, count(DISTINCT id) AS tags FROM placed GROUP BY franchise),
+main AS (
+  SELECT franchise, fandom_name FROM (SELECT DISTINCT franchise, name FROM placed) JOIN fandoms ON name = fandom_name
+  QUALIFY row_number() OVER (PARTITION BY franchise ORDER BY fic_count DESC, fandom_name) = 1),
+carried AS (SELECT DISTINCT w, franchise FROM work_tokens JOIN placed USING (id))
+SELECT franchise_id, any_value(fandom_name) AS main_fandom, any_value(sizes.tags) AS tags, count(*) AS works,
+       avg(""" + number("word_count") + """) AS avg_word_count
+FROM carried JOIN work_rows USING (w) JOIN sizes USING (franchise) JOIN main USING (franchise)
+GROUP BY franchise_id"""
+
 COMPARABLE_GAME_REVENUE_SQL = _with(*_ALL) + """
 , paid AS (
   SELECT appid, price_usd, rating, estimated_revenue,
@@ -238,6 +260,19 @@ SELECT l.publisher_clean, count(DISTINCT appid) AS games, coalesce(any_value(mat
 FROM listed l LEFT JOIN found f ON f.publisher_clean = l.publisher_clean
 LEFT JOIN fans w ON w.publisher_clean = l.publisher_clean GROUP BY l.publisher_clean"""
 
+_COMPLETE_RECORD = " AND ".join(f"j->>'$.{field}' IS NOT NULL" for field in [
+    "appid", "name", "developer", "publisher", "price", "initialprice", "discount", "owners", "average_forever",
+    "average_2weeks", "median_forever", "median_2weeks", "ccu", "positive", "negative"])
+
+ENGAGEMENT_BY_GAME_TAG_SQL = _with(*_ALL) + """
+, game_tags AS (
+  SELECT DISTINCT """ + integer("j->>'$.appid'") + """ AS appid, unnest(json_keys(j, '$.tags')) AS game_tag
+  FROM records WHERE json_type(j, '$.tags') = 'OBJECT' AND """ + _COMPLETE_RECORD + """)
+SELECT game_tag, count(*) AS games, sum(is_top_rated)::BIGINT AS top_rated_games,
+       sum(is_high_female_engagement)::BIGINT AS high_engagement_games,
+       avg(estimated_revenue) FILTER (price_usd > 0) AS avg_estimated_revenue
+FROM analysis LEFT JOIN game_tags USING (appid) GROUP BY game_tag"""
+
 TOP_FANDOMS_SQL = _with(WORKS_CTE) + """
 SELECT CAST(row_number() OVER (ORDER BY fic_count DESC, fandom_name) AS INTEGER) AS rank,
        fandom_name, fic_count, avg_word_count, CAST(cached_count AS DOUBLE) AS cached_count
@@ -690,6 +725,8 @@ BY_QUERY = {
     "tag_home_fandoms": TAG_HOME_FANDOMS_SQL,
     "comparable_game_revenue": COMPARABLE_GAME_REVENUE_SQL,
     "publisher_fan_works": PUBLISHER_FAN_WORKS_SQL,
+    "franchise_works": FRANCHISE_WORKS_SQL,
+    "engagement_by_game_tag": ENGAGEMENT_BY_GAME_TAG_SQL,
     "repeated_raw_rows": REPEATED_RAW_ROWS_SQL,
     "stage_row_counts": STAGE_ROW_COUNTS_SQL,
     "explode_page_entries": EXPLODE_PAGE_ENTRIES_SQL,

@@ -6,8 +6,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fanlens.functions.columns import to_integer
+from fanlens.functions.records import is_json_object, parse_game_record, variant_kind
 from fanlens.operators.nearest import nearest
 from fanlens.plans.archive import tag_sets
+from fanlens.schemas import GAME_ANALYTIC_FIELDS
 from fanlens.session import cut_lineage
 
 
@@ -62,6 +65,36 @@ def publisher_fan_works(games: DataFrame, matches: DataFrame, works: DataFrame,
             .select("publisher_clean", "games", "matched_games", "total_revenue", "fandoms", "fan_works"))
 
 
+def game_tags(lines: DataFrame) -> DataFrame:
+    """Distinct (appid, game_tag) of the export's complete records: the field names of ``tags``.
+
+    A ``tags`` field that isn't an object gives none, and the last value of a repeated field counts;
+    the session is set to parse such records. All records of a game add to its tags.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    fields = F.map_entries(F.from_json("line", "map<string,variant>"))
+    tags = F.try_element_at(F.filter(fields, lambda field: field["key"] == "tags"), F.lit(-1))["value"]
+    records = lines.where(is_json_object("line")).select(parse_game_record("line").alias("r"), tags.alias("tags"))
+    complete = records.na.drop(subset=[f"r.{name}" for name in GAME_ANALYTIC_FIELDS]).where(variant_kind(F.col("tags")) == "OBJECT")
+    names = F.map_keys(F.try_variant_get("tags", "$", "map<string,variant>"))
+    return complete.select(to_integer("r.appid").alias("appid"), F.explode(names).alias("game_tag")).where(
+        "appid is not null").distinct()
+
+
+def engagement_by_game_tag(analysis: DataFrame, tags: DataFrame) -> DataFrame:
+    """What kinds of games do well: (game_tag, games, top_rated_games, high_engagement_games,
+    avg_estimated_revenue) over the labelled games of each tag.
+
+    A game counts under each of its tags; those without any come under null. Revenue is the mean over
+    paid games.
+    """
+    tagged = analysis.join(tags, "appid", "left")
+    return tagged.groupBy("game_tag").agg(
+        F.count(F.lit(1)).alias("games"), F.sum(F.col("is_top_rated").cast("bigint")).alias("top_rated_games"),
+        F.sum(F.col("is_high_female_engagement").cast("bigint")).alias("high_engagement_games"),
+        F.avg(F.when(F.col("price_usd") > 0, F.col("estimated_revenue"))).alias("avg_estimated_revenue"))
+
+
 TERMS = ["ln_fic_count", "ln_price_usd", "rating"]
 DEPENDENT = 1e-10  # smallest eigenvalue of the terms' correlations at which they count as independent
 

@@ -5,6 +5,7 @@ All games, works and figures are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import math
 import random
 
@@ -13,6 +14,7 @@ import pytest
 
 from fanlens.operators.nearest import nearest
 from fanlens.plans import market
+from fanlens.schemas import GAME_ANALYTIC_FIELDS
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -74,3 +76,22 @@ def test_revenue_fit_matches_least_squares(spark):
 def test_revenue_fit_of_dependent_terms_is_null(spark, rows):
     got = market.revenue_drivers(spark.createDataFrame(rows, FIT)).collect()
     assert [(r["coefficient"], r["std_error"], r["games"]) for r in got] == [(None, None, len(rows))] * 4
+
+
+def test_engagement_of_games_by_their_tags(spark):
+    fields = {name: 1 for name in GAME_ANALYTIC_FIELDS}
+
+    def line(appid, tags, **other):
+        return json.dumps(fields | {"appid": appid} | other)[:-1] + f"{tags}}}"
+
+    lines = [line(1, ', "tags": {"RPG": 5, "rpg ": null}'), line("1", ', "tags": {"War": {"a": 1}, "War": 2}'),
+             line(1, ', "tags": {"RPG": 1}'), line(1, ', "tags": {"Lost": 1}', name=None), line(2, ', "tags": "{\\"RPG\\": 1}"'),
+             line(3, ', "tags": {"RPG": 1}, "tags": []'), line(4, ""), line("x", ', "tags": {"RPG": 1}'), "", '{"tags"',
+             line(5, ', "tags": {}, "tags": {"RPG": 2}')]
+    tags = market.game_tags(spark.createDataFrame([(text,) for text in lines], "line string"))
+    assert sorted(map(tuple, tags.collect())) == [(1, "RPG"), (1, "War"), (1, "rpg "), (5, "RPG")]
+    labelled = spark.createDataFrame(
+        [(1, 1, 0, 5.0, 10.0), (5, 0, 1, 0.0, 0.0), (2, 1, 1, 1.0, None), (None, 0, 0, 1.0, 4.0)],
+        "appid long, is_top_rated int, is_high_female_engagement int, price_usd double, estimated_revenue double")
+    assert {tuple(r) for r in market.engagement_by_game_tag(labelled, tags).collect()} == {
+        ("RPG", 2, 1, 1, 10.0), ("War", 1, 1, 0, 10.0), ("rpg ", 1, 1, 0, 10.0), (None, 2, 1, 1, 4.0)}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from fanlens.plans import archive, catalogue, matching, profiling
 
 TAGS = "id string, name string, cached_count string"
@@ -89,3 +91,18 @@ def test_fandoms_that_share_works(spark):
         ("Ash", "Frost", 3, 3 / 5), ("Ash", "é", 2, 2 / 4), ("Frost", "é", 1, 1 / 5)}
     assert _rows(archive.fandom_content_mix(works, tags, raw_tags)) == {
         ("Ash", "Rating", "Teen", 2, 2 / 4), ("Frost", "Rating", "Teen", 3, 3 / 4)}
+
+
+def test_works_of_franchises_count_once(spark):
+    tags = spark.createDataFrame([
+        ("1", "Frost", None), ("2", "FROST (Game)", None), ("3", "Old Frost", "2"), ("4", "Ancient Frost", "3"),
+        ("5", "霜", None), ("6", "灰", None), ("7", "灰", "99"), ("8", "Elm", "8"), ("9", "Unused", None), ("10", "Elm!", None),
+        ("11", "Ash", None), ("11", "Oak", None)], "id string, name string, merger_id string")
+    works = spark.createDataFrame([
+        ("1+2+4", "10"), ("1+2+4", "20"), ("4+5", "x"), ("6", "7"), ("7+6+6", "9"), ("8+12", "x"), ("11", "4")],
+        "tags string, word_count string")
+    fandoms = archive.fandom_rollup(works, tags.withColumn("cached_count", F.lit("1")))
+    assert _rows(archive.franchise_works(works, tags, fandoms)) == {
+        ("1", "Ancient Frost", 4, 3, 15.0), ("5", "霜", 1, 1, None), ("6", "灰", 2, 2, 8.0), ("10", "Elm", 2, 1, None),
+        ("11", "Ash", 1, 1, 4.0)}
+    assert _rows(archive.franchise_works(works.limit(0), tags, fandoms)) == set()
