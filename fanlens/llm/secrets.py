@@ -57,6 +57,21 @@ class Language(NamedTuple):
     words: frozenset[str]
 
 
+def _most_frequent(totals: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``n``, ``most`` at most; counts within about 1 % are in or out together.
+
+    Only the sizes of a few thousand classes of counts reach the driver to find where to stop.
+    """
+    step = F.floor(F.log2("n") * 64)
+    taken, least = 0, None
+    for row in totals.groupBy(step.alias("step")).agg(F.count("*").alias("size")).orderBy(F.desc("step")).collect():
+        taken += row["size"]
+        if taken > most:
+            break
+        least = row["step"]
+    return totals.where(step >= F.lit(least))
+
+
 def learn_language(docs: DataFrame) -> Language:
     """Count character transitions and words over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,16 +91,14 @@ def learn_language(docs: DataFrame) -> Language:
         yield pa.RecordBatch.from_arrays([pa.array([f"#{i}" for i in found], pa.string()), pa.array(pairs[found])],
                                          names=["key", "n"])
 
-    totals = docs.select("text").mapInArrow(count, "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    totals = cut_lineage(docs.select("text").mapInArrow(count, "key string, n bigint").groupBy("key").agg(F.sum("n").alias("n")),
+                         "language-counts")
     is_pair = F.col("key").startswith("#")
-    rows = totals.where(is_pair | (F.col("n") > 3)).withColumn("rank", F.when(is_pair, F.lit(2**62)).otherwise(F.col("n"))).orderBy(
-        F.desc("rank"), "key").limit((1 << 14) + DICTIONARY_WORDS).collect()
     counts = np.ones(1 << 14)
-    for row in rows:
-        if row["key"].startswith("#"):
-            counts[int(row["key"][1:])] += row["n"]
+    for row in totals.where(is_pair).collect():
+        counts[int(row["key"][1:])] += row["n"]
     counts = counts.reshape(128, 128)
-    words = [r["key"] for r in rows if not r["key"].startswith("#")][:DICTIONARY_WORDS]
+    words = [r["key"] for r in _most_frequent(totals.where(~is_pair & (F.col("n") > 3)), DICTIONARY_WORDS).collect()]
     return Language(np.log(counts / counts.sum(axis=1, keepdims=True)), frozenset(words))
 
 

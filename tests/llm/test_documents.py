@@ -379,3 +379,10 @@ def test_words_count_over_all_documents(spark):
     # Each partition has the word once.
     docs = spark.createDataFrame([(i, f"thinly {'x' * (i + 3)}") for i in range(8)], "doc_id int, text string").repartition(8)
     assert secrets.learn_language(docs).words == {"thinly"}
+
+
+def test_most_frequent_words(spark):
+    totals = spark.createDataFrame([("a", 900), ("b", 70), ("c", 70), ("d", 5)], "key string, n bigint")
+    found = [{r["key"] for r in secrets._most_frequent(totals, most).collect()} for most in range(5)]
+    assert found == [set(), {"a"}, {"a"}, {"a", "b", "c"}, {"a", "b", "c", "d"}]
+    assert secrets._most_frequent(totals.limit(0), 3).count() == 0
