@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fanlens.functions.columns import to_integer
 from fanlens.functions.records import is_json_object, parse_game_record, variant_kind
 from fanlens.operators.nearest import nearest
-from fanlens.plans.archive import tag_sets
+from fanlens.plans.archive import numbered, tag_sets
 from fanlens.schemas import GAME_ANALYTIC_FIELDS
 from fanlens.session import cut_lineage
 
@@ -40,31 +40,60 @@ def publisher_fan_works(games: DataFrame, matches: DataFrame, works: DataFrame,
     games, matched_games, total_revenue, fandoms, fan_works).
 
     Publishers are compared in lower case. A work counts once for a publisher, however many of its
-    fandoms the work names. Publishers with the same set of fandoms are counted together, so a fandom
-    that very many games match doesn't multiply its works by their publishers.
+    fandoms the work names: the works of a publisher's fandoms are added up, less the repeats that
+    :func:`repeated_works` finds. So a fandom that very many games match doesn't multiply its works by
+    their publishers.
     """
     listed = cut_lineage(
         games.where(F.col("appid").isNotNull())
         .select(F.lower("publisher").alias("publisher_clean"), "appid", "estimated_revenue").distinct(), "listed_games")
     apps = listed.groupBy("publisher_clean", "appid").agg(F.sum("estimated_revenue").alias("revenue"))
     earned = apps.groupBy("publisher_clean").agg(F.count(F.lit(1)).alias("games"), F.sum("revenue").alias("total_revenue"))
-    matched = apps.select("publisher_clean", "appid").join(matches.select("appid", "fandom_name").distinct(), "appid")
-    names = F.array_sort(F.collect_set("fandom_name"))
-    drawn = cut_lineage(
-        matched.groupBy("publisher_clean").agg(F.countDistinct("appid").alias("matched_games"), names.alias("names"))
-        .withColumn("fandom_set", F.md5(F.to_json("names"))), "publisher_fandoms")
-    sets = drawn.select("fandom_set", F.explode("names").alias("name")).distinct()
-    tags = fandom_tags.select("id", "name").join(sets, "name").select("id", F.col("fandom_set").alias("name"))
-    counted = (tag_sets(works, tags).select("works", F.explode("names").alias("fandom_set"))
-               .groupBy("fandom_set").agg(F.sum("works").alias("fan_works")))
-    found = drawn.join(counted, "fandom_set", "left").select(
-        F.col("publisher_clean").alias("_publisher"), "matched_games", F.size("names").cast("bigint").alias("fandoms"),
-        "fan_works")
+    publishers = numbered(apps, "publisher_clean").withColumnRenamed("number", "publisher")
+    matched = cut_lineage(
+        apps.join(publishers, apps["publisher_clean"].eqNullSafe(publishers["publisher_clean"]))
+        .select("publisher", "appid").join(matches.select("appid", "fandom_name").distinct(), "appid"), "matched_games")
+    names = numbered(matched, "fandom_name").withColumnRenamed("number", "fandom")
+    drawn = cut_lineage(matched.join(names, "fandom_name").select("publisher", "fandom").distinct(), "publisher_fandoms")
+    tags = fandom_tags.join(names, F.col("name") == F.col("fandom_name")).select("id", F.col("fandom").alias("name"))
+    sets = cut_lineage(tag_sets(works, tags).groupBy(F.array_sort("names").alias("names"))
+                       .agg(F.count(F.lit(1)).alias("works")), "fandom_sets")
+    single = sets.select(F.explode("names").alias("fandom"), "works").groupBy("fandom").agg(F.sum("works").alias("works"))
+    every = drawn.join(single, "fandom", "left").groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("fandoms"), F.coalesce(F.sum("works"), F.lit(0)).alias("all_works"))
+    found = (matched.groupBy("publisher").agg(F.countDistinct("appid").alias("matched_games"))
+             .join(every, "publisher").join(repeated_works(sets, drawn), "publisher", "left")
+             .join(publishers, "publisher")
+             .select(F.col("publisher_clean").alias("_publisher"), "matched_games", "fandoms",
+                     (F.col("all_works") - F.coalesce("repeats", F.lit(0))).alias("fan_works")))
     return (earned.join(found, F.col("publisher_clean").eqNullSafe(F.col("_publisher")), "left")
             .na.fill(0, ["matched_games", "fandoms", "fan_works"])
             .select("publisher_clean", "games", "matched_games", "total_revenue", "fandoms", "fan_works"))
 
 
+def repeated_works(sets: DataFrame, drawn: DataFrame) -> DataFrame:
+    """How often works were counted again for a publisher that has several of their fandoms: (publisher, repeats).
+
+    ``sets`` has (names, works), the number of works for each sorted set of fandoms, and ``drawn`` (publisher,
+    fandom). Only pairs of fandoms that works share are looked up, from the side of the fandom with fewer
+    publishers. A set that has n fandoms of a publisher gives n * (n - 1) / 2 pairs and n - 1 repeats.
+    """
+    first = sets.where(F.size("names") > 1).select("names", "works", F.posexplode("names").alias("at", "a"))
+    pairs = first.select("names", "works", "a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("b"))
+    spread = drawn.groupBy("fandom").agg(F.count(F.lit(1)).alias("n"))
+    shared = pairs.select("a", "b").distinct()
+    for side in ("a", "b"):
+        shared = shared.join(spread.select(F.col("fandom").alias(side), F.col("n").alias(f"n_{side}")), side)
+    fewer = F.col("n_a") <= F.col("n_b")
+    shared = shared.select("a", "b", F.when(fewer, F.col("a")).otherwise(F.col("b")).alias("fandom"),
+                           F.when(fewer, F.col("b")).otherwise(F.col("a")).alias("other"))
+    both = (shared.join(drawn, "fandom").select("a", "b", "publisher", F.col("other").alias("fandom"))
+            .join(drawn, ["publisher", "fandom"]).select("a", "b", "publisher"))
+    counted = pairs.join(both, ["a", "b"]).groupBy("publisher", "names", "works").agg(F.count(F.lit(1)).alias("n"))
+    repeats = ((F.sqrt(8 * F.col("n") + 1) - 1) / 2).cast("bigint")
+    return counted.groupBy("publisher").agg(F.sum(F.col("works") * repeats).alias("repeats"))
+
+
 def game_tags(lines: DataFrame) -> DataFrame:
     """Distinct (appid, game_tag) of the export's complete records: the field names of ``tags``.
 

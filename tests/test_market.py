@@ -14,6 +14,7 @@ import pytest
 
 from fanlens.operators.nearest import nearest
 from fanlens.plans import market
+from fanlens.plans.archive import tag_sets
 from fanlens.schemas import GAME_ANALYTIC_FIELDS
 
 
@@ -51,6 +52,32 @@ def test_publishers_count_each_work_once(spark):
     assert got == {("elm", 2, 2, 7.0, 2, 4), ("oak", 1, 1, None, 1, 2), ("", 1, 0, 1.0, 0, 0)}
 
 
+def test_publishers_of_one_fandom_do_not_multiply_its_works(spark, monkeypatch):
+    rng = random.Random(3)
+    fandoms = [f"Fandom {i}" for i in range(7)]
+    games = [(i, rng.choice(["Elm", "elm", "Oak", "Fir", "Yew", None]), float(i)) for i in range(40)]
+    matches = [(i, rng.choice(fandoms[:2] * 3 + fandoms)) for i in range(36)]
+    works = [rng.sample(range(8), rng.randint(1, 6)) for _ in range(200)]  # tag 7 has no fandom
+    tag_rows = []
+
+    def recorded(works, tags):
+        tag_rows.append(tags.count())
+        return tag_sets(works, tags)
+
+    monkeypatch.setattr(market, "tag_sets", recorded)
+    got = market.publisher_fan_works(
+        spark.createDataFrame(games, "appid bigint, publisher string, estimated_revenue double"),
+        spark.createDataFrame(matches, "appid bigint, fandom_name string"),
+        spark.createDataFrame([("+".join(map(str, w)),) for w in works], "tags string"),
+        spark.createDataFrame([(str(i), name) for i, name in enumerate(fandoms)], "id string, name string"))
+    own = {}
+    for appid, publisher, _ in games:
+        own.setdefault(publisher and publisher.lower(), set()).update(int(f[-1]) for a, f in matches if a == appid)
+    assert {r["publisher_clean"]: (r["fandoms"], r["fan_works"]) for r in got.collect()} == {
+        p: (len(f), sum(bool(f & set(w)) for w in works)) for p, f in own.items()}
+    assert tag_rows == [len({f for _, f in matches})]
+
+
 FIT = "fic_count bigint, price_usd double, rating double, estimated_revenue double"
 
 
