@@ -93,6 +93,30 @@ def test_fandoms_that_share_works(spark):
         ("Ash", "Rating", "Teen", 2, 2 / 4), ("Frost", "Rating", "Teen", 3, 3 / 4)}
 
 
+def _name_types(monkeypatch):
+    """The types of the names that are looked up for each work's tags."""
+    types, plain = [], archive.tag_sets
+
+    def recorded(works, tags, *values):
+        types.append(tags.schema["name"].dataType.simpleString())
+        return plain(works, tags, *values)
+
+    monkeypatch.setattr(archive, "tag_sets", recorded)
+    return types
+
+
+def test_home_fandoms_move_numbers_in_place_of_names(spark, monkeypatch):
+    types = _name_types(monkeypatch)
+    raw = spark.createDataFrame(
+        [("1", "Fandom", "é"), ("2", "Fandom", "z"), ("3", "Fandom", "z"), ("4", "Character", "Ann"), ("5", "Relationship", None),
+         ("6", "Character", "Ann"), ("7", "character", "Bo")], "id string, type string, name string")
+    works = spark.createDataFrame([("1+2+4+4",), ("2+3+4+7",), ("1+4",), ("1+2+6",), ("5+7",), ("4+9",), (None,)], "tags string")
+    assert _rows(archive.tag_home_fandoms(works, raw.where("type = 'Fandom'"), raw)) == {
+        ("4", "Character", "Ann", 4, "z", 2, 0.5), ("5", "Relationship", None, 1, None, 0, 0.0),
+        ("6", "Character", "Ann", 1, "z", 1, 1.0)}
+    assert types == ["bigint"]
+
+
 def test_works_of_franchises_count_once(spark):
     tags = spark.createDataFrame([
         ("1", "Frost", None), ("2", "FROST (Game)", None), ("3", "Old Frost", "2"), ("4", "Ancient Frost", "3"),
