@@ -117,6 +117,14 @@ def test_home_fandoms_move_numbers_in_place_of_names(spark, monkeypatch):
     assert types == ["bigint"]
 
 
+def test_crossovers_move_numbers_in_place_of_names(spark, monkeypatch):
+    types = _name_types(monkeypatch)
+    tags = spark.createDataFrame([("1", "é"), ("2", "Z"), ("3", "a"), ("4", "a")], "id string, name string")
+    works = spark.createDataFrame([("1+2+3",), ("4+3+1",), ("2",), ("3+2+9",)], "tags string")
+    assert _rows(archive.fandom_crossovers(works, tags)) == {("Z", "a", 2, 0.5), ("Z", "é", 1, 0.25), ("a", "é", 2, 2 / 3)}
+    assert types == ["bigint"]
+
+
 def test_works_of_franchises_count_once(spark):
     tags = spark.createDataFrame([
         ("1", "Frost", None), ("2", "FROST (Game)", None), ("3", "Old Frost", "2"), ("4", "Ancient Frost", "3"),
