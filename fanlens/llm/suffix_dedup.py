@@ -4,10 +4,8 @@ Every string of :data:`LENGTH` bytes has anchors: its 24-byte grams with the
 smallest hash. Equal strings have equal anchors at equal places, so only texts
 around equal anchors need comparing. Anchors whose whole surroundings occur in an
 earlier document are settled by hashes. Where surroundings differ, at the edges of
-repeated passages, their bytes are fetched and sorted as suffixes: hashes of
-prefixes and binary search give the common extension of two suffixes, and so their
-order, in a few steps of a mergesort. Common extensions are then checked byte by
-byte.
+repeated passages, their bytes are fetched and sorted as suffixes, and neighbours in
+that order give the common extensions, byte by byte.
 """
 
 from __future__ import annotations
@@ -21,13 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.native_text import one_text_per_id
-from fanlens.llm.words import TextChunk, inverse_powers, mixed, prefix_hashes, span_hashes, text_chunks
+from fanlens.llm.words import TextChunk, mixed, prefix_hashes, span_hashes, text_chunks
 from fanlens.session import cut_lineage
 
 LENGTH = 50
 GRAM = 24
 #: An anchor lies at most so many bytes after the start of a string it stands for.
 REACH = LENGTH - GRAM
+#: Anchors are dealt into parts that stand for about so many bytes of text, as a task holds its part in memory.
+PART_BYTES = 8 << 20
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -142,78 +142,40 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Suffixes:
-    """Suffixes of a byte array, each up to a length, compared by hashes of their prefixes."""
+    """Suffixes of a byte array, each up to a length, held as big-endian numbers of eight bytes."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        self.data, self.starts, self.lengths = data, starts, lengths
-        self.sums = prefix_hashes(data)
-        self.scales = inverse_powers(len(self.sums))
-        # The first eight bytes as a number, which settles most comparisons at once.
-        self.heads = np.zeros(len(starts), np.uint64)
-        for i in range(8):
-            byte = data[np.minimum(starts + i, len(data) - 1)].astype(np.uint64) if len(data) else self.heads
-            self.heads |= np.where(lengths > i, byte, 0).astype(np.uint64) << np.uint64(56 - 8 * i)
+        self.lengths = lengths
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        # The eight bytes from every place on.
+        eights = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
+        masks = np.array([(1 << 64) - (1 << 64 - 8 * n) for n in range(9)], np.uint64)
+        self.words = []
+        for first in range(0, int(lengths.max(initial=0)), 8):
+            word = eights[np.minimum(starts + first, len(data))].astype(np.uint64)
+            self.words.append(word & masks[np.clip(lengths - first, 0, 8)])
 
     def common(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Length of the common beginning of each pair of suffixes."""
-        a, b = self.starts[one], self.starts[other]
-        before_a, before_b, scale_a, scale_b = self.sums[a], self.sums[b], self.scales[a], self.scales[b]
-        low, high = np.zeros(len(one), np.int64), np.minimum(self.lengths[one], self.lengths[other]).astype(np.int64)
-        for _ in range(int(high.max(initial=0)).bit_length()):
-            middle = (low + high + 1) >> 1
-            equal = (self.sums[a + middle] - before_a) * scale_a == (self.sums[b + middle] - before_b) * scale_b
-            np.copyto(low, middle, where=equal)
-            np.copyto(high, middle - 1, where=~equal & (low < high))
-        return low
-
-    def less(self, one: np.ndarray, other: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        """Whether each first suffix comes before the second (or, where asked, equals it)."""
-        before = self.heads[one] < self.heads[other]
-        even = np.flatnonzero(self.heads[one] == self.heads[other])
-        before[even] = self._less_by_hashes(one[even], other[even], or_equal[even])
-        return before
-
-    def _less_by_hashes(self, one: np.ndarray, other: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        shared = self.common(one, other)
-        own, ends = shared == self.lengths[one], shared == self.lengths[other]
-        last = len(self.data) - 1
-        smaller = (self.data[np.minimum(self.starts[one] + shared, last)]
-                   < self.data[np.minimum(self.starts[other] + shared, last)])
-        return np.where(own & ends, or_equal, own | (~ends & smaller))
+        shared, equal = np.zeros(len(one), np.int64), np.ones(len(one), bool)
+        for word in self.words:
+            apart = word[one] ^ word[other]
+            for bits in range(0, 64, 8):
+                shared += equal & (apart < np.uint64(1 << bits))
+            equal &= apart == 0
+        return np.minimum(shared, np.minimum(self.lengths[one], self.lengths[other]))
 
     def order(self) -> np.ndarray:
-        """The suffixes in ascending order, by a mergesort that merges all pairs of runs at once."""
-        size = len(self.starts)
-        order, at = np.arange(size), np.arange(size)
-        width = 1
-        while width < size:
-            run = at // width
-            right = run % 2 == 1
-            low = np.where(right, run - 1, run + 1) * width
-            low = np.minimum(low, size)
-            begin, high = low, np.minimum(low + width, size)
-            while (active := np.flatnonzero(low < high)).size:
-                middle = (low[active] + high[active]) // 2
-                before = self.less(order[middle], order[active], right[active])
-                low, high = low.copy(), high.copy()
-                low[active[before]] = middle[before] + 1
-                high[active[~before]] = middle[~before]
-            merged = np.empty_like(order)
-            merged[run // 2 * 2 * width + at % width + low - begin] = order
-            order, width = merged, width * 2
-        return order
+        """The suffixes in ascending order; of equal ones, the first comes first."""
+        return np.lexsort([self.lengths, *reversed(self.words)])
 
 
 def _classes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes, and the length that each shares with the one before it, checked on the bytes."""
+    """Order of the suffixes, and the length that each shares with the one before it."""
     suffixes = Suffixes(data, starts, lengths)
     order = suffixes.order()
     shared = np.zeros(len(order), np.int64)
     shared[1:] = suffixes.common(order[:-1], order[1:])
-    for step in range(int(shared.max(initial=0))):
-        rows = np.flatnonzero(shared > step)
-        if (data[starts[order[rows]] + step] != data[starts[order[rows - 1]] + step]).any():
-            raise ArithmeticError("two different strings have the same hash")
     return order, shared
 
 
@@ -305,7 +267,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     every = one_text_per_id(docs)
     # Both joins with the texts read them from one shuffle, as they start from the same rows.
     known = every.where("doc_id is not null").select("doc_id", "text")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     listed = known.where("text is not null").mapInArrow(_list_anchors, "gram bigint, place bigint, doc_id bigint")
     settled = cut_lineage(listed.repartition(partitions, F.shiftright("gram", 24))
                           .mapInArrow(_settle, "doc_id bigint, at bigint, open boolean"), "anchors")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -267,6 +268,18 @@ def test_suffixes_sort_like_bytes():
     assert found == sorted(found)
 
 
+def test_memory_of_a_passage_in_many_texts():
+    rng, n = np.random.default_rng(1), 5000  # one passage of made-up letters after different beginnings
+    rows = np.concatenate([rng.integers(97, 123, (n, 26)), np.tile(rng.integers(97, 123, 50), (n, 1))], axis=1).astype(np.uint8)
+    tracemalloc.start()
+    found, before = suffix_dedup.repeated_around(
+        np.zeros(n, np.int64), np.arange(n), np.full(n, 26), rows.ravel(), np.arange(n + 1) * 76)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found[before == 0].tolist()) == set(range(1, n))
+    assert most < 500 * n
+
+
 def test_line_dedup(docs, texts, no_docs, doubled):
     known, expected = set(), {}
     for doc in sorted(i for i in texts if texts[i] is not None):
