@@ -23,10 +23,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fanlens.plans import archive, catalogue, cleaning
 from fanlens.schemas import (CLEAN_WORKS_COLUMNS, GAME_PAGES_SCHEMA, TAGS_RAW_COLUMNS,
                              WORKS_RAW_SCHEMA, all_text)
+from fanlens.session import cut_lineage
 from fanlens.sources import files
 from fanlens.sources.raw import archive_dump
 from fanlens.streaming import incremental, ledger
 
+#: Each batch reads the tags and commits its results, so many small files are taken together.
+BATCH_BYTES = 1 << 30
+
 FIRST_SEEN_COLUMNS = ["appid", "entry_key", "page", "fetched_at", "name", "pos"]
 
 
@@ -37,23 +41,27 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(str(error))
 
 
-def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over a folder of Parquet files (searched recursively, so
-    each delivery may be its own subfolder) or over one file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    each delivery may be its own subfolder) or over one file.
+
+    Batches hold :data:`BATCH_BYTES` of files, however small these are, or ``files_per_batch`` files.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     # A stream takes a single file only by a pattern; this one matches just the source.
     path = source.rstrip("/")
     return reader.option("recursiveFileLookup", "true").parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def read_works_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def read_works_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw works arriving as Parquet files, empty text read as null."""
     stream = parquet_stream(spark, source, WORKS_RAW_SCHEMA, files_per_batch)
     return archive_dump(stream, WORKS_RAW_SCHEMA.fieldNames())
 
 
 def clean_works_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int | None = None) -> None:
     """Clean works as they arrive and append them to a CSV folder exactly once.
     Processes everything available, then stops."""
     cleaned = cleaning.clean_works(read_works_stream(spark, source, files_per_batch))
@@ -68,11 +76,11 @@ def read_clean_works_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def fandom_rollup_stream(spark: SparkSession, source: str, tags_raw: DataFrame,
-                         out_root: str, checkpoint: str, files_per_batch: int = 1) -> None:
+                         out_root: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep the fandom roll-up current while works arrive. Processes
     everything available, then stops; the result table is under ``out_root``."""
     works = cleaning.clean_works(read_works_stream(spark, source, files_per_batch))
-    fandom_tags = cleaning.clean_tags(archive_dump(tags_raw, TAGS_RAW_COLUMNS))
+    fandom_tags = cut_lineage(cleaning.clean_tags(archive_dump(tags_raw, TAGS_RAW_COLUMNS)), "fandom_tags")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Tokens are totalled before they meet the tags. A replayed batch
@@ -100,7 +108,7 @@ def streamed_rollup(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def catalogue_ingest_stream(spark: SparkSession, source: str, out_root: str, checkpoint: str,
-                            files_per_batch: int = 1) -> None:
+                            files_per_batch: int | None = None) -> None:
     """Ingest fetched pages as they arrive, keeping each id's first-seen
     record and quarantining non-object pages. Processes everything
     available, then stops.

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fanlens import jobs
 from fanlens.operators.graph import resolve_links
 from fanlens.plans import archive, catalogue, cleaning
+from fanlens.schemas import TAGS_RAW_SCHEMA, WORKS_RAW_SCHEMA
 from fanlens.sources.raw import archive_dump
-from fanlens.streaming import incremental, streams
+from fanlens.streaming import incremental, ledger, streams
 
 
 def walk(parents: dict[str, str | None]):
@@ -150,6 +151,16 @@ def _fetches():
     return [(1, start + datetime.timedelta(hours=i), b) for i, b in enumerate([*bodies, "<html>busy</html>"])]
 
 
+def test_streamed_rollup_takes_small_files_together(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    rows = [("2020-01-01", "en", "false", "true", "10", "1+2")] * 12
+    spark.createDataFrame(rows, WORKS_RAW_SCHEMA).repartition(6).write.parquet(src)
+    tags = spark.createDataFrame([("1", "Fandom", "Frost", "true", "3", None)], TAGS_RAW_SCHEMA)
+    streams.fandom_rollup_stream(spark, src, tags, out, str(tmp_path / "ckpt"))
+    assert [tuple(r) for r in streams.streamed_rollup(spark, out).collect()] == [("Frost", 12, 10.0, 36.0)]
+    assert len(ledger.committed_ids(spark, f"{out}/_ledger")) == 1
+
+
 def test_page_stream_keeps_earliest_fetch_in_any_order(spark, tmp_path):
     rows = _fetches()
     want = sorted(map(tuple, catalogue.catalogue(spark.createDataFrame(rows, PAGES_SCHEMA)).collect()))
