@@ -30,21 +30,21 @@ _NUMBERED = ("block bigint, value string, row bigint, odd boolean, quoted boolea
              "starts_outside bigint, starts_inside bigint")
 
 
-def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the lines of each block, and its records for a start outside and inside of quotes.
+def _runs(blocks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First line and line after the last of each block in a batch."""
+    edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+    return ((first, end) for first, end in zip(edges[:-1], edges[1:]) if first < end)
 
-    ``quoted`` is whether a line starts inside of quotes if its block starts outside;
-    ``odd`` whether it has an odd number of quotes.
-    """
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each batch with its lines' numbers in their block, and the columns ``odd``, ``quoted`` and ``starts_``
+    of :func:`_number_lines`."""
     current, row, quotes, counts = None, 0, 0, [0, 0]
     for batch in batches:
         blocks = batch.column(0).to_numpy()
         found = pc.count_substring(batch.column(1), '"').to_numpy().astype(np.int64)
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
         rows, quoted, starts = np.zeros(len(blocks), np.int64), np.zeros(len(blocks), bool), np.zeros((2, len(blocks)), np.int64)
-        for first, end in zip(edges[:-1], edges[1:]):
-            if first == end:
-                continue
+        for first, end in _runs(blocks):
             if blocks[first] != current:
                 current, row, quotes, counts = blocks[first], 0, 0, [0, 0]
             own = found[first:end]
@@ -55,12 +55,37 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 starts[side, first:end] = counts[side] + np.cumsum(before == side)
                 counts[side] = int(starts[side, end - 1])
             row, quotes = row + end - first, quotes + int(own.sum())
+        yield batch, rows, found % 2 == 1, quoted, starts
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each block, and its records for a start outside and inside of quotes.
+
+    ``quoted`` is whether a line starts inside of quotes if its block starts outside;
+    ``odd`` whether it has an odd number of quotes.
+    """
+    for batch, rows, odd, quoted, starts in _counted(batches):
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(rows), pa.array(found % 2 == 1), pa.array(quoted),
+            [batch.column(0), batch.column(1), pa.array(rows), pa.array(odd), pa.array(quoted),
              pa.array(starts[0]), pa.array(starts[1])],
             names=["block", "value", "row", "odd", "quoted", "starts_outside", "starts_inside"])
 
 
+def _count_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block: its place, its lines with an odd number of quotes, and its records for either start."""
+    totals: dict[int, list[int]] = {}
+    for batch, _, odd, _, starts in _counted(batches):
+        blocks = batch.column(0).to_numpy()
+        for first, end in _runs(blocks):
+            seen = totals.setdefault(int(blocks[first]), [batch.column(2)[first].as_py(), batch.column(3)[first].as_py(), 0, 0, 0])
+            seen[2] += int(odd[first:end].sum())
+            seen[3:] = starts[:, end - 1].tolist()
+    rows = [(block, *seen) for block, seen in totals.items()]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)],
+                                         names=["block", "file", "start", "odd_lines", "outside", "inside"])
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a file or folder with the file and the place in it at which their block starts."""
     text = spark.read.option("lineSep", "\n").text(path)
@@ -68,17 +93,15 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
                        "value").withColumn("block", F.xxhash64("file", "start"))
 
 
-def _blocks(lines: DataFrame, numbered: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame) -> DataFrame:
     """One row for each block: whether it starts inside of quotes, and the record that it continues."""
-    places = lines.groupBy("block").agg(F.first("file").alias("file"), F.first("start").alias("start"))
-    totals = numbered.groupBy("block").agg(
-        F.count_if("odd").alias("odd_lines"), F.max("starts_outside").alias("outside"), F.max("starts_inside").alias("inside"))
+    totals = lines.select("block", "value", F.xxhash64("file").alias("file"), "start").mapInArrow(
+        _count_records, "block bigint, file bigint, start bigint, odd_lines bigint, outside bigint, inside bigint")
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    sided = places.join(totals, "block").withColumn(
-        "starts_quoted", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)) % 2 == 1)
+    sided = totals.withColumn("starts_quoted", F.coalesce(F.sum("odd_lines").over(earlier), F.lit(0)) % 2 == 1)
     records = F.when(F.col("starts_quoted"), F.col("inside")).otherwise(F.col("outside"))
     last = F.when(records > 0, F.struct(F.col("block").alias("of"), records.alias("record")))
-    return sided.select("block", "file", "start", "starts_quoted", F.last(last, ignorenulls=True).over(earlier).alias("continued"))
+    return sided.select("block", "start", "odd_lines", "starts_quoted", F.last(last, ignorenulls=True).over(earlier).alias("continued"))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +109,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = _lines(spark, path)
     numbered = lines.select("block", "value").mapInArrow(_number_lines, _NUMBERED)
     # A stored table has a known size: while it is small, Spark sends it to all tasks.
-    blocks = cut_lineage(_blocks(lines, numbered), "csv_blocks")
+    blocks = cut_lineage(_blocks(lines), "csv_blocks")
     number = F.when(F.col("starts_quoted"), F.col("starts_inside")).otherwise(F.col("starts_outside"))
     placed = numbered.join(blocks, "block").select(
         "value", "start", "row", "odd", (F.col("quoted") != F.col("starts_quoted")).alias("within"),
@@ -94,10 +117,16 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         ((F.col("start") == 0) & (number == 1)).alias("is_header"))
     kept = placed.where("not is_header")
     whole = kept.where("not within and not odd").select(F.col("value").alias("record"))
-    broken = (kept.where("within or odd").groupBy("key")
-              .agg(F.array_sort(F.collect_list(F.struct("start", "row", "value"))).alias("lines"))
-              .select(F.array_join("lines.value", "\n").alias("record")))
-    return whole.unionByName(broken).select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record != ''")
+    if not blocks.where("odd_lines > 0").isEmpty():  # else no record has several lines
+        whole = whole.unionByName(_broken_records(kept))
+    return whole.select(F.regexp_replace("record", r"\r\z", "").alias("record")).where("record != ''")
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """Records that stand on several lines, put together."""
+    return (lines.where("within or odd").groupBy("key")
+            .agg(F.array_sort(F.collect_list(F.struct("start", "row", "value"))).alias("lines"))
+            .select(F.array_join("lines.value", "\n").alias("record")))
 
 
 def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -114,5 +143,6 @@ def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
     fields = F.from_csv("record", schema.simpleString().removeprefix("struct<").removesuffix(">").replace(":", " "),
                         FIELD_OPTIONS)
-    return csv_records(spark, path).select(fields.alias("r")).select(
-        *[F.nullif(F.col(f"r.c{i}"), F.lit("")).alias(name) for i, name in enumerate(names)])
+    # Unlike a plain column, generated ones are never computed again for each use or filter.
+    return csv_records(spark, path).select(F.inline(F.array(fields))).select(
+        *[F.nullif(F.col(f"c{i}"), F.lit("")).alias(name) for i, name in enumerate(names)])

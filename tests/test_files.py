@@ -125,3 +125,11 @@ def test_replaced_table_is_never_half_written(spark, tmp_path):
     assert current_table(spark, root).count() == 3
     assert replace_table(spark.range(7), root).count() == current_table(spark, root).count() == 7
     assert first.count() == 3
+
+
+def test_quoted_records_are_parsed_once(spark, tmp_path):
+    path = tmp_path / "rows.csv"
+    path.write_text('a,b,c\n"1","x ""y""",\n"2","",z\n')
+    kept = read_quoted_csv(spark, str(path)).where("a is not null and b is not null")
+    assert [tuple(r) for r in kept.collect()] == [("1", 'x "y"', None)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
