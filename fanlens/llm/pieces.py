@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 MARK = "▁"
-#: A Python worker keeps the words of two generations of this size, and so many
+#: During a task, a Python worker keeps the words of two generations of this size, and so many
 #: neighbouring pairs before it starts anew.
 KEPT_WORDS = 150_000
 KEPT_PAIRS = 500_000
@@ -83,6 +83,10 @@ class PieceCodec:
         for value, i in enumerate(vocabulary.byte_ids):
             self.decoded[i] = bytes([value])
 
+    def forget(self) -> None:
+        """Drop the words and pairs met so far."""
+        self.pairs, self.words, self.older = {}, {}, {}
+
     def _halve(self, token: int) -> bool:
         """Merge the entry's own characters; keep the last merge if it makes the entry."""
         symbols = [self.ids.get(c) for c in self.vocabulary.texts[token]]
@@ -176,7 +180,7 @@ _codecs: dict[bytes, PieceCodec] = {}
 
 
 def codec_of(vocabulary: Vocabulary, key: bytes) -> PieceCodec:
-    """The process's codec of a vocabulary, with the words it has met before."""
+    """The process's codec of a vocabulary."""
     if key not in _codecs:
         _codecs.clear()
         _codecs[key] = PieceCodec(vocabulary)
@@ -216,6 +220,7 @@ def encode_documents(docs: DataFrame, model_path: str, keep: bool = True) -> Dat
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0)] + [pa.array(v, kind) for v, kind in zip(columns, kinds)],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "decoded"][:1 + len(columns)])
+        codec.forget()  # Spark keeps the process for later tasks, which may need its memory
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     if keep:

@@ -242,6 +242,18 @@ def test_piece_ids_equal_the_library(docs, texts, no_docs):
     assert len(rows) == len(texts) and pieces.encode_documents(no_docs, path).count() == 0
 
 
+def test_idle_processes_hold_no_words(spark, docs):
+    pieces.encode_documents(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).count()
+
+    def held(batches):
+        for _ in batches:
+            pass
+        codecs = pieces._codecs.values()
+        yield pa.RecordBatch.from_arrays([pa.array([sum(len(c.words) + len(c.pairs) for c in codecs)])], names=["n"])
+
+    assert {r["n"] for r in spark.range(0, 16, 1, 16).mapInArrow(held, "n bigint").collect()} == {0}
+
+
 def test_repeated_bytes(docs, texts, no_docs, doubled):
     known, expected = set(), {}
     for doc in sorted(texts):
