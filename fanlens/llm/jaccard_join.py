@@ -69,12 +69,12 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for s in shingle_sets(batch.column(0), words) if len(s)]
-            if sets:
-                hashes, counts = np.unique(np.concatenate(sets), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[counts > 1].view(np.int64)), pa.array(counts[counts > 1].astype(np.int64))],
-                    names=["shingle", "n"])
+            hashes = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), words)])
+            hashes.sort()
+            # Most shingles are met once; only the others are copied.
+            again, counts = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(again.view(np.int64)), pa.array(counts.astype(np.int64) + 1)],
+                                             names=["shingle", "n"])
 
     counts = cut_lineage(texts.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle")
                          .agg(F.sum("n").alias("n")), "shingle-counts")
@@ -125,6 +125,7 @@ def _signatures(docs: DataFrame, frequent: np.ndarray, alike: Likeness) -> DataF
                  pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary()),
                  pa.array(folds, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_hash", "prefix", "sketch", "folds"])
+        pa.default_memory_pool().release_unused()  # the process outlives its task
 
     return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, set_hash bigint, prefix array<bigint>, "
                                 "sketch binary, folds array<bigint>")

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fanlens.llm.native_text import word_count
@@ -88,6 +89,11 @@ def _blocks(words: int) -> int:
     return -(-words // BLOCK_WORDS)
 
 
+def _table(spark: SparkSession, rows: list[tuple], **kinds: pa.DataType) -> DataFrame:
+    """Rows as a DataFrame. As Arrow data they are read without Python workers, which would stay and hold memory."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], pa.schema(kinds)))
+
+
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     """Decide how much of each document the mix takes.
 
@@ -110,9 +116,9 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     sizes = [size for _, size in totals]
     targets = capped_targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(sizes))], TOTAL_SHARE * sum(sizes))
     shards = [max(1, min(MOST_SHARDS, -(-size // SHARD_WORDS))) for size in sizes]
-    sources = spark.createDataFrame(
-        [(name, size, target, n) for (name, size), target, n in zip(totals, targets, shards)],
-        "_source string, source_size bigint, target double, _shards int")
+    sources = _table(
+        spark, [(name, size, target, n) for (name, size), target, n in zip(totals, targets, shards)],
+        _source=pa.string(), source_size=pa.int64(), target=pa.float64(), _shards=pa.int32())
 
     def with_shard(frame: DataFrame) -> DataFrame:
         kept = [F.col(f"`{c}`") for c in frame.columns if c not in ("source_size", "target", "_source", "_shards")]
@@ -132,8 +138,8 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
             start = crc32(f"{seed} {name} {shard}".encode()) % n
             quotas.append((name, shard, words, quota // n, start * BLOCK_WORDS, (start + quota % n) * BLOCK_WORDS,
                            n * BLOCK_WORDS))
-    quotas = spark.createDataFrame(
-        quotas, "_name string, _part int, _words bigint, passes bigint, _from bigint, _to bigint, _round bigint")
+    quotas = _table(spark, quotas, _name=pa.string(), _part=pa.int32(), _words=pa.int64(), passes=pa.int64(),
+                    _from=pa.int64(), _to=pa.int64(), _round=pa.int64())
 
     before = (Window.partitionBy("source", "_shard").orderBy("_spot", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))

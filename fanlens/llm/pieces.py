@@ -73,7 +73,7 @@ class PieceCodec:
             if len(text) == 1 or self._halve(i):
                 self.matches.add_word(text, (len(text), i))
         self.matches.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         # A line break that is in no entry always stands alone, so words end there too.
@@ -126,18 +126,19 @@ class PieceCodec:
         """Ids, as little-endian 32-bit integers, of a word with its space marks."""
         last: list[int | None] = [None] * (len(word) + 1)
         lengths = [1] * (len(word) + 1)
-        pairs = self.pairs
+        pairs, size = self.pairs, len(self.made)
         for at, (length, token) in self.matches.iter(word):
             end = at + 1
             if last[end] is not None:
                 continue
             before = last[end - length]
             if before is not None:
-                fits = pairs.get((before, token))
+                pair = before * size + token
+                fits = pairs.get(pair)
                 if fits is None:
                     if len(pairs) >= KEPT_PAIRS:
                         pairs.clear()
-                    fits = pairs[before, token] = self.fits(before, token)
+                    fits = pairs[pair] = self.fits(before, token)
                 if not fits:
                     continue
             last[end], lengths[end] = token, length
@@ -220,7 +221,9 @@ def encode_documents(docs: DataFrame, model_path: str, keep: bool = True) -> Dat
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0)] + [pa.array(v, kind) for v, kind in zip(columns, kinds)],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids", "decoded"][:1 + len(columns)])
-        codec.forget()  # Spark keeps the process for later tasks, which may need its memory
+        # Spark keeps the process for later tasks, which may need its memory.
+        codec.forget()
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
     if keep:

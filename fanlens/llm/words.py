@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 # Texts are hashed in chunks of about this many bytes, so that the working
 # arrays stay small; a longer text is a chunk of its own.
 CHUNK_BYTES = 1 << 20
+# Shingles take about ten arrays of eight times a chunk's size, so their chunks are smaller.
+SHINGLE_CHUNK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -39,7 +41,7 @@ class TextChunk(NamedTuple):
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n (kept and extended as needed)."""
     if len(_powers[base]) < n:
-        grown = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
+        grown = np.full(max(n, 2 * len(_powers[base])), base, np.uint64)
         grown[0] = 1
         _powers[base] = np.cumprod(grown)
     return _powers[base][:n]
@@ -57,10 +59,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def text_chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[TextChunk]:
+def text_chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False,
+                size: int = CHUNK_BYTES) -> Iterator[TextChunk]:
     """UTF-8 bytes of a text column in chunks of whole rows; null reads as empty.
 
-    ``lower`` turns A-Z into a-z.
+    ``lower`` turns A-Z into a-z; ``size`` is about how many bytes a chunk has.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -74,7 +77,7 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iter
     data = np.frombuffer(values, np.uint8) if values is not None and values.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(column):
-        end = int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         end = min(max(end, first + 1), len(column))
         part = data[offsets[first]:offsets[end]]
         yield TextChunk(first, _LOWER[part] if lower else part, offsets[first:end + 1] - offsets[first])
@@ -135,7 +138,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, length: int) -> tuple[
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, length: int) -> Iterator[np.ndarray]:
     """For each row, the sorted distinct hashes of its shingles, A-Z in lower case."""
-    for chunk in text_chunks(column, lower=True):
+    for chunk in text_chunks(column, lower=True, size=SHINGLE_CHUNK_BYTES):
         hashes, bounds = shingle_hashes(*word_hashes(chunk), length)
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             yield np.unique(hashes[start:end])

@@ -35,6 +35,17 @@ def test_shingle_sets_count_distinct_shingles(texts):
         assert [len(s) for s in shingle_sets(column, length)] == [len(shingles(t, length)) for t in texts.values()]
 
 
+def test_shingles_take_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(400)) for i in range(1, 2001)])
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in shingle_sets(texts, 5)) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 16 << 20
+
+
 def test_sketches_merge_and_estimate():
     numbers = np.random.default_rng(1).integers(0, 2**64, 40_000, dtype=np.uint64)
     one, other = numbers[:30_000], numbers[20_000:21_000]
